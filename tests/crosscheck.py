@@ -61,3 +61,9 @@ def assert_matches_sql(df, sql: str, tables_dir: str, ordered: bool = False) ->
     for a, e in zip(actual, expected):
         assert len(a) == len(e) and all(_close(x, y) for x, y in zip(a, e)), f"{a} != {e}"
     return len(actual)
+
+
+def sorted_rows(df) -> list[tuple]:
+    """Collected rows as tuples, sorted with NULLs first in every column."""
+    return sorted((tuple(r) for r in df.collect()),
+                  key=lambda r: tuple((v is not None, v if v is not None else 0) for v in r))
