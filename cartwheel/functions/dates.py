@@ -13,7 +13,7 @@ def parse_day_month_year(text: Column, label: str = "date") -> Column:
     are 19yy.  Text that does not parse fails the job with a clear message
     rather than turning into NULL, whatever the session's ANSI setting.
     """
-    parsed = F.try_to_date(text, F.lit("d/M/yy"))
+    parsed = F.try_to_date(text, "d/M/yy")
     fixed = F.when(F.year(parsed) >= 2070, F.add_months(parsed, -1200)).otherwise(parsed)
     bad = parsed.isNull() & text.isNotNull()
     return F.when(bad, F.raise_error(F.concat(F.lit(f"unparseable {label}: "), text))

@@ -20,18 +20,26 @@ from pyspark.sql import functions as F
 _WHOLE = "decimal(38,0)"
 
 
-def exact_ratio(numerator: Column, denominator: Column, digits: int = 2,
-                factor: int = 1) -> Column:
+def rounded_units(numerator: Column, denominator: Column, digits: int = 2,
+                  factor: int = 1) -> Column:
     """``factor * numerator / denominator`` rounded half away from zero to
-    ``digits`` places, as a double.  Inputs must be whole numbers."""
+    ``digits`` places, returned as a whole number of ``10^-digits`` units
+    (cents for two places).  NULL on a zero or NULL denominator."""
     scale = 10 ** digits
     n = numerator.cast(_WHOLE) * F.lit(factor).cast(_WHOLE)
     d = denominator.cast(_WHOLE)
     top = F.abs(n) * F.lit(2 * scale).cast(_WHOLE) + F.abs(d)
     bottom = F.abs(d) * F.lit(2).cast(_WHOLE)
-    quotient = (top - top % bottom) / bottom
-    signed = (F.signum(n) * F.signum(d)).cast("double") * quotient.cast("double")
-    return F.when(d != 0, signed / F.lit(float(scale)))
+    quotient = ((top - top % bottom) / bottom).cast(_WHOLE)
+    return F.when(d != 0, (F.signum(n) * F.signum(d)).cast(_WHOLE) * quotient)
+
+
+def exact_ratio(numerator: Column, denominator: Column, digits: int = 2,
+                factor: int = 1) -> Column:
+    """``factor * numerator / denominator`` rounded half away from zero to
+    ``digits`` places, as a double.  Inputs must be whole numbers."""
+    units = rounded_units(numerator, denominator, digits, factor)
+    return units.cast("double") / F.lit(float(10 ** digits))
 
 
 def percent_rounded(numerator: Column, denominator: Column, digits: int = 2) -> Column:
