@@ -56,6 +56,10 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _source_tag(source_dir: str) -> str:
+    return hashlib.sha1(os.path.normpath(str(source_dir)).encode()).hexdigest()[:10]
+
+
 def output_location(spark: SparkSession, source_dir: str, name: str) -> str:
     """Where a job reading ``source_dir`` writes its table ``name``.
 
@@ -63,5 +67,25 @@ def output_location(spark: SparkSession, source_dir: str, name: str) -> str:
     data sets processed by the same cluster never overwrite each other and a
     stream's checkpoint is never shared between different inputs.
     """
-    tag = hashlib.sha1(os.path.normpath(str(source_dir)).encode()).hexdigest()[:10]
-    return f"{shared_root(spark)}/tables/{tag}/{name}"
+    return f"{shared_root(spark)}/tables/{_source_tag(source_dir)}/{name}"
+
+
+def checkpoint_location(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Where the stream ``name`` reading ``source_dir`` keeps its progress and state."""
+    return f"{shared_root(spark)}/streams/{_source_tag(source_dir)}/{name}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster's file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+

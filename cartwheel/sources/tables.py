@@ -6,11 +6,10 @@ A table named ``t`` inside a tables folder is the Parquet data at
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cartwheel.session import is_directory
 from cartwheel.sources.schemas import schema_of
 
 
@@ -39,7 +38,7 @@ def stream(spark: SparkSession, tables_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(tables_dir, name)
-    if os.path.isdir(path):
+    if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(str(tables_dir))
 
