@@ -12,9 +12,13 @@ BROADCAST_ROW_LIMIT = 200_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it is small.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger table is returned
-    unchanged and the join falls back to a shuffled join (still revised at run
-    time by adaptive execution).
+    Plain dimension scans need no hint: Spark's planner broadcasts them when
+    their file statistics are under ``spark.sql.autoBroadcastJoinThreshold``.
+    This check is for derived tables whose size the planner cannot bound from
+    files (an interval table expanded into days, for example).  It reads at
+    most ``max_rows + 1`` rows.  A larger table is returned unchanged and the
+    join falls back to a shuffled join (still revised at run time by adaptive
+    execution).
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)

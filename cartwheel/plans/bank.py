@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType
 
 from cartwheel.functions import percent_rounded, ratio_sql
-from cartwheel.operators import broadcast_if_small, continuous_percentiles
+from cartwheel.operators import continuous_percentiles
 from cartwheel.session import output_location
 from cartwheel.sources import load, read_written, write_table
 from cartwheel.sources.schemas import make_schema, schema_of
@@ -34,7 +34,7 @@ def _date(value) -> Column:
 
 
 def _regions(regions: DataFrame) -> DataFrame:
-    return broadcast_if_small(regions.select("region_id", "region_name"))
+    return regions.select("region_id", "region_name")
 
 
 # ---------------------------------------------------------------- nodes

@@ -4,6 +4,10 @@ Tables: ``meal_sales`` (one row per item bought; repeated rows are real repeat
 purchases), ``menu`` (a small fixed dimension keyed by ``product_id``) and
 ``members`` (loyalty sign-ups; a customer may appear more than once).
 
+The menu is joined as a plain dimension: Spark broadcasts it when its file
+statistics put it under the broadcast threshold and falls back to a shuffled
+join (revised at run time by adaptive execution) when they do not.
+
 Joins between sales and members are done on pre-aggregated rows: sales are
 first counted per (customer, day, product) and members per (customer, join
 day), so a customer who buys very often sends one row per distinct day and
@@ -16,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.operators import broadcast_if_small, expand_counts, top_k
+from cartwheel.operators import expand_counts, top_k
 from cartwheel.session import output_location
 from cartwheel.sources import load, read_written, write_table
 from cartwheel.sources.schemas import make_schema
@@ -26,7 +30,7 @@ BONUS_PRODUCTS = (1,)
 
 
 def _menu(menu: DataFrame, *cols: str) -> DataFrame:
-    return broadcast_if_small(menu.select("product_id", *cols))
+    return menu.select("product_id", *cols)
 
 
 def _member_pairs(sales: DataFrame, members: DataFrame) -> DataFrame:
@@ -224,13 +228,13 @@ def points(sales: DataFrame, menu: DataFrame, rate: int = 10, bonus_rate: int =
 
     The menu is the preserved side: a menu item that was never sold adds its
     worth once to a row with a NULL customer.  Sales of products missing from
-    the menu are ignored.  Sales are counted per (customer, product) first and
-    the menu is broadcast, so no sales row is shuffled for the join.
+    the menu are ignored.  Sales are counted per (customer, product) first, so
+    the join sees one row per customer and product.
     """
     worth = menu.select("product_id", _worth(F.col("price"), F.col("product_id").isin(*bonus_products),
                                              rate, bonus_rate).alias("_worth"))
     bought = sales.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("_n"))
-    sold = (bought.join(broadcast_if_small(worth), "product_id")
+    sold = (bought.join(worth, "product_id")
                   .select("customer_id", (F.col("_worth") * F.col("_n")).alias("_points")))
     unsold = (worth.join(bought.select("product_id").distinct(), "product_id", "left_anti")
                    .select(F.lit(None).cast("string").alias("customer_id"), F.col("_worth").alias("_points")))
