@@ -8,8 +8,8 @@ columns and pick join strategies.
 from cartwheel.operators.dimensions import broadcast_if_small, expand_counts
 from cartwheel.operators.ranking import top_k
 from cartwheel.operators.ranges import join_ranges
-from cartwheel.operators.ordered import neighbour, sessionize
+from cartwheel.operators.ordered import carry_forward, neighbour, sessionize
 from cartwheel.operators.percentiles import continuous_percentiles
 
 __all__ = ["broadcast_if_small", "expand_counts", "top_k", "join_ranges",
-           "neighbour", "sessionize", "continuous_percentiles"]
+           "carry_forward", "neighbour", "sessionize", "continuous_percentiles"]

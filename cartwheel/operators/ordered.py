@@ -88,3 +88,32 @@ def sessionize(df: DataFrame, key: str, time: str, gap_seconds: int,
     return (rows.join(summary, on=[key, _BUCKET], how="left")
                 .withColumn(out, F.coalesce("_inner", "_entry"))
                 .drop("_prev", "_opens", "_inner", "_entry", _BUCKET))
+
+
+def carry_forward(df: DataFrame, key: list[str], bucket: Column, order: list[Column],
+                  mark: Column, out: str = "group_key") -> DataFrame:
+    """Add ``out``: for every row, the sort key (a struct of ``order``) of the
+    latest row at or before it, within its key, for which ``mark`` is true.
+
+    This numbers "islands" of consecutive rows (a new island starts at each
+    marked row) without one window per key: a running maximum inside
+    ``(key, bucket)`` windows plus, for rows before a bucket's first mark, the
+    latest mark of earlier buckets taken from a per-bucket summary.  Sort keys
+    only grow along ``order``, so the latest mark is the largest key.
+    ``bucket`` must never decrease along ``order``.  Rows before the first
+    mark of their key get NULL.
+    """
+    sort_key = F.struct(*[o.alias(f"_k{i}") for i, o in enumerate(order)])
+    within = Window.partitionBy(*key, _BUCKET).orderBy(*order)
+    running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = F.when(mark, sort_key)
+    rows = (df.withColumn(_BUCKET, bucket)
+              .withColumn("_running", F.max(marked).over(running)))
+    across = Window.partitionBy(*key).orderBy(_BUCKET)
+    summary = (df.withColumn(_BUCKET, bucket).groupBy(*key, _BUCKET)
+                 .agg(F.max(marked).alias("_last_mark"))
+                 .select(*key, _BUCKET, F.max("_last_mark").over(
+                     across.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried")))
+    return (rows.join(summary, on=[*key, _BUCKET], how="left")
+                .withColumn(out, F.coalesce("_running", "_carried"))
+                .drop("_running", "_carried", _BUCKET))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType
 
 from cartwheel.functions import percent_rounded, ratio_sql
-from cartwheel.operators import continuous_percentiles
+from cartwheel.operators import carry_forward, continuous_percentiles, neighbour
 from cartwheel.session import output_location
 from cartwheel.sources import load, read_written, write_table
 from cartwheel.sources.schemas import make_schema, schema_of
@@ -161,6 +161,69 @@ WHERE n.start_date <= DATE '2021-01-01' AND (n.end_date IS NULL OR n.end_date >=
 """
 
 
+MERGED_STAYS_SCHEMA = make_schema(
+    ("customer_id", LongType()), ("region_id", IntegerType()), ("node_id", IntegerType()),
+    ("start_date", DateType()), ("end_date", DateType()), ("allocations", LongType()),
+    ("days", IntegerType()))
+
+
+def _allocation_order() -> list[Column]:
+    """A customer's allocations in time order: start, then end (NULL last), region, node."""
+    return [F.col("start_date"), F.col("end_date").isNull(), F.col("end_date"),
+            F.col("region_id"), F.col("node_id")]
+
+
+def merged_stays(nodes: DataFrame, cutoff=OPEN_END_CUTOFF) -> DataFrame:
+    """Consecutive allocations of a customer on the same node merged into one stay.
+
+    A stay starts at a customer's first allocation and wherever the region or
+    node differs from the previous allocation (in start-date order).  Each
+    stay keeps its first start date and the end date of its last allocation;
+    ``allocations`` counts the merged rows and ``days`` is end minus start,
+    NULL for a stay still open (NULL end, or an end after ``cutoff`` such as
+    the 9999-12-31 sentinel).  Both ordered steps are two-level windows, so a
+    customer with a very long history is spread across month buckets.
+    """
+    bucket = F.trunc("start_date", "month")
+    prev = neighbour(nodes, key=["customer_id"], bucket=bucket, order=_allocation_order(),
+                     fields=["region_id", "node_id"], direction="previous", out="_prev")
+    opens = (F.col("_prev").isNull() | (F.col("_prev.node_id") != F.col("node_id"))
+             | (F.col("_prev.region_id") != F.col("region_id")))
+    grouped = carry_forward(prev, key=["customer_id"], bucket=bucket, order=_allocation_order(),
+                            mark=opens, out="_stay")
+    last = F.max(F.struct(*[o.alias(f"_k{i}") for i, o in enumerate(_allocation_order())],
+                          F.col("end_date").alias("_end")))
+    stays = grouped.groupBy("customer_id", "_stay").agg(
+        F.first("region_id").alias("region_id"), F.first("node_id").alias("node_id"),
+        F.min("start_date").alias("start_date"), last.alias("_last"),
+        F.count(F.lit(1)).alias("allocations"))
+    end = F.col("_last._end")
+    closed = end.isNotNull() & (end <= _date(cutoff))
+    return stays.select("customer_id", "region_id", "node_id", "start_date", end.alias("end_date"),
+                        "allocations",
+                        F.when(closed, F.datediff(end, F.col("start_date"))).alias("days"))
+
+
+MERGED_STAYS_SQL = """
+WITH o AS (
+  SELECT *, LAG(node_id) OVER w AS pn, LAG(region_id) OVER w AS pr, ROW_NUMBER() OVER w AS rn
+  FROM customer_nodes
+  WINDOW w AS (PARTITION BY customer_id ORDER BY start_date, end_date NULLS LAST, region_id, node_id)),
+g AS (
+  SELECT *, SUM(CASE WHEN pn IS NULL OR pn <> node_id OR pr <> region_id THEN 1 ELSE 0 END)
+              OVER (PARTITION BY customer_id ORDER BY rn) AS stay
+  FROM o),
+s AS (
+  SELECT customer_id, stay, MIN(region_id) AS region_id, MIN(node_id) AS node_id,
+         MIN(start_date) AS start_date, first(end_date ORDER BY rn DESC) AS end_date,
+         COUNT(*) AS allocations
+  FROM g GROUP BY customer_id, stay)
+SELECT customer_id, region_id, node_id, start_date, end_date, allocations,
+       CASE WHEN end_date <= DATE '2022-01-01' THEN CAST(end_date - start_date AS INTEGER) END AS days
+FROM s
+"""
+
+
 # ---------------------------------------------------------------- ledger
 
 def signed_amount() -> Column:
@@ -443,6 +506,10 @@ def run_nodes_as_of(spark, tables_dir):
     return nodes_as_of(*_load(spark, tables_dir, "customer_nodes", "regions"))
 
 
+def run_merged_stays(spark, tables_dir):
+    return merged_stays(*_load(spark, tables_dir, "customer_nodes"))
+
+
 def run_txn_summary(spark, tables_dir):
     return txn_summary(*_load(spark, tables_dir, "customer_transactions"))
 

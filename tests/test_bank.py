@@ -111,3 +111,18 @@ def test_closed_allocations_leave_source_unchanged(spark, small):
     before = load(spark, small, "customer_nodes").count()
     B.run_closed_allocations(spark, small)
     assert load(spark, small, "customer_nodes").count() == before
+
+
+def test_merged_stays_join_consecutive_same_node(spark):
+    df = nodes(spark, [(1, 1, 2, D(2020, 1, 1), D(2020, 1, 10)), (1, 1, 2, D(2020, 1, 11), D(2020, 3, 5)),
+                       (1, 1, 3, D(2020, 3, 6), D(2020, 3, 9)), (1, 1, 2, D(2020, 3, 10), D(9999, 12, 31)),
+                       (2, 4, 1, D(2020, 5, 1), None), (2, 4, 1, D(2020, 5, 1), None)])
+    assert sorted_rows(B.merged_stays(df)) == [
+        (1, 1, 2, D(2020, 1, 1), D(2020, 3, 5), 2, 64), (1, 1, 2, D(2020, 3, 10), D(9999, 12, 31), 1, None),
+        (1, 1, 3, D(2020, 3, 6), D(2020, 3, 9), 1, 3), (2, 4, 1, D(2020, 5, 1), None, 2, None)]
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_merged_stays_match_sql(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    assert assert_matches_sql(B.run_merged_stays(spark, tables), B.MERGED_STAYS_SQL, tables) > 0

@@ -54,3 +54,20 @@ def test_repartitioned_input_gives_same_answer(spark, small):
     base = sorted_rows(clickstream.category_funnel(events, pages))
     shuffled = sorted_rows(clickstream.category_funnel(events.repartition(7, "page_id"), pages))
     assert base == shuffled
+
+
+def test_carry_forward_matches_plain_running_group(spark):
+    import random
+    from pyspark.sql import functions as F
+    from cartwheel.operators import carry_forward
+    rng = random.Random(3)
+    rows = [(k, day, rng.random() < 0.2) for k in ("hot", "x") for day in range(0, 400, rng.choice([1, 2, 3]))]
+    df = spark.createDataFrame(rows, "k string, d int, m boolean")
+    out = carry_forward(df, ["k"], F.floor(F.col("d") / 30), [F.col("d")], F.col("m"), "g")
+    got = {(r.k, r.d): (r.g["_k0"] if r.g else None) for r in out.collect()}
+    for k in ("hot", "x"):
+        last = None
+        for kk, d, m in sorted(r for r in rows if r[0] == k):
+            if m:
+                last = d
+            assert got[(k, d)] == last
