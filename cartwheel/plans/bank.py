@@ -465,14 +465,26 @@ def _load(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
 
 
 def run_node_count(spark, tables_dir):
+    """Run :func:`node_count` over the raw tables of ``tables_dir``.
+
+    Distinct node ids, ignoring region.
+    """
     return node_count(*_load(spark, tables_dir, "customer_nodes"))
 
 
 def run_nodes_per_region(spark, tables_dir):
+    """Run :func:`nodes_per_region` over the raw tables of ``tables_dir``.
+
+    Distinct nodes per region name; regions unknown to ``regions`` drop.
+    """
     return nodes_per_region(*_load(spark, tables_dir, "customer_nodes", "regions"))
 
 
 def run_customers_per_region(spark, tables_dir):
+    """Run :func:`customers_per_region` over the raw tables of ``tables_dir``.
+
+    Distinct customers per region name; a customer who moved counts in each.
+    """
     return customers_per_region(*_load(spark, tables_dir, "customer_nodes", "regions"))
 
 
@@ -486,47 +498,91 @@ def run_closed_allocations(spark, tables_dir):
 
 
 def run_avg_reallocation_days(spark, tables_dir):
+    """Run :func:`avg_reallocation_days` over the raw tables of ``tables_dir``.
+
+    Mean whole days of an allocation; consecutive stays on one node are not merged.
+    """
     return avg_reallocation_days(*_load(spark, tables_dir, "customer_nodes"))
 
 
 def run_reallocation_percentiles(spark, tables_dir):
+    """Run :func:`reallocation_percentiles` over the raw tables of ``tables_dir``.
+
+    Exact continuous median, 80th and 95th percentile of allocation days,
+    """
     return reallocation_percentiles(*_load(spark, tables_dir, "customer_nodes"))
 
 
 def run_reallocation_percentiles_by_region(spark, tables_dir):
+    """Run :func:`reallocation_percentiles` (regions=regions) over the raw tables of ``tables_dir``.
+
+    Exact continuous median, 80th and 95th percentile of allocation days,
+    """
     nodes, regions = _load(spark, tables_dir, "customer_nodes", "regions")
     return reallocation_percentiles(nodes, regions=regions)
 
 
 def run_node_days_by_region_approx(spark, tables_dir):
+    """Run :func:`node_days_by_region_approx` over the raw tables of ``tables_dir``.
+
+    Approximate duration percentiles per region for dashboards.
+    """
     return node_days_by_region_approx(*_load(spark, tables_dir, "customer_nodes", "regions"))
 
 
 def run_nodes_as_of(spark, tables_dir):
+    """Run :func:`nodes_as_of` over the raw tables of ``tables_dir``.
+
+    Which node and region holds each customer's data on ``as_of``.
+    """
     return nodes_as_of(*_load(spark, tables_dir, "customer_nodes", "regions"))
 
 
 def run_merged_stays(spark, tables_dir):
+    """Run :func:`merged_stays` over the raw tables of ``tables_dir``.
+
+    Consecutive allocations of a customer on the same node merged into one stay.
+    """
     return merged_stays(*_load(spark, tables_dir, "customer_nodes"))
 
 
 def run_txn_summary(spark, tables_dir):
+    """Run :func:`txn_summary` over the raw tables of ``tables_dir``.
+
+    Count and total amount per transaction type (the NULL type counts 0).
+    """
     return txn_summary(*_load(spark, tables_dir, "customer_transactions"))
 
 
 def run_deposit_totals(spark, tables_dir):
+    """Run :func:`deposit_totals` over the raw tables of ``tables_dir``.
+
+    Overall number and amount of deposits.
+    """
     return deposit_totals(*_load(spark, tables_dir, "customer_transactions"))
 
 
 def run_deposit_per_customer(spark, tables_dir):
+    """Run :func:`deposit_per_customer` over the raw tables of ``tables_dir``.
+
+    Mean deposit count and mean deposited amount per depositing customer.
+    """
     return deposit_per_customer(*_load(spark, tables_dir, "customer_transactions"))
 
 
 def run_active_customers(spark, tables_dir):
+    """Run :func:`active_customers` over the raw tables of ``tables_dir``.
+
+    Per month, customers with more than one deposit and exactly one purchase
+    """
     return active_customers(*_load(spark, tables_dir, "customer_transactions"))
 
 
 def run_active_customers_calendar(spark, tables_dir):
+    """Run :func:`active_customers` (calendar=True) over the raw tables of ``tables_dir``.
+
+    Per month, customers with more than one deposit and exactly one purchase
+    """
     return active_customers(*_load(spark, tables_dir, "customer_transactions"), calendar=True)
 
 
@@ -539,16 +595,32 @@ def run_closing_balance(spark, tables_dir):
 
 
 def run_closing_balance_filled(spark, tables_dir):
+    """Run :func:`closing_balance_filled` over the raw tables of ``tables_dir``.
+
+    Closing balance for every calendar month from the customer's first
+    """
     return closing_balance_filled(*_load(spark, tables_dir, "customer_transactions"))
 
 
 def run_balance_range(spark, tables_dir):
+    """Run :func:`balance_range` over the raw tables of ``tables_dir``.
+
+    Lowest, mean and highest month-end balance of each customer, over the
+    """
     return balance_range(*_load(spark, tables_dir, "customer_transactions"))
 
 
 def run_balance_growth(spark, tables_dir):
+    """Run :func:`balance_growth` over the raw tables of ``tables_dir``.
+
+    Customers whose second active month (by month number) closes more than
+    """
     return balance_growth(*_load(spark, tables_dir, "customer_transactions"))
 
 
 def run_balance_growth_pct(spark, tables_dir):
+    """Run :func:`balance_growth_pct` over the raw tables of ``tables_dir``.
+
+    The same customers as a percentage of all customers in the ledger, 2 places.
+    """
     return balance_growth_pct(*_load(spark, tables_dir, "customer_transactions"))

@@ -316,46 +316,90 @@ def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame
 
 
 def run_total_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`total_spend` over the raw tables of ``tables_dir``.
+
+    Sum of menu price over each customer's purchases; NULL when nothing is priced.
+    """
     return total_spend(*_tables(spark, tables_dir, "meal_sales", "menu"))
 
 
 def run_visit_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`visit_days` over the raw tables of ``tables_dir``.
+
+    Number of distinct days with a purchase, per customer (0 if every date is NULL).
+    """
     return visit_days(*_tables(spark, tables_dir, "meal_sales"))
 
 
 def run_first_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`first_items` over the raw tables of ``tables_dir``.
+
+    Distinct product names each customer bought on their first day.
+    """
     return first_items(*_tables(spark, tables_dir, "meal_sales", "menu"))
 
 
 def run_top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`top_items` over the raw tables of ``tables_dir``.
+
+    The ``k`` most purchased products; ties go to the smaller id, NULL last.
+    """
     return top_items(*_tables(spark, tables_dir, "meal_sales", "menu"))
 
 
 def run_least_bought(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`item_preference` over the raw tables of ``tables_dir``.
+
+    Each customer's least (or, with ``most=True``, most) bought product names, ties kept.
+    """
     return item_preference(*_tables(spark, tables_dir, "meal_sales", "menu"))
 
 
 def run_most_bought(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`item_preference` (most=True) over the raw tables of ``tables_dir``.
+
+    Each customer's least (or, with ``most=True``, most) bought product names, ties kept.
+    """
     return item_preference(*_tables(spark, tables_dir, "meal_sales", "menu"), most=True)
 
 
 def run_first_after_joining(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`first_after_joining` over the raw tables of ``tables_dir``.
+
+    What each member bought on the first purchase day on or after joining.
+    """
     return first_after_joining(*_tables(spark, tables_dir, "meal_sales", "members", "menu"))
 
 
 def run_last_before_joining(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`last_before_joining` over the raw tables of ``tables_dir``.
+
+    What each member bought on the last purchase day before joining (pairs as above).
+    """
     return last_before_joining(*_tables(spark, tables_dir, "meal_sales", "members", "menu"))
 
 
 def run_spend_before_joining(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`spend_before_joining` over the raw tables of ``tables_dir``.
+
+    Distinct products and total spend of each member before joining.
+    """
     return spend_before_joining(*_tables(spark, tables_dir, "meal_sales", "members", "menu"))
 
 
 def run_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`points` over the raw tables of ``tables_dir``.
+
+    Points per customer: price x ``bonus_rate`` for bonus products, else x ``rate``.
+    """
     return points(*_tables(spark, tables_dir, "meal_sales", "menu"))
 
 
 def run_promo_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`promo_points` over the raw tables of ``tables_dir``.
+
+    Members' points on orders strictly before the last day of the join month.
+    """
     return promo_points(*_tables(spark, tables_dir, "meal_sales", "members", "menu"))
 
 

@@ -426,14 +426,26 @@ def run_clean_weekly_sales(spark, tables_dir):
 
 
 def run_clean_as_specified(spark, tables_dir):
+    """Run :func:`clean_as_specified` over the raw tables of ``tables_dir``.
+
+    Cleaning as the written specification states it.
+    """
     return clean_as_specified(load(spark, tables_dir, "weekly_sales"))
 
 
 def run_weekday_names(spark, tables_dir):
+    """Run :func:`weekday_names` over the raw tables of ``tables_dir``.
+
+    Weekday name of every cleaned row's week date (not deduplicated).
+    """
     return weekday_names(_clean(spark, tables_dir))
 
 
 def run_missing_weeks(spark, tables_dir):
+    """Run :func:`missing_weeks` over the raw tables of ``tables_dir``.
+
+    Week numbers ``first..last`` that occur in no year of the data.
+    """
     return missing_weeks(_clean(spark, tables_dir))
 
 
@@ -446,52 +458,104 @@ def run_regional_monthly_sales(spark, tables_dir):
 
 
 def run_platform_counts(spark, tables_dir):
+    """Run :func:`platform_counts` over the raw tables of ``tables_dir``.
+
+    Feed rows per platform, or with ``weighted=True`` the sum of transactions.
+    """
     return platform_counts(_clean(spark, tables_dir))
 
 
 def run_platform_transactions(spark, tables_dir):
+    """Run :func:`platform_counts` (weighted=True) over the raw tables of ``tables_dir``.
+
+    Feed rows per platform, or with ``weighted=True`` the sum of transactions.
+    """
     return platform_counts(_clean(spark, tables_dir), weighted=True)
 
 
 def run_platform_share(spark, tables_dir):
+    """Run :func:`platform_share` over the raw tables of ``tables_dir``.
+
+    Each platform's percentage of the month's sales, in one aggregation.
+    """
     return platform_share(_clean(spark, tables_dir))
 
 
 def run_demographic_share(spark, tables_dir):
+    """Run :func:`demographic_share` over the raw tables of ``tables_dir``.
+
+    Yearly sales per demographic and their percentage.
+    """
     return demographic_share(_clean(spark, tables_dir))
 
 
 def run_demographic_share_within_year(spark, tables_dir):
+    """Run :func:`demographic_share` (within='calendar_year') over the raw tables of ``tables_dir``.
+
+    Yearly sales per demographic and their percentage.
+    """
     return demographic_share(_clean(spark, tables_dir), within="calendar_year")
 
 
 def run_segment_contribution(spark, tables_dir):
+    """Run :func:`segment_contribution` over the raw tables of ``tables_dir``.
+
+    Sales per (age band, demographic) of one platform and their share, largest first.
+    """
     return segment_contribution(_clean(spark, tables_dir))
 
 
 def run_avg_transaction_size(spark, tables_dir):
+    """Run :func:`avg_transaction_size` over the raw tables of ``tables_dir``.
+
+    Average transaction size per platform and year, two ways.
+    """
     return avg_transaction_size(_clean(spark, tables_dir))
 
 
 def run_avg_transaction_size_exact(spark, tables_dir):
+    """Run :func:`avg_transaction_size` (truncate=False) over the raw tables of ``tables_dir``.
+
+    Average transaction size per platform and year, two ways.
+    """
     return avg_transaction_size(_clean(spark, tables_dir), truncate=False)
 
 
 def run_impact_4w(spark, tables_dir):
+    """Run :func:`impact` (weeks=4) over the raw tables of ``tables_dir``.
+
+    Sales in the ``weeks`` weeks before the change week against the change
+    """
     return impact(_clean(spark, tables_dir), weeks=4)
 
 
 def run_impact_12w(spark, tables_dir):
+    """Run :func:`impact` (weeks=12) over the raw tables of ``tables_dir``.
+
+    Sales in the ``weeks`` weeks before the change week against the change
+    """
     return impact(_clean(spark, tables_dir), weeks=12)
 
 
 def run_impact_4w_by_year(spark, tables_dir):
+    """Run :func:`impact` (weeks=4, by_year=True) over the raw tables of ``tables_dir``.
+
+    Sales in the ``weeks`` weeks before the change week against the change
+    """
     return impact(_clean(spark, tables_dir), weeks=4, by_year=True)
 
 
 def run_impact_12w_by_year(spark, tables_dir):
+    """Run :func:`impact` (weeks=12, by_year=True) over the raw tables of ``tables_dir``.
+
+    Sales in the ``weeks`` weeks before the change week against the change
+    """
     return impact(_clean(spark, tables_dir), weeks=12, by_year=True)
 
 
 def run_impact_by_dimension(spark, tables_dir):
+    """Run :func:`impact_by_dimension` over the raw tables of ``tables_dir``.
+
+    The before/after comparison of ``year`` broken down by each dimension value.
+    """
     return impact_by_dimension(_clean(spark, tables_dir))

@@ -421,22 +421,42 @@ def _subs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_customer_count(spark, tables_dir):
+    """Run :func:`customer_count` over the raw tables of ``tables_dir``.
+
+    Distinct subscription customers ever.
+    """
     return customer_count(_subs(spark, tables_dir))
 
 
 def run_monthly_starts(spark, tables_dir):
+    """Run :func:`monthly_starts` over the raw tables of ``tables_dir``.
+
+    Rows starting ``plan`` per calendar month (years kept apart).
+    """
     return monthly_starts(_subs(spark, tables_dir))
 
 
 def run_starts_after(spark, tables_dir):
+    """Run :func:`starts_after` over the raw tables of ``tables_dir``.
+
+    Plan starts strictly after ``after``, counted by plan name (known codes only).
+    """
     return starts_after(_subs(spark, tables_dir))
 
 
 def run_churn_rate(spark, tables_dir):
+    """Run :func:`churn_rate` over the raw tables of ``tables_dir``.
+
+    Churn rows and their percentage of all customers (unrounded, or rounded
+    """
     return churn_rate(_subs(spark, tables_dir))
 
 
 def run_churn_rate_rounded(spark, tables_dir):
+    """Run :func:`churn_rate` (digits=1) over the raw tables of ``tables_dir``.
+
+    Churn rows and their percentage of all customers (unrounded, or rounded
+    """
     return churn_rate(_subs(spark, tables_dir), digits=1)
 
 
@@ -448,52 +468,104 @@ def run_next_plan_table(spark, tables_dir):
 
 
 def run_trial_churn(spark, tables_dir):
+    """Run :func:`trial_churn` over the raw tables of ``tables_dir``.
+
+    Trial rows followed directly by churn, and their share of all customers.
+    """
     return trial_churn(_subs(spark, tables_dir))
 
 
 def run_trial_churn_rounded(spark, tables_dir):
+    """Run :func:`trial_churn` (digits=0) over the raw tables of ``tables_dir``.
+
+    Trial rows followed directly by churn, and their share of all customers.
+    """
     return trial_churn(_subs(spark, tables_dir), digits=0)
 
 
 def run_trial_conversion(spark, tables_dir):
+    """Run :func:`trial_conversion` over the raw tables of ``tables_dir``.
+
+    Plans taken after the trial, with counts and shares of all customers.
+    """
     return trial_conversion(_subs(spark, tables_dir))
 
 
 def run_plan_snapshot(spark, tables_dir):
+    """Run :func:`plan_snapshot` over the raw tables of ``tables_dir``.
+
+    Plan mix at ``as_of``: each customer's last row starting on or before it.
+    """
     return plan_snapshot(_subs(spark, tables_dir))
 
 
 def run_plan_snapshot_inclusive(spark, tables_dir):
+    """Run :func:`plan_snapshot` (inclusive=True) over the raw tables of ``tables_dir``.
+
+    Plan mix at ``as_of``: each customer's last row starting on or before it.
+    """
     return plan_snapshot(_subs(spark, tables_dir), inclusive=True)
 
 
 def run_month_end_plan_mix(spark, tables_dir):
+    """Run :func:`month_end_plan_mix` over the raw tables of ``tables_dir``.
+
+    The plan snapshot at every month end from the earliest to the latest start month.
+    """
     return month_end_plan_mix(_subs(spark, tables_dir))
 
 
 def run_events_through(spark, tables_dir):
+    """Run :func:`events_through` over the raw tables of ``tables_dir``.
+
+    Rows (not customers) starting on or before ``as_of``.
+    """
     return events_through(_subs(spark, tables_dir))
 
 
 def run_annual_upgrades(spark, tables_dir):
+    """Run :func:`annual_upgrades` over the raw tables of ``tables_dir``.
+
+    Annual-plan rows starting on or before ``through``, with no lower bound.
+    """
     return annual_upgrades(_subs(spark, tables_dir))
 
 
 def run_annual_customers_in_year(spark, tables_dir):
+    """Run :func:`annual_customers_in_year` over the raw tables of ``tables_dir``.
+
+    Distinct customers with an annual-plan row starting within ``year``.
+    """
     return annual_customers_in_year(_subs(spark, tables_dir))
 
 
 def run_days_to_annual(spark, tables_dir):
+    """Run :func:`days_to_annual` over the raw tables of ``tables_dir``.
+
+    Mean days over every (trial row, annual row) pair of a customer, in either order.
+    """
     return days_to_annual(_subs(spark, tables_dir))
 
 
 def run_days_to_annual_histogram(spark, tables_dir):
+    """Run :func:`days_to_annual_histogram` over the raw tables of ``tables_dir``.
+
+    The same pairs in half-open ``width``-day buckets, labelled like ``0 - 30 days``.
+    """
     return days_to_annual_histogram(_subs(spark, tables_dir))
 
 
 def run_plan_moves(spark, tables_dir):
+    """Run :func:`plan_moves` over the raw tables of ``tables_dir``.
+
+    Every pair of an ``earlier``-plan row and a strictly later ``later``-plan
+    """
     return plan_moves(_subs(spark, tables_dir))
 
 
 def run_downgrades_in_year(spark, tables_dir):
+    """Run :func:`downgrades_in_year` over the raw tables of ``tables_dir``.
+
+    Customers with an ``earlier``-plan row and a strictly later ``later``-plan
+    """
     return downgrades_in_year(_subs(spark, tables_dir))
