@@ -14,6 +14,8 @@ from cartwheel.streaming.runner import run_until_caught_up
 
 EVENT_COLUMNS = schema_of("web_events").fieldNames()
 EVENT_DATE = "event_date"
+VISIT_BUCKET = "visit_bucket"
+VISIT_BUCKETS = 16
 BATCH = "batch_id"
 
 
@@ -29,10 +31,11 @@ def ingest_batch(batch: DataFrame, batch_id: int, clean_path: str, quarantine_pa
     * Invalid rows go unchanged to the quarantine table, in a partition named
       by the batch id that a replay overwrites.
     * Valid rows are de-duplicated within the batch and against the clean
-      rows already stored for the same event dates (the table is partitioned
-      by date, so only those dates are read), then appended.  Because of that
-      anti join a replayed batch, or one whose earlier write was cut short,
-      appends only what is missing.  Late rows are never dropped.
+      rows already stored in the same (event date, visit bucket) partitions,
+      then appended.  Equal rows share a visit id and so a bucket, and a batch
+      of a few late rows reads only their buckets of the old days.  Because of
+      that anti join a replayed batch, or one whose earlier write was cut
+      short, appends only what is missing.  Late rows are never dropped.
     """
     spark = batch.sparkSession
     batch = batch.persist()
@@ -42,19 +45,22 @@ def ingest_batch(batch: DataFrame, batch_id: int, clean_path: str, quarantine_pa
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(BATCH).parquet(quarantine_path))
         fresh = (batch.where(ok).dropDuplicates(EVENT_COLUMNS)
-                      .withColumn(EVENT_DATE, F.to_date("event_time")))
-        dates = [r[0] for r in fresh.select(EVENT_DATE).distinct().collect()]
-        if not dates:
+                      .withColumn(EVENT_DATE, F.to_date("event_time"))
+                      .withColumn(VISIT_BUCKET, F.pmod(F.xxhash64("visit_id"), F.lit(VISIT_BUCKETS)).cast("int")))
+        touched = fresh.select(EVENT_DATE, VISIT_BUCKET).distinct().collect()
+        if not touched:
             return
         if path_exists(spark, clean_path):
+            dates = sorted({r[0] for r in touched})
+            buckets = sorted({r[1] for r in touched})
             stored = (spark.read.schema(fresh.schema).parquet(clean_path)
-                           .where(F.col(EVENT_DATE).isin(dates)))
-            same = [fresh[c].eqNullSafe(stored[c]) for c in EVENT_COLUMNS + [EVENT_DATE]]
+                           .where(F.col(EVENT_DATE).isin(dates) & F.col(VISIT_BUCKET).isin(buckets)))
+            same = [fresh[c].eqNullSafe(stored[c]) for c in EVENT_COLUMNS + [EVENT_DATE, VISIT_BUCKET]]
             cond = same[0]
             for c in same[1:]:
                 cond = cond & c
             fresh = fresh.join(stored, cond, "left_anti")
-        fresh.write.mode("append").partitionBy(EVENT_DATE).parquet(clean_path)
+        fresh.write.mode("append").partitionBy(EVENT_DATE, VISIT_BUCKET).parquet(clean_path)
     finally:
         batch.unpersist()
 
@@ -75,7 +81,8 @@ WHERE visit_id IS NOT NULL AND cookie_id IS NOT NULL AND page_id IS NOT NULL AND
 
 def read_clean_events(spark: SparkSession, clean_path: str) -> DataFrame:
     schema = StructType(list(schema_of("web_events").fields)
-                        + [StructField(EVENT_DATE, DateType(), True)])
+                        + [StructField(EVENT_DATE, DateType(), True),
+                           StructField(VISIT_BUCKET, IntegerType(), True)])
     return spark.read.schema(schema).parquet(clean_path).select(*EVENT_COLUMNS)
 
 
@@ -142,10 +149,13 @@ def visit_stats(events: DataFrame) -> DataFrame:
 
 
 def run_hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the hourly counts table current.  It is partitioned by the date of
+    the hour, so a batch rewrites only the days it has events for."""
     table = output_location(spark, tables_dir, "click_hourly_event_counts")
     maintain_keyed(spark, hourly_event_counts(stream(spark, tables_dir, "web_events")), HOURLY_KEYS,
-                   table, checkpoint_location(spark, tables_dir, "click_hourly_event_counts"))
-    return read_keyed(spark, table, HOURLY_SCHEMA)
+                   table, checkpoint_location(spark, tables_dir, "click_hourly_event_counts"),
+                   partition=F.to_date("window_start"))
+    return read_keyed(spark, table, HOURLY_SCHEMA, partition_type=DateType())
 
 
 def run_visit_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,18 +1,25 @@
 """A Parquet table kept current by key, updated one micro-batch at a time.
 
-Rows are spread over ``buckets`` hash partitions of the key.  Merging a batch
-rewrites only the buckets the batch touches: their stored rows minus the keys
-in the batch, plus the batch rows, written with dynamic partition overwrite.
-Replaying a batch whose rows are full current values (as streaming
-aggregations emit in update mode) rewrites the same buckets with the same
-rows, so the merge is idempotent.
+Rows are spread over partitions computed from the key alone: by default
+``buckets`` hash buckets of the key, or a caller-chosen expression such as the
+date of a time-window key, which keeps updates of recent keys inside recent
+partitions.  Merging a batch rewrites only the partitions the batch touches:
+their stored rows minus the keys in the batch, plus the batch rows, written
+with dynamic partition overwrite.  Replaying a batch whose rows are full
+current values (as streaming aggregations emit in update mode) rewrites the
+same partitions with the same rows, so the merge is idempotent.
+
+The cost of a batch is the size of the partitions it touches.  With hash
+buckets a large batch touches all of them; tables with hundreds of millions
+of keys should use more buckets, or a key-derived time partition when keys
+arrive in time order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import DataType, IntegerType, StructField, StructType
 
 from cartwheel.session import path_exists
 from cartwheel.streaming.runner import run_until_caught_up
@@ -26,10 +33,15 @@ def _bucket(keys: list[str], buckets: int):
 
 
 def upsert_by_key(batch: DataFrame, path: str, keys: list[str],
-                  buckets: int = DEFAULT_BUCKETS) -> None:
-    """Replace the stored rows of every key present in ``batch`` (keys unique in the batch)."""
+                  buckets: int = DEFAULT_BUCKETS, partition: Column | None = None) -> None:
+    """Replace the stored rows of every key present in ``batch`` (keys unique in the batch).
+
+    ``partition`` must be a function of the key columns only, so a key never
+    changes partition; it defaults to a hash bucket of the key.
+    """
     spark = batch.sparkSession
-    incoming = batch.withColumn(BUCKET, _bucket(keys, buckets)).persist()
+    part = partition if partition is not None else _bucket(keys, buckets)
+    incoming = batch.withColumn(BUCKET, part).persist()
     try:
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
         if not touched:
@@ -46,14 +58,16 @@ def upsert_by_key(batch: DataFrame, path: str, keys: list[str],
         incoming.unpersist()
 
 
-def read_keyed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_keyed(spark: SparkSession, path: str, schema: StructType,
+               partition_type: DataType = IntegerType()) -> DataFrame:
     """The current content of a keyed table, columns as in ``schema``."""
-    stored = StructType(list(schema.fields) + [StructField(BUCKET, IntegerType(), True)])
+    stored = StructType(list(schema.fields) + [StructField(BUCKET, partition_type, True)])
     return spark.read.schema(stored).parquet(path).select(*schema.fieldNames())
 
 
 def maintain_keyed(spark: SparkSession, updates: DataFrame, keys: list[str], table: str,
-                   checkpoint: str) -> None:
+                   checkpoint: str, partition: Column | None = None) -> None:
     """Run a streaming aggregation in update mode and upsert its changed rows by key."""
-    run_until_caught_up(updates, checkpoint, lambda df, _: upsert_by_key(df, table, keys),
+    run_until_caught_up(updates, checkpoint,
+                        lambda df, _: upsert_by_key(df, table, keys, partition=partition),
                         output_mode="update")
