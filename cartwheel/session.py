@@ -25,7 +25,9 @@ def build_session(app_name: str = "cartwheel", master: str | None = None,
     Adaptive execution stays on: it coalesces small shuffle partitions,
     converts joins to broadcast when a side turns out small at run time, and
     splits skewed join partitions.  The session time zone is pinned to UTC so
-    that date and hour boundaries do not depend on the machine.
+    that date and hour boundaries do not depend on the machine.  Streaming
+    state lives in RocksDB, so per-visit or per-customer state can exceed
+    executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -35,6 +37,8 @@ def build_session(app_name: str = "cartwheel", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
