@@ -121,3 +121,21 @@ def test_hourly_counts_and_visit_stats_take_late_rows(spark):
                       (T(2023, 1, 1, 10), T(2023, 1, 1, 11), 2, 1)]
     stats = sorted_rows(SC.run_visit_stats(spark, folder))
     assert stats == [("v1", T(2023, 1, 1, 9, 59), T(2023, 1, 1, 10, 50), 4, 3, 1, 0)]
+
+
+STREAM_CASES = [
+    ("events_ingest", SC.run_events_ingest, SC.CLEAN_EVENTS_SQL),
+    ("hourly_counts", SC.run_hourly_event_counts, SC.HOURLY_EVENT_COUNTS_SQL),
+    ("visit_stats", SC.run_visit_stats, SC.VISIT_STATS_SQL),
+    ("balances", SA.run_balance_upsert, SA.BALANCES_SQL),
+    ("current_plan", SA.run_current_plan_merge, SA.CURRENT_PLAN_SQL),
+    ("weekly_merge", SW.run_weekly_sales_merge, SW.MERGED_WEEKLY_SALES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,run,sql", STREAM_CASES, ids=[c[0] for c in STREAM_CASES])
+def test_streams_over_odd_tables_match_batch_sql(spark, odd, name, run, sql):
+    from tests.crosscheck import assert_matches_sql
+    first = assert_matches_sql(run(spark, odd), sql, odd)
+    # a restart with no new files leaves the table as it is
+    assert assert_matches_sql(run(spark, odd), sql, odd) == first > 0
