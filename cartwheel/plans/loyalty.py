@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.operators import expand_counts, top_k
+from cartwheel.operators import asof_edge, expand_counts, top_k
 from cartwheel.session import output_location
 from cartwheel.sources import load, read_written, write_table
 from cartwheel.sources.schemas import make_schema
@@ -152,15 +152,8 @@ MOST_BOUGHT_SQL = _ITEM_PREFERENCE_TEMPLATE.format(agg="MAX")
 
 def _purchase_day_around_joining(sales: DataFrame, members: DataFrame, menu: DataFrame,
                                  after: bool) -> DataFrame:
-    pairs = _member_pairs(sales, members)
-    if after:
-        pairs = pairs.where(F.col("order_date") >= F.col("join_date"))
-        edge = F.min("order_date")
-    else:
-        pairs = pairs.where(F.col("order_date") < F.col("join_date"))
-        edge = F.max("order_date")
-    kept = (pairs.withColumn("_edge", edge.over(Window.partitionBy("customer_id")))
-                 .where(F.col("order_date") == F.col("_edge")))
+    kept = asof_edge(_member_pairs(sales, members), ["customer_id"], "order_date", "join_date",
+                     "forward" if after else "backward")
     named = kept.join(_menu(menu, "product_name"), "product_id", "left")
     return expand_counts(named.select("customer_id", "product_name", "_pairs"), "_pairs")
 
