@@ -6,9 +6,7 @@ import datetime as dt
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
-from cartwheel.plans.retail import clean_weekly_sales
 from cartwheel.session import output_location
 from cartwheel.sources.schemas import schema_of
 from cartwheel.streaming import accounts as SA
