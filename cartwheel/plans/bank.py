@@ -508,7 +508,8 @@ def run_avg_reallocation_days(spark, tables_dir):
 def run_reallocation_percentiles(spark, tables_dir):
     """Run :func:`reallocation_percentiles` over the raw tables of ``tables_dir``.
 
-    Exact continuous median, 80th and 95th percentile of allocation days,
+    Exact continuous median, 80th and 95th percentile of allocation days, over all allocations
+    or, given ``regions``, per region name.
     """
     return reallocation_percentiles(*_load(spark, tables_dir, "customer_nodes"))
 
@@ -516,7 +517,8 @@ def run_reallocation_percentiles(spark, tables_dir):
 def run_reallocation_percentiles_by_region(spark, tables_dir):
     """Run :func:`reallocation_percentiles` (regions=regions) over the raw tables of ``tables_dir``.
 
-    Exact continuous median, 80th and 95th percentile of allocation days,
+    Exact continuous median, 80th and 95th percentile of allocation days, over all allocations
+    or, given ``regions``, per region name.
     """
     nodes, regions = _load(spark, tables_dir, "customer_nodes", "regions")
     return reallocation_percentiles(nodes, regions=regions)
@@ -573,7 +575,8 @@ def run_deposit_per_customer(spark, tables_dir):
 def run_active_customers(spark, tables_dir):
     """Run :func:`active_customers` over the raw tables of ``tables_dir``.
 
-    Per month, customers with more than one deposit and exactly one purchase
+    Per month, customers with more than one deposit and exactly one purchase or exactly one
+    withdrawal.
     """
     return active_customers(*_load(spark, tables_dir, "customer_transactions"))
 
@@ -581,7 +584,8 @@ def run_active_customers(spark, tables_dir):
 def run_active_customers_calendar(spark, tables_dir):
     """Run :func:`active_customers` (calendar=True) over the raw tables of ``tables_dir``.
 
-    Per month, customers with more than one deposit and exactly one purchase
+    Per month, customers with more than one deposit and exactly one purchase or exactly one
+    withdrawal.
     """
     return active_customers(*_load(spark, tables_dir, "customer_transactions"), calendar=True)
 
@@ -597,7 +601,8 @@ def run_closing_balance(spark, tables_dir):
 def run_closing_balance_filled(spark, tables_dir):
     """Run :func:`closing_balance_filled` over the raw tables of ``tables_dir``.
 
-    Closing balance for every calendar month from the customer's first
+    Closing balance for every calendar month from the customer's first active month through the
+    ledger's last month; idle months carry the balance with a net of 0.
     """
     return closing_balance_filled(*_load(spark, tables_dir, "customer_transactions"))
 
@@ -605,7 +610,8 @@ def run_closing_balance_filled(spark, tables_dir):
 def run_balance_range(spark, tables_dir):
     """Run :func:`balance_range` over the raw tables of ``tables_dir``.
 
-    Lowest, mean and highest month-end balance of each customer, over the
+    Lowest, mean and highest month-end balance of each customer, over the filled calendar
+    months.
     """
     return balance_range(*_load(spark, tables_dir, "customer_transactions"))
 
@@ -613,7 +619,8 @@ def run_balance_range(spark, tables_dir):
 def run_balance_growth(spark, tables_dir):
     """Run :func:`balance_growth` over the raw tables of ``tables_dir``.
 
-    Customers whose second active month (by month number) closes more than
+    Customers whose second active month (by month number) closes more than ``threshold`` above
+    a positive first month.
     """
     return balance_growth(*_load(spark, tables_dir, "customer_transactions"))
 

@@ -179,6 +179,7 @@ WHERE w NOT IN (SELECT week_number FROM clean)
 
 
 def yearly_transactions(clean: DataFrame) -> DataFrame:
+    """Total transactions per calendar year."""
     return clean.groupBy("calendar_year").agg(F.sum("transactions").alias("total_transaction"))
 
 
@@ -188,6 +189,7 @@ SELECT calendar_year, CAST(SUM(transactions) AS BIGINT) AS total_transaction FRO
 
 
 def regional_monthly_sales(clean: DataFrame) -> DataFrame:
+    """Total sales per region and calendar month."""
     return (clean.groupBy("region", "calendar_year", "month_number")
                  .agg(F.sum("sales").alias("total_sales")))
 
@@ -450,10 +452,18 @@ def run_missing_weeks(spark, tables_dir):
 
 
 def run_yearly_transactions(spark, tables_dir):
+    """Run :func:`yearly_transactions` over the raw tables of ``tables_dir``.
+
+    Total transactions per calendar year.
+    """
     return yearly_transactions(_clean(spark, tables_dir))
 
 
 def run_regional_monthly_sales(spark, tables_dir):
+    """Run :func:`regional_monthly_sales` over the raw tables of ``tables_dir``.
+
+    Total sales per region and calendar month.
+    """
     return regional_monthly_sales(_clean(spark, tables_dir))
 
 
@@ -524,7 +534,8 @@ def run_avg_transaction_size_exact(spark, tables_dir):
 def run_impact_4w(spark, tables_dir):
     """Run :func:`impact` (weeks=4) over the raw tables of ``tables_dir``.
 
-    Sales in the ``weeks`` weeks before the change week against the change
+    Sales in the ``weeks`` weeks before the change week against the change week and the ``weeks
+    - 1`` after it.
     """
     return impact(_clean(spark, tables_dir), weeks=4)
 
@@ -532,7 +543,8 @@ def run_impact_4w(spark, tables_dir):
 def run_impact_12w(spark, tables_dir):
     """Run :func:`impact` (weeks=12) over the raw tables of ``tables_dir``.
 
-    Sales in the ``weeks`` weeks before the change week against the change
+    Sales in the ``weeks`` weeks before the change week against the change week and the ``weeks
+    - 1`` after it.
     """
     return impact(_clean(spark, tables_dir), weeks=12)
 
@@ -540,7 +552,8 @@ def run_impact_12w(spark, tables_dir):
 def run_impact_4w_by_year(spark, tables_dir):
     """Run :func:`impact` (weeks=4, by_year=True) over the raw tables of ``tables_dir``.
 
-    Sales in the ``weeks`` weeks before the change week against the change
+    Sales in the ``weeks`` weeks before the change week against the change week and the ``weeks
+    - 1`` after it.
     """
     return impact(_clean(spark, tables_dir), weeks=4, by_year=True)
 
@@ -548,7 +561,8 @@ def run_impact_4w_by_year(spark, tables_dir):
 def run_impact_12w_by_year(spark, tables_dir):
     """Run :func:`impact` (weeks=12, by_year=True) over the raw tables of ``tables_dir``.
 
-    Sales in the ``weeks`` weeks before the change week against the change
+    Sales in the ``weeks`` weeks before the change week against the change week and the ``weeks
+    - 1`` after it.
     """
     return impact(_clean(spark, tables_dir), weeks=12, by_year=True)
 

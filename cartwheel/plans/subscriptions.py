@@ -447,7 +447,8 @@ def run_starts_after(spark, tables_dir):
 def run_churn_rate(spark, tables_dir):
     """Run :func:`churn_rate` over the raw tables of ``tables_dir``.
 
-    Churn rows and their percentage of all customers (unrounded, or rounded
+    Churn rows and their percentage of all customers (unrounded, or rounded half away from zero
+    to ``digits`` places).
     """
     return churn_rate(_subs(spark, tables_dir))
 
@@ -455,7 +456,8 @@ def run_churn_rate(spark, tables_dir):
 def run_churn_rate_rounded(spark, tables_dir):
     """Run :func:`churn_rate` (digits=1) over the raw tables of ``tables_dir``.
 
-    Churn rows and their percentage of all customers (unrounded, or rounded
+    Churn rows and their percentage of all customers (unrounded, or rounded half away from zero
+    to ``digits`` places).
     """
     return churn_rate(_subs(spark, tables_dir), digits=1)
 
@@ -558,7 +560,8 @@ def run_days_to_annual_histogram(spark, tables_dir):
 def run_plan_moves(spark, tables_dir):
     """Run :func:`plan_moves` over the raw tables of ``tables_dir``.
 
-    Every pair of an ``earlier``-plan row and a strictly later ``later``-plan
+    Every pair of an ``earlier``-plan row and a strictly later ``later``-plan row of one
+    customer, adjacent or not; repeated rows multiply pairs.
     """
     return plan_moves(_subs(spark, tables_dir))
 
@@ -566,6 +569,7 @@ def run_plan_moves(spark, tables_dir):
 def run_downgrades_in_year(spark, tables_dir):
     """Run :func:`downgrades_in_year` over the raw tables of ``tables_dir``.
 
-    Customers with an ``earlier``-plan row and a strictly later ``later``-plan
+    Customers with an ``earlier``-plan row and a strictly later ``later``-plan row starting
+    within ``year``.
     """
     return downgrades_in_year(_subs(spark, tables_dir))

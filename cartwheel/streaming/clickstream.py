@@ -159,6 +159,7 @@ def run_hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_visit_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the per-visit summary table current from the event stream."""
     table = output_location(spark, tables_dir, "click_visit_stats")
     maintain_keyed(spark, visit_stats(stream(spark, tables_dir, "web_events")), ["visit_id"],
                    table, checkpoint_location(spark, tables_dir, "click_visit_stats"))
