@@ -138,8 +138,9 @@ FROM web_events WHERE visit_id IS NOT NULL GROUP BY visit_id
 def visit_stats(events: DataFrame) -> DataFrame:
     """Running per-visit summary: first and last event time and counts by type.
 
-    Late rows update their visit.  The state holds one row per visit; a
-    deployment that can bound lateness adds a watermark to expire old visits.
+    Late rows update their visit.  The state holds one row per visit (in
+    RocksDB with the session defaults); a deployment that can bound lateness
+    adds a watermark to expire old visits.
     """
     kind = F.col("event_type")
     return (events.where(F.col("visit_id").isNotNull()).groupBy("visit_id").agg(
@@ -159,8 +160,17 @@ def run_hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_visit_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep the per-visit summary table current from the event stream."""
+    """Keep the per-visit summary table current from the event stream.
+
+    Visits are stored by the day of their first event.  A late row can only
+    move that day earlier, so an older version of a visit lies on a day from
+    its new first day to its last day; a batch reads and rewrites only those
+    days, not the whole table.
+    """
     table = output_location(spark, tables_dir, "click_visit_stats")
+    first_day = F.to_date("first_event_time")
     maintain_keyed(spark, visit_stats(stream(spark, tables_dir, "web_events")), ["visit_id"],
-                   table, checkpoint_location(spark, tables_dir, "click_visit_stats"))
-    return read_keyed(spark, table, VISIT_STATS_SCHEMA)
+                   table, checkpoint_location(spark, tables_dir, "click_visit_stats"),
+                   partition=first_day,
+                   reach=F.sequence(first_day, F.to_date("last_event_time")))
+    return read_keyed(spark, table, VISIT_STATS_SCHEMA, partition_type=DateType())

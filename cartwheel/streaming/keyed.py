@@ -1,8 +1,8 @@
 """A Parquet table kept current by key, updated one micro-batch at a time.
 
-Rows are spread over partitions computed from the key alone: by default
-``buckets`` hash buckets of the key, or a caller-chosen expression such as the
-date of a time-window key, which keeps updates of recent keys inside recent
+Rows are spread over partitions: by default ``buckets`` hash buckets of the
+key, or a caller-chosen expression such as the date of a time-window key or
+of a visit's first event, which keeps updates of recent keys inside recent
 partitions.  Merging a batch rewrites only the partitions the batch touches:
 their stored rows minus the keys in the batch, plus the batch rows, written
 with dynamic partition overwrite.  Replaying a batch whose rows are full
@@ -10,9 +10,9 @@ current values (as streaming aggregations emit in update mode) rewrites the
 same partitions with the same rows, so the merge is idempotent.
 
 The cost of a batch is the size of the partitions it touches.  With hash
-buckets a large batch touches all of them; tables with hundreds of millions
-of keys should use more buckets, or a key-derived time partition when keys
-arrive in time order.
+buckets a large batch touches all of them, which suits per-customer tables;
+tables whose keys live briefly (visits, hours) are partitioned by time so a
+batch rewrites only recent days.
 """
 
 from __future__ import annotations
@@ -33,25 +33,34 @@ def _bucket(keys: list[str], buckets: int):
 
 
 def upsert_by_key(batch: DataFrame, path: str, keys: list[str],
-                  buckets: int = DEFAULT_BUCKETS, partition: Column | None = None) -> None:
+                  buckets: int = DEFAULT_BUCKETS, partition: Column | None = None,
+                  reach: Column | None = None) -> None:
     """Replace the stored rows of every key present in ``batch`` (keys unique in the batch).
 
-    ``partition`` must be a function of the key columns only, so a key never
-    changes partition; it defaults to a hash bucket of the key.
+    ``partition`` places each row; it defaults to a hash bucket of the key.
+    ``reach`` is an array of the partitions where an earlier version of the
+    row may be stored (default: its own partition).  A partition computed
+    from values that move in one direction, such as the day of a visit's
+    first event, uses it to find and drop the version it replaces.
     """
     spark = batch.sparkSession
     part = partition if partition is not None else _bucket(keys, buckets)
-    incoming = batch.withColumn(BUCKET, part).persist()
+    incoming = batch.withColumn(BUCKET, part)
+    if reach is not None:
+        incoming = incoming.withColumn("_reach", reach)
+    incoming = incoming.persist()
     try:
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        spread = F.explode("_reach") if reach is not None else F.col(BUCKET)
+        touched = [r[0] for r in incoming.select(spread.alias("p")).distinct().collect()]
         if not touched:
             return
-        merged = incoming
+        fresh = incoming.drop("_reach") if reach is not None else incoming
+        merged = fresh
         if path_exists(spark, path):
-            stored = (spark.read.schema(incoming.schema).parquet(path)
+            stored = (spark.read.schema(fresh.schema).parquet(path)
                            .where(F.col(BUCKET).isin(touched)))
-            kept = stored.join(incoming.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(incoming)
+            kept = stored.join(fresh.select(*keys), keys, "left_anti")
+            merged = kept.unionByName(fresh)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy(BUCKET).parquet(path))
     finally:
@@ -66,8 +75,9 @@ def read_keyed(spark: SparkSession, path: str, schema: StructType,
 
 
 def maintain_keyed(spark: SparkSession, updates: DataFrame, keys: list[str], table: str,
-                   checkpoint: str, partition: Column | None = None) -> None:
+                   checkpoint: str, partition: Column | None = None,
+                   reach: Column | None = None) -> None:
     """Run a streaming aggregation in update mode and upsert its changed rows by key."""
     run_until_caught_up(updates, checkpoint,
-                        lambda df, _: upsert_by_key(df, table, keys, partition=partition),
+                        lambda df, _: upsert_by_key(df, table, keys, partition=partition, reach=reach),
                         output_mode="update")

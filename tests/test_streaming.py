@@ -137,3 +137,15 @@ def test_streams_over_odd_tables_match_batch_sql(spark, odd, name, run, sql):
     first = assert_matches_sql(run(spark, odd), sql, odd)
     # a restart with no new files leaves the table as it is
     assert assert_matches_sql(run(spark, odd), sql, odd) == first > 0
+
+
+def test_visit_moves_to_an_earlier_day_without_leaving_a_copy(spark):
+    folder = fresh_folder()
+    deliver(spark, folder, "web_events", [("v1", "c1", 1, 1, 2, T(2023, 1, 2, 0, 10)),
+                                          ("v2", "c2", 1, 1, 1, T(2023, 1, 2, 5))])
+    SC.run_visit_stats(spark, folder)
+    # a late event puts v1's first event on the previous day
+    deliver(spark, folder, "web_events", [("v1", "c1", 1, 2, 1, T(2023, 1, 1, 23, 55))])
+    stats = sorted_rows(SC.run_visit_stats(spark, folder))
+    assert stats == [("v1", T(2023, 1, 1, 23, 55), T(2023, 1, 2, 0, 10), 2, 1, 1, 0),
+                     ("v2", T(2023, 1, 2, 5), T(2023, 1, 2, 5), 1, 1, 0, 0)]
