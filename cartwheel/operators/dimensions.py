@@ -25,12 +25,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return df
 
 
-def expand_counts(df: DataFrame, count_col: str) -> DataFrame:
+def expand_counts(df: DataFrame, count_col: str, chunk: int = 4096) -> DataFrame:
     """Turn a row carrying a multiplicity back into that many identical rows.
 
     Analyses pre-aggregate repeated rows into counts before joining (so a hot
     key shuffles one row per distinct value, not every copy) and use this to
-    restore bag semantics in the final output.
+    restore bag semantics in the final output.  The copies are generated in
+    two steps (chunks, then rows within a chunk), so no single array holds
+    more than about ``chunk`` or ``count / chunk`` elements.
     """
-    copies = F.explode(F.sequence(F.lit(1), F.col(count_col).cast("int")))
-    return df.where(F.col(count_col) > 0).withColumn("_copy", copies).drop("_copy", count_col)
+    n = F.col(count_col).cast("long")
+    chunks = F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))
+    step = df.where(n > 0).withColumn("_chunk", F.explode(chunks))
+    size = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk).cast("int")
+    return (step.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
+                .drop("_copy", "_chunk", count_col))

@@ -31,3 +31,14 @@ def test_rounding_matches_fractions(spark):
             continue
         assert row.r == half_away(Fraction(row.n, row.d), 2)
         assert row.p == half_away(Fraction(100 * row.n, row.d), 1)
+
+
+def test_expand_counts_restores_exact_multiplicities(spark):
+    from cartwheel.operators import expand_counts
+    df = spark.createDataFrame([("a", 1), ("b", 4096), ("c", 4097), ("d", 10000), ("e", 0)], "k string, n bigint")
+    got = {r.k: r.c for r in expand_counts(df, "n", chunk=4096).groupBy("k").count()
+           .withColumnRenamed("count", "c").collect()}
+    assert got == {"a": 1, "b": 4096, "c": 4097, "d": 10000}
+    small = {r.k: r.c for r in expand_counts(df, "n", chunk=3).groupBy("k").count()
+             .withColumnRenamed("count", "c").collect()}
+    assert small == got
