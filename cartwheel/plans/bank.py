@@ -441,11 +441,9 @@ def balance_growth_pct(txns: DataFrame, threshold: float = 0.05) -> DataFrame:
             .agg(percent_rounded(F.count_if("_grew"), customers, 2).alias("pct_increase")))
 
 
-_GROWTH = CLOSING_BALANCE_SQL.replace("SELECT customer_id, txn_month, net_transactions,", """
-SELECT customer_id, txn_month, net_transactions,
-       ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY txn_month) AS rn,""", 1)
 _GROWTH_COUNT = f"""
-WITH b AS ({_GROWTH}),
+WITH c AS ({CLOSING_BALANCE_SQL}),
+b AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY txn_month) AS rn FROM c),
 g AS (SELECT f.customer_id FROM b f JOIN b s ON f.customer_id = s.customer_id
       WHERE f.rn = 1 AND s.rn = 2 AND f.balance > 0
         AND CAST(s.balance AS HUGEINT) * 100 > CAST(f.balance AS HUGEINT) * 105)

@@ -103,6 +103,7 @@ def clean_as_specified(raw: DataFrame) -> DataFrame:
     """
     day = parse_day_month_year(F.col("week_date"), "week_date")
     seg = F.col("segment")
+    missing = seg.isNull() | (seg == NULL_TEXT)
     digit, letter = F.substring(seg, -1, 1), F.substring(seg, 1, 1)
     age = F.lit(UNKNOWN)
     for key, label in SPEC_AGE_BANDS.items():
@@ -110,16 +111,14 @@ def clean_as_specified(raw: DataFrame) -> DataFrame:
     demo = F.lit(UNKNOWN)
     for key, label in SPEC_DEMOGRAPHICS.items():
         demo = F.when(letter == key, label).otherwise(demo)
-    segment = F.when(seg.isNull() | (seg == NULL_TEXT), UNKNOWN).otherwise(seg)
-    is_null_text = seg.isNull() | (seg == NULL_TEXT)
     parsed = raw.withColumn("_day", day)
     return parsed.select(
         F.col("_day").alias("week_date"),
         (F.floor((F.dayofyear("_day") - 1) / 7) + 1).cast("int").alias("week_number"),
         F.month("_day").alias("month_number"), F.year("_day").alias("calendar_year"),
-        "region", "platform", segment.alias("segment"),
-        F.when(is_null_text, UNKNOWN).otherwise(age).alias("age_band"), "customer_type",
-        F.when(is_null_text, UNKNOWN).otherwise(demo).alias("demographic"),
+        "region", "platform", F.when(missing, UNKNOWN).otherwise(seg).alias("segment"),
+        F.when(missing, UNKNOWN).otherwise(age).alias("age_band"), "customer_type",
+        F.when(missing, UNKNOWN).otherwise(demo).alias("demographic"),
         "transactions", "sales",
         exact_ratio(F.col("sales"), F.col("transactions"), 2).alias("avg_transactions"))
 
