@@ -410,6 +410,72 @@ FROM filled GROUP BY customer_id
 """
 
 
+def daily_balance(txns: DataFrame) -> DataFrame:
+    """Closing balance of each customer at the end of every day with activity.
+
+    Rows are first summed per (customer, day), so the running total walks
+    one row per active day of a customer, whatever the number of transactions.
+    """
+    daily = txns.groupBy("customer_id", "txn_date").agg(
+        F.coalesce(F.sum(signed_amount()), F.lit(0)).alias("net_transactions"))
+    running = (Window.partitionBy("customer_id").orderBy("txn_date")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return daily.withColumn("balance", F.sum("net_transactions").over(running))
+
+
+DAILY_BALANCE_SQL = """
+SELECT customer_id, txn_date, CAST(net AS BIGINT) AS net_transactions,
+       CAST(SUM(net) OVER (PARTITION BY customer_id ORDER BY txn_date
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS balance
+FROM (SELECT customer_id, txn_date,
+             COALESCE(SUM(CASE WHEN txn_type = 'deposit' THEN txn_amount ELSE -txn_amount END), 0) AS net
+      FROM customer_transactions GROUP BY customer_id, txn_date)
+"""
+
+
+def data_allocation(txns: DataFrame) -> DataFrame:
+    """Storage to provision per calendar month under two allocation rules.
+
+    ``prev_month_end`` gives each customer the positive part of their balance
+    at the end of the previous month; ``peak_daily`` gives each customer the
+    positive part of the highest balance they reach in the month (the
+    opening balance or any day's closing balance).  Months run from the
+    ledger's first to its last; a customer counts from their first active
+    month.  Everything is per (customer, month) before the monthly sums.
+    """
+    filled = closing_balance_filled(txns)
+    by_month = Window.partitionBy("customer_id").orderBy("txn_month")
+    opening = filled.withColumn("_opening", F.lag("balance").over(by_month))
+    peaks = (daily_balance(txns)
+             .groupBy("customer_id", F.trunc("txn_date", "month").alias("txn_month"))
+             .agg(F.max("balance").alias("_day_peak")))
+    months = opening.join(peaks, ["customer_id", "txn_month"], "left")
+    zero = F.lit(0).cast("long")
+    return months.groupBy("txn_month").agg(
+        F.sum(F.greatest(F.coalesce("_opening", zero), zero)).alias("prev_month_end"),
+        F.sum(F.greatest(F.greatest("_opening", "_day_peak"), zero)).alias("peak_daily"))
+
+
+DATA_ALLOCATION_SQL = _FILLED + f"""
+, daily AS ({DAILY_BALANCE_SQL}),
+peaks AS (SELECT customer_id, CAST(date_trunc('month', txn_date) AS DATE) AS txn_month, MAX(balance) AS p
+          FROM daily GROUP BY 1, 2),
+o AS (SELECT customer_id, txn_month,
+             LAG(balance) OVER (PARTITION BY customer_id ORDER BY txn_month) AS opening FROM filled)
+SELECT o.txn_month,
+       CAST(SUM(CASE WHEN COALESCE(o.opening, 0) > 0 THEN o.opening ELSE 0 END) AS BIGINT) AS prev_month_end,
+       CAST(SUM(CASE WHEN COALESCE(CASE WHEN o.opening IS NULL THEN peaks.p
+                                        WHEN peaks.p IS NULL THEN o.opening
+                                        ELSE GREATEST(o.opening, peaks.p) END, 0) > 0
+                     THEN CASE WHEN o.opening IS NULL THEN peaks.p
+                               WHEN peaks.p IS NULL THEN o.opening
+                               ELSE GREATEST(o.opening, peaks.p) END
+                     ELSE 0 END) AS BIGINT) AS peak_daily
+FROM o LEFT JOIN peaks ON o.customer_id = peaks.customer_id AND o.txn_month = peaks.txn_month
+GROUP BY o.txn_month
+"""
+
+
 def _growth_flags(txns: DataFrame, threshold: float) -> DataFrame:
     """Per customer: whether the second month-number group closes more than
     ``threshold`` above a positive first one (compared exactly)."""
@@ -614,6 +680,22 @@ def run_balance_range(spark, tables_dir):
     return balance_range(*_load(spark, tables_dir, "customer_transactions"))
 
 
+def run_daily_balance(spark, tables_dir):
+    """Run :func:`daily_balance` over the raw tables of ``tables_dir``.
+
+    Closing balance of each customer at the end of every day with activity.
+    """
+    return daily_balance(*_load(spark, tables_dir, "customer_transactions"))
+
+
+def run_data_allocation(spark, tables_dir):
+    """Run :func:`data_allocation` over the raw tables of ``tables_dir``.
+
+    Storage to provision per calendar month under two allocation rules.
+    """
+    return data_allocation(*_load(spark, tables_dir, "customer_transactions"))
+
+
 def run_balance_growth(spark, tables_dir):
     """Run :func:`balance_growth` over the raw tables of ``tables_dir``.
 

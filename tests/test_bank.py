@@ -126,3 +126,25 @@ def test_merged_stays_join_consecutive_same_node(spark):
 def test_merged_stays_match_sql(spark, request, folder):
     tables = request.getfixturevalue(folder)
     assert assert_matches_sql(B.run_merged_stays(spark, tables), B.MERGED_STAYS_SQL, tables) > 0
+
+
+def test_daily_balance_and_allocation(spark):
+    df = txns(spark, [(1, D(2020, 1, 5), "deposit", 100), (1, D(2020, 1, 9), "purchase", 150),
+                      (1, D(2020, 1, 9), "deposit", 20), (1, D(2020, 3, 2), "deposit", 300),
+                      (2, D(2020, 2, 1), "deposit", 10), (2, D(2020, 2, 1), "withdrawal", None)])
+    assert sorted_rows(B.daily_balance(df)) == [
+        (1, D(2020, 1, 5), 100, 100), (1, D(2020, 1, 9), -130, -30), (1, D(2020, 3, 2), 300, 270),
+        (2, D(2020, 2, 1), 10, 10)]
+    # Jan: c1 opens with nothing and peaks at 100; Feb: c1 carries -30, c2 peaks at 10;
+    # Mar: c1 opens at -30 and peaks at 270, c2 opens at 10
+    assert sorted_rows(B.data_allocation(df)) == [
+        (D(2020, 1, 1), 0, 100), (D(2020, 2, 1), 0, 10), (D(2020, 3, 1), 10, 280)]
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+@pytest.mark.parametrize("run,sql", [(B.run_daily_balance, B.DAILY_BALANCE_SQL),
+                                     (B.run_data_allocation, B.DATA_ALLOCATION_SQL)],
+                         ids=["daily_balance", "data_allocation"])
+def test_balance_extensions_match_sql(spark, request, folder, run, sql):
+    tables = request.getfixturevalue(folder)
+    assert assert_matches_sql(run(spark, tables), sql, tables) > 0
