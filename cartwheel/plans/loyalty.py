@@ -302,6 +302,33 @@ LEFT JOIN menu m ON s.product_id = m.product_id
 """
 
 
+def member_ranking(sales: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
+    """The membership ledger with ``ranking``: the dense rank of the order date
+    among the customer's member purchases (``Y`` rows), NULL on ``N`` rows.
+
+    Dates are ranked over the distinct (customer, day) pairs of member
+    purchases, a handful of rows per customer, and joined back to the ledger
+    on (customer, day).
+    """
+    ledger = membership_ledger(sales, members, menu)
+    days = (ledger.where(F.col("membership") == "Y").select("customer_id", "order_date").distinct()
+                  .withColumn("_rank", F.dense_rank().over(
+                      Window.partitionBy("customer_id").orderBy("order_date"))))
+    ranked = ledger.join(days, ["customer_id", "order_date"], "left")
+    return ranked.select("customer_id", "order_date", "product_name", "price", "membership",
+                         F.when(F.col("membership") == "Y", F.col("_rank")).cast("long").alias("ranking"))
+
+
+MEMBER_RANKING_SQL = f"""
+WITH ledger AS ({MEMBERSHIP_LEDGER_SQL})
+SELECT customer_id, order_date, product_name, price, membership,
+       CAST(CASE WHEN membership = 'Y'
+                 THEN DENSE_RANK() OVER (PARTITION BY customer_id, membership ORDER BY order_date) END
+            AS BIGINT) AS ranking
+FROM ledger
+"""
+
+
 # ---------------------------------------------------------------- runners
 
 def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -396,6 +423,14 @@ def run_promo_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return promo_points(*_tables(spark, tables_dir, "meal_sales", "members", "menu"))
 
 
+def run_member_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`member_ranking` over the raw tables of ``tables_dir``.
+
+    The membership ledger with each member purchase's date rank.
+    """
+    return member_ranking(*_tables(spark, tables_dir, "meal_sales", "members", "menu"))
+
+
 def run_membership_ledger_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole loyalty load: read the three raw tables under their declared
     schemas, build the membership ledger, and write it as a table that a rerun

@@ -69,6 +69,19 @@ def test_example_points_and_ledger(example):
     assert len(flags) == 15 and flags.count("Y") == 7
 
 
+def test_example_member_ranking(example):
+    sales, members, menu = example
+    got = sorted_rows_by_key(L.member_ranking(sales, members, menu))
+    ranks = [(r[0], r[1].day, r[1].month, r[5]) for r in got if r[0] in ("A", "B")]
+    assert ranks == [("A", 1, 1, None), ("A", 1, 1, None), ("A", 7, 1, 1), ("A", 10, 1, 2),
+                     ("A", 11, 1, 3), ("A", 11, 1, 3), ("B", 1, 1, None), ("B", 2, 1, None),
+                     ("B", 4, 1, None), ("B", 11, 1, 1), ("B", 16, 1, 2), ("B", 1, 2, 3)]
+
+
+def sorted_rows_by_key(df):
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: (r[0], r[1], r[2] or ""))
+
+
 def test_unsold_item_collects_in_null_customer(spark, example):
     sales, _, menu = example
     menu2 = menu.unionByName(spark.createDataFrame([(4, "tea", 7)], schema_of("menu")))
@@ -112,6 +125,7 @@ CASES = [
     ("points", L.run_points, L.POINTS_SQL),
     ("promo_points", L.run_promo_points, L.PROMO_POINTS_SQL),
     ("ledger", L.run_membership_ledger_load, L.MEMBERSHIP_LEDGER_SQL),
+    ("member_ranking", L.run_member_ranking, L.MEMBER_RANKING_SQL),
 ]
 
 
