@@ -312,6 +312,34 @@ AVG_TRANSACTION_SIZE_SQL = _AVG_SIZE.format(
 AVG_TRANSACTION_SIZE_EXACT_SQL = _AVG_SIZE.format(real=ratio_sql("s", "t", 2))
 
 
+def weekly_trend(clean: DataFrame) -> DataFrame:
+    """Week-over-week sales change per region and segment (age band and demographic).
+
+    Sales are summed per (region, age band, demographic, week date) first,
+    so the ordered window runs over one row per delivered week of a segment.
+    ``previous_sales`` is the segment's previous delivered week (NULL on its
+    first), ``change`` the difference and ``pct_change`` its percentage of
+    the previous week, exact at 2 places.
+    """
+    keys = ["region", "age_band", "demographic"]
+    weekly = clean.groupBy(*keys, "week_date").agg(F.sum("sales").alias("sales"))
+    prev = F.lag("sales").over(Window.partitionBy(*keys).orderBy("week_date"))
+    return (weekly.withColumn("previous_sales", prev)
+                  .withColumn("change", F.col("sales") - F.col("previous_sales"))
+                  .withColumn("pct_change", percent_rounded(F.col("change"), F.col("previous_sales"))))
+
+
+WEEKLY_TREND_SQL = _CLEAN + f"""
+, w AS (SELECT region, age_band, demographic, week_date, SUM(sales) AS sales FROM clean GROUP BY 1, 2, 3, 4),
+l AS (SELECT *, LAG(sales) OVER (PARTITION BY region, age_band, demographic ORDER BY week_date) AS previous_sales
+      FROM w)
+SELECT region, age_band, demographic, week_date, CAST(sales AS BIGINT) AS sales,
+       CAST(previous_sales AS BIGINT) AS previous_sales, CAST(sales - previous_sales AS BIGINT) AS change,
+       {ratio_sql('sales - previous_sales', 'previous_sales', 2, 100)} AS pct_change
+FROM l
+"""
+
+
 # ---------------------------------------------------------------- before / after
 
 def change_week(date=CHANGE_DATE) -> int:
@@ -530,6 +558,14 @@ def run_avg_transaction_size_exact(spark, tables_dir):
     return avg_transaction_size(_clean(spark, tables_dir), truncate=False)
 
 
+def run_weekly_trend(spark, tables_dir):
+    """Run :func:`weekly_trend` over the raw tables of ``tables_dir``.
+
+    Week-over-week sales change per region and segment (age band and demographic).
+    """
+    return weekly_trend(_clean(spark, tables_dir))
+
+
 def run_impact_4w(spark, tables_dir):
     """Run :func:`impact` (weeks=4) over the raw tables of ``tables_dir``.
 

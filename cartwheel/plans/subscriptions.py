@@ -275,6 +275,37 @@ FROM mix
 """
 
 
+def plan_durations(subs: DataFrame) -> DataFrame:
+    """How long customers stay on each plan before their next change.
+
+    Per plan id (NULL included): ``rows`` counts its rows, ``finished`` those
+    followed by another row of the customer, and ``avg_days`` is the mean
+    whole days from a finished row's start to the next row's start.  The next
+    row comes from the two-level neighbour window.
+    """
+    nxt = neighbour(subs, key=["customer_id"], bucket=F.trunc("start_date", "month"),
+                    order=_order(), fields=["start_date"], direction="next", out="_next")
+    days = F.datediff(F.col("_next.start_date"), F.col("start_date"))
+    return (nxt.groupBy("plan_id")
+               .agg(F.count(F.lit(1)).alias("rows"), F.count(days).alias("finished"),
+                    F.avg(days).alias("avg_days"))
+               .select("plan_id", plan_name(F.col("plan_id")).alias("plan_name"),
+                       "rows", "finished", "avg_days"))
+
+
+PLAN_DURATIONS_SQL = """
+WITH n AS (
+  SELECT plan_id, LEAD(start_date) OVER (PARTITION BY customer_id ORDER BY start_date, plan_id NULLS LAST)
+                  - start_date AS days
+  FROM subscriptions)
+SELECT plan_id,
+       CASE plan_id WHEN 0 THEN 'trial' WHEN 1 THEN 'basic monthly' WHEN 2 THEN 'pro monthly'
+                    WHEN 3 THEN 'pro annual' WHEN 4 THEN 'churn' END AS plan_name,
+       COUNT(*) AS rows, COUNT(days) AS finished, AVG(days) AS avg_days
+FROM n GROUP BY plan_id
+"""
+
+
 def events_through(subs: DataFrame, as_of=SNAPSHOT_DATE) -> DataFrame:
     """Rows (not customers) starting on or before ``as_of``."""
     return subs.where(F.col("start_date") <= _date(as_of)).agg(F.count(F.lit(1)).alias("num_events"))
@@ -517,6 +548,14 @@ def run_month_end_plan_mix(spark, tables_dir):
     return month_end_plan_mix(_subs(spark, tables_dir))
 
 
+def run_plan_durations(spark, tables_dir):
+    """Run :func:`plan_durations` over the raw tables of ``tables_dir``.
+
+    How long customers stay on each plan before their next change.
+    """
+    return plan_durations(_subs(spark, tables_dir))
+
+
 def run_events_through(spark, tables_dir):
     """Run :func:`events_through` over the raw tables of ``tables_dir``.
 

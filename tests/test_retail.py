@@ -94,6 +94,7 @@ CASES = [
     ("impact_4w_by_year", R.run_impact_4w_by_year, R.IMPACT_4W_BY_YEAR_SQL),
     ("impact_12w_by_year", R.run_impact_12w_by_year, R.IMPACT_12W_BY_YEAR_SQL),
     ("impact_by_dimension", R.run_impact_by_dimension, R.IMPACT_BY_DIMENSION_SQL),
+    ("weekly_trend", R.run_weekly_trend, R.WEEKLY_TREND_SQL),
 ]
 
 

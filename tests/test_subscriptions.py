@@ -89,6 +89,7 @@ CASES = [
     ("days_to_annual_histogram", S.run_days_to_annual_histogram, S.DAYS_TO_ANNUAL_HISTOGRAM_SQL),
     ("plan_moves", S.run_plan_moves, S.PLAN_MOVES_SQL),
     ("downgrades_in_year", S.run_downgrades_in_year, S.DOWNGRADES_IN_YEAR_SQL),
+    ("plan_durations", S.run_plan_durations, S.PLAN_DURATIONS_SQL),
 ]
 
 
@@ -97,3 +98,10 @@ CASES = [
 def test_matches_sql(spark, request, folder, name, run, sql):
     tables = request.getfixturevalue(folder)
     assert assert_matches_sql(run(spark, tables), sql, tables) > 0
+
+
+def test_plan_durations(spark):
+    df = subs(spark, [(1, 0, D(2020, 1, 1)), (1, 1, D(2020, 1, 8)), (1, 4, D(2020, 3, 8)),
+                      (2, 0, D(2020, 2, 1)), (2, 3, D(2020, 2, 8))])
+    assert sorted_rows(S.plan_durations(df)) == [(0, "trial", 2, 2, 7.0), (1, "basic monthly", 1, 1, 60.0),
+                                                 (3, "pro annual", 1, 0, None), (4, "churn", 1, 0, None)]
