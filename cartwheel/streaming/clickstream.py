@@ -15,7 +15,7 @@ from cartwheel.streaming.runner import run_until_caught_up
 EVENT_COLUMNS = schema_of("web_events").fieldNames()
 EVENT_DATE = "event_date"
 VISIT_BUCKET = "visit_bucket"
-VISIT_BUCKETS = 16
+VISIT_BUCKETS = 8
 BATCH = "batch_id"
 
 
@@ -60,7 +60,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, clean_path: str, quarantine_pa
             for c in same[1:]:
                 cond = cond & c
             fresh = fresh.join(stored, cond, "left_anti")
-        fresh.write.mode("append").partitionBy(EVENT_DATE, VISIT_BUCKET).parquet(clean_path)
+        # one writing task per (day, bucket), so a batch adds one file per partition
+        (fresh.repartition(EVENT_DATE, VISIT_BUCKET)
+              .write.mode("append").partitionBy(EVENT_DATE, VISIT_BUCKET).parquet(clean_path))
     finally:
         batch.unpersist()
 
