@@ -71,3 +71,22 @@ def test_carry_forward_matches_plain_running_group(spark):
             if m:
                 last = d
             assert got[(k, d)] == last
+
+
+def test_neighbour_matches_plain_window_with_a_hot_key(spark):
+    import random
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from cartwheel.operators import neighbour
+    rng = random.Random(5)
+    rows = [("hot" if rng.random() < 0.35 else f"k{rng.randint(1, 40)}", rng.randint(0, 900),
+             rng.choice([None, 1, 2, 3])) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "k string, t int, v int")
+    order = [F.col("t"), F.col("v").isNull(), F.col("v")]
+    for direction, step in (("next", F.lead), ("previous", F.lag)):
+        two_level = neighbour(df, ["k"], F.floor(F.col("t") / 50), order, ["t", "v"], direction, "n")
+        plain = df.withColumn("n", step(F.struct("t", "v"), 1).over(
+            Window.partitionBy("k").orderBy("t", F.col("v").isNull(), "v")))
+        key = lambda r: (r.k, r.t, r.v is None, r.v or 0, r.n is None, r.n.t if r.n else 0,
+                         r.n.v if r.n and r.n.v is not None else -1)
+        assert sorted(two_level.collect(), key=key) == sorted(plain.collect(), key=key)
