@@ -17,14 +17,14 @@ at the end where the output is row-level.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, StringType
 
 from cartwheel.operators import asof_edge, expand_counts, top_k
 from cartwheel.session import output_location
 from cartwheel.sources import load, read_written, write_table
 from cartwheel.sources.schemas import make_schema
-from pyspark.sql.types import DateType, IntegerType, StringType
 
 BONUS_PRODUCTS = (1,)
 
@@ -211,7 +211,7 @@ GROUP BY s.customer_id
 
 # ---------------------------------------------------------------- points
 
-def _worth(price, bonus: "F.Column", rate: int, bonus_rate: int):
+def _worth(price: Column, bonus: Column, rate: int, bonus_rate: int) -> Column:
     return F.when(bonus, price * bonus_rate).otherwise(price * rate)
 
 

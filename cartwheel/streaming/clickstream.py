@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -19,7 +19,7 @@ VISIT_BUCKETS = 8
 BATCH = "batch_id"
 
 
-def valid_event() -> "F.Column":
+def valid_event() -> Column:
     """A raw event is usable when it names a visit, cookie and page and has a known type."""
     return (F.col("visit_id").isNotNull() & F.col("cookie_id").isNotNull()
             & F.col("page_id").isNotNull() & F.col("event_type").between(1, 5))
