@@ -351,7 +351,12 @@ def _dated_counts(subs: DataFrame, plan: int, prefix: str) -> DataFrame:
 
 def _plan_pairs(subs: DataFrame, first: int, second: int) -> DataFrame:
     """Every (first-plan row, second-plan row) pair of a customer, as distinct
-    date pairs with multiplicity ``_w``."""
+    date pairs with multiplicity ``_w``.
+
+    Used where the answer is itself per pair (the pair list, the histogram of
+    pair gaps); repeated rows collapse into the weights first, so a customer
+    contributes (distinct first dates) x (distinct second dates) rows.
+    """
     a = _dated_counts(subs, first, "first")
     b = _dated_counts(subs, second, "second")
     return (a.join(b, "customer_id")
@@ -360,10 +365,23 @@ def _plan_pairs(subs: DataFrame, first: int, second: int) -> DataFrame:
 
 
 def days_to_annual(subs: DataFrame, from_plan: int = TRIAL, to_plan: int = PRO_ANNUAL) -> DataFrame:
-    """Mean days over every (trial row, annual row) pair of a customer, in either order."""
-    pairs = _plan_pairs(subs, from_plan, to_plan)
-    return pairs.agg((F.sum(F.col("_days") * F.col("_w")).cast("double")
-                      / F.sum("_w").cast("double")).alias("days_till_annual"))
+    """Mean days over every (trial row, annual row) pair of a customer, in either order.
+
+    The pairs are never built: for a customer with ``n_t`` trial rows and
+    ``n_a`` annual rows, the differences over all pairs sum to
+    ``n_t * sum(annual days) - n_a * sum(trial days)`` and number
+    ``n_t * n_a``.  One aggregation per customer and one global sum give the
+    exact mean, however many rows a customer has.
+    """
+    day = F.datediff(F.col("start_date"), F.lit("1970-01-01").cast("date")).cast("long")
+    is_from, is_to = F.col("plan_id") == from_plan, F.col("plan_id") == to_plan
+    per_customer = (subs.where(is_from | is_to).groupBy("customer_id").agg(
+        F.count_if(is_from).alias("_nt"), F.sum(F.when(is_from, day)).alias("_st"),
+        F.count_if(is_to).alias("_na"), F.sum(F.when(is_to, day)).alias("_sa")))
+    both = per_customer.where((F.col("_nt") > 0) & (F.col("_na") > 0))
+    total = F.sum(F.col("_nt") * F.col("_sa") - F.col("_na") * F.col("_st"))
+    pairs = F.sum(F.col("_nt") * F.col("_na"))
+    return both.agg((total.cast("double") / pairs.cast("double")).alias("days_till_annual"))
 
 
 _ANNUAL_PAIRS = """
