@@ -117,3 +117,28 @@ def carry_forward(df: DataFrame, key: list[str], bucket: Column, order: list[Col
     return (rows.join(summary, on=[*key, _BUCKET], how="left")
                 .withColumn(out, F.coalesce("_running", "_carried"))
                 .drop("_running", "_carried", _BUCKET))
+
+
+def running_sum(df: DataFrame, key: list[str], bucket: Column, order: list[Column],
+                value: Column, out: str = "running_sum") -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the same key up to
+    and including this one, in ascending ``order``.
+
+    Inside each ``(key, bucket)`` window the running sum is taken directly;
+    the sums of all earlier buckets come from a per-bucket summary (one row
+    per non-empty bucket) and are added on.  ``bucket`` must never decrease
+    along ``order``; ``value`` should not be NULL.
+    """
+    within = (Window.partitionBy(*key, _BUCKET).orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = (df.withColumn(_BUCKET, bucket).withColumn("_value", value)
+              .withColumn("_in_bucket", F.sum("_value").over(within)))
+    earlier = (Window.partitionBy(*key).orderBy(_BUCKET)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    summary = (df.withColumn(_BUCKET, bucket).groupBy(*key, _BUCKET)
+                 .agg(F.sum(value).alias("_bucket_sum"))
+                 .select(*key, _BUCKET, F.coalesce(F.sum("_bucket_sum").over(earlier), F.lit(0))
+                         .alias("_before")))
+    return (rows.join(summary, on=[*key, _BUCKET], how="left")
+                .withColumn(out, F.col("_in_bucket") + F.col("_before"))
+                .drop("_value", "_in_bucket", "_before", _BUCKET))

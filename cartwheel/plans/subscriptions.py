@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType
 
 from cartwheel.functions import percent, percent_rounded, ratio_sql
-from cartwheel.operators import expand_counts, neighbour
+from cartwheel.operators import expand_counts, neighbour, running_sum
 from cartwheel.session import output_location
 from cartwheel.sources import load, read_written, write_table
 from cartwheel.sources.schemas import make_schema
@@ -398,16 +398,49 @@ def days_to_annual_histogram(subs: DataFrame, width: int = 30, buckets: int = 12
     """The same pairs in half-open ``width``-day buckets, labelled like ``0 - 30 days``.
 
     Negative gaps fall in the bucket below zero and everything from
-    ``width * buckets`` days up in the one above the last; empty buckets are absent.
+    ``width * buckets`` days up in the one above the last; empty buckets are
+    absent.
+
+    No pair is built.  For an annual date ``a``, the trial rows at least ``o``
+    days earlier number ``C(a - o)``, where ``C`` counts a customer's trial
+    rows up to a date; each bucket is a difference of two such counts.  The
+    lookup dates ``a - o`` (one per bucket edge, plus one after every date
+    for the customer's total) are merged into the customer's trial dates and
+    ``C`` is a running count over that merged, date-ordered stream.
     """
-    pairs = _plan_pairs(subs, from_plan, to_plan)
-    days = F.col("_days")
-    bucket = (F.when(days < 0, 0).when(days >= width * buckets, buckets + 1)
-               .otherwise(F.floor(days / width) + 1))
-    counted = pairs.groupBy(bucket.alias("_bucket")).agg(F.sum("_w").alias("customers"))
+    day = F.col("start_date")
+    trials = (subs.where(F.col("plan_id") == from_plan).groupBy("customer_id", day.alias("_at"))
+                  .agg(F.count(F.lit(1)).alias("_w")))
+    annual = (subs.where(F.col("plan_id") == to_plan).groupBy("customer_id", day.alias("_annual"))
+                  .agg(F.count(F.lit(1)).alias("_m")))
+    edges = [F.struct(F.lit(k).alias("k"), F.date_sub("_annual", width * k).alias("at"))
+             for k in range(buckets + 1)]
+    edges.append(F.struct(F.lit(buckets + 1).alias("k"), F.lit("9999-12-31").cast("date").alias("at")))
+    lookups = (annual.select("customer_id", "_annual", "_m", F.explode(F.array(*edges)).alias("_e"))
+                     .select("customer_id", F.col("_e.at").alias("_at"), F.lit(1).alias("_kind"),
+                             F.lit(0).cast("long").alias("_w"), "_annual", "_m", F.col("_e.k").alias("_k")))
+    points = trials.select("customer_id", "_at", F.lit(0).alias("_kind"), "_w",
+                           F.lit(None).cast("date").alias("_annual"), F.lit(None).cast("long").alias("_m"),
+                           F.lit(None).cast("int").alias("_k"))
+    counted = running_sum(points.unionByName(lookups), ["customer_id"], F.trunc("_at", "month"),
+                          [F.col("_at"), F.col("_kind")], F.col("_w"), "_c")
+    at_edges = (counted.where(F.col("_kind") == 1)
+                       .groupBy("customer_id", "_annual", "_m")
+                       .agg(*[F.max(F.when(F.col("_k") == k, F.col("_c"))).alias(f"_g{k}")
+                              for k in range(buckets + 2)]))
+    total = F.col(f"_g{buckets + 1}")
+    per_bucket = [total - F.col("_g0")]
+    per_bucket += [F.col(f"_g{k - 1}") - F.col(f"_g{k}") for k in range(1, buckets + 1)]
+    per_bucket += [F.col(f"_g{buckets}")]
+    spread = at_edges.select(F.explode(F.array(*[
+        F.struct(F.lit(b).alias("b"), (n * F.col("_m")).alias("n")) for b, n in enumerate(per_bucket)]))
+        .alias("_x"))
+    counted_buckets = (spread.groupBy(F.col("_x.b").alias("_bucket"))
+                             .agg(F.sum("_x.n").alias("customers"))
+                             .where(F.col("customers") > 0))
     label = F.concat(((F.col("_bucket") - 1) * width).cast("string"), F.lit(" - "),
                      (F.col("_bucket") * width).cast("string"), F.lit(" days"))
-    return counted.orderBy("_bucket").select(label.alias("breakdown"), "customers")
+    return counted_buckets.orderBy("_bucket").select(label.alias("breakdown"), "customers")
 
 
 DAYS_TO_ANNUAL_HISTOGRAM_SQL = _ANNUAL_PAIRS + """

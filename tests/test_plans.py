@@ -90,3 +90,17 @@ def test_neighbour_matches_plain_window_with_a_hot_key(spark):
         key = lambda r: (r.k, r.t, r.v is None, r.v or 0, r.n is None, r.n.t if r.n else 0,
                          r.n.v if r.n and r.n.v is not None else -1)
         assert sorted(two_level.collect(), key=key) == sorted(plain.collect(), key=key)
+
+
+def test_running_sum_matches_plain_window(spark):
+    import random
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from cartwheel.operators import running_sum
+    rng = random.Random(2)
+    rows = [("hot" if rng.random() < 0.4 else f"k{rng.randint(1, 9)}", i, rng.randint(-5, 9)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k string, t int, v int")
+    got = running_sum(df, ["k"], F.floor(F.col("t") / 97), [F.col("t")], F.col("v"), "s")
+    plain = df.withColumn("s", F.sum("v").over(Window.partitionBy("k").orderBy("t")
+                                               .rowsBetween(Window.unboundedPreceding, 0)))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))

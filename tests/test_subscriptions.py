@@ -105,3 +105,21 @@ def test_plan_durations(spark):
                       (2, 0, D(2020, 2, 1)), (2, 3, D(2020, 2, 8))])
     assert sorted_rows(S.plan_durations(df)) == [(0, "trial", 2, 2, 7.0), (1, "basic monthly", 1, 1, 60.0),
                                                  (3, "pro annual", 1, 0, None), (4, "churn", 1, 0, None)]
+
+
+def test_histogram_and_mean_match_brute_force_pairs(spark):
+    import random
+    rng = random.Random(9)
+    rows = []
+    for cust in range(1, 30):
+        for _ in range(rng.randint(0, 25 if cust == 1 else 3)):
+            plan = rng.choice([0, 3, 1])
+            rows.append((cust, plan, D(2020, 1, 1) + dt.timedelta(days=rng.randint(0, 500))))
+    df = subs(spark, rows)
+    gaps = [(a[2] - t[2]).days for t in rows if t[1] == 0 for a in rows if a[1] == 3 and a[0] == t[0]]
+    buckets = {}
+    for g in gaps:
+        b = 0 if g < 0 else 13 if g >= 360 else g // 30 + 1
+        buckets[f"{(b - 1) * 30} - {b * 30} days"] = buckets.get(f"{(b - 1) * 30} - {b * 30} days", 0) + 1
+    assert dict(tuple(r) for r in S.days_to_annual_histogram(df).collect()) == buckets
+    assert S.days_to_annual(df).first()[0] == pytest.approx(sum(gaps) / len(gaps))
