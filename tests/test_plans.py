@@ -104,3 +104,18 @@ def test_running_sum_matches_plain_window(spark):
     plain = df.withColumn("s", F.sum("v").over(Window.partitionBy("k").orderBy("t")
                                                .rowsBetween(Window.unboundedPreceding, 0)))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def _next_plans(spark, tables):
+    from cartwheel.sources import load
+    return subscriptions.with_next_plan(load(spark, tables, "subscriptions"))
+
+
+@pytest.mark.parametrize("run", [clickstream.run_cookie_sessions, clickstream.run_page_transitions,
+                                 _next_plans, bank.run_merged_stays,
+                                 subscriptions.run_days_to_annual_histogram],
+                         ids=["sessions", "transitions", "next_plan", "merged_stays", "histogram"])
+def test_ordered_work_is_shuffled_by_key_and_time_bucket(spark, small, run):
+    import re
+    keyed = re.findall(r"hashpartitioning\(([^)]*)\)", plan_text(run(spark, small)))
+    assert any("_ordered_bucket" in k for k in keyed), keyed
