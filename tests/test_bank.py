@@ -148,3 +148,20 @@ def test_daily_balance_and_allocation(spark):
 def test_balance_extensions_match_sql(spark, request, folder, run, sql):
     tables = request.getfixturevalue(folder)
     assert assert_matches_sql(run(spark, tables), sql, tables) > 0
+
+
+def test_last_balance_equals_signed_total(spark, odd):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    txns_df = load(spark, odd, "customer_transactions")
+    totals = {r.customer_id: r.total for r in txns_df.groupBy("customer_id")
+              .agg(F.sum(B.signed_amount()).alias("total")).collect()}
+    last = (B.closing_balance(txns_df)
+            .withColumn("_rn", F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("txn_month"))))
+            .where("_rn = 1").collect())
+    assert len(last) == len(totals)
+    assert all(r.balance == totals[r.customer_id] for r in last)
+    filled_last = (B.closing_balance_filled(txns_df)
+                   .withColumn("_rn", F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("txn_month"))))
+                   .where("_rn = 1").collect())
+    assert all(r.balance == (totals[r.customer_id] or 0) for r in filled_last)

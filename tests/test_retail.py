@@ -112,3 +112,12 @@ def test_clean_table_is_partitioned_by_year(spark, small):
     df = R.run_clean_weekly_sales(spark, small)
     plan = df.where("calendar_year = 2019")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "calendar_year" in plan
+
+
+@pytest.mark.parametrize("weeks", [4, 12])
+def test_single_year_impact_equals_its_by_year_row(spark, odd, weeks):
+    from cartwheel.sources import load
+    clean = R.clean_weekly_sales(load(spark, odd, "weekly_sales"))
+    single = tuple(R.impact(clean, weeks=weeks).first())
+    by_year = {r.calendar_year: tuple(r)[1:] for r in R.impact(clean, weeks=weeks, by_year=True).collect()}
+    assert by_year[2020] == single
