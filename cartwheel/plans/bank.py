@@ -528,7 +528,7 @@ def _load(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     return [load(spark, tables_dir, n) for n in names]
 
 
-def run_node_count(spark, tables_dir):
+def run_node_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`node_count` over the raw tables of ``tables_dir``.
 
     Distinct node ids, ignoring region.
@@ -536,7 +536,7 @@ def run_node_count(spark, tables_dir):
     return node_count(*_load(spark, tables_dir, "customer_nodes"))
 
 
-def run_nodes_per_region(spark, tables_dir):
+def run_nodes_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`nodes_per_region` over the raw tables of ``tables_dir``.
 
     Distinct nodes per region name; regions unknown to ``regions`` drop.
@@ -544,7 +544,7 @@ def run_nodes_per_region(spark, tables_dir):
     return nodes_per_region(*_load(spark, tables_dir, "customer_nodes", "regions"))
 
 
-def run_customers_per_region(spark, tables_dir):
+def run_customers_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`customers_per_region` over the raw tables of ``tables_dir``.
 
     Distinct customers per region name; a customer who moved counts in each.
@@ -552,7 +552,7 @@ def run_customers_per_region(spark, tables_dir):
     return customers_per_region(*_load(spark, tables_dir, "customer_nodes", "regions"))
 
 
-def run_closed_allocations(spark, tables_dir):
+def run_closed_allocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allocation cleaning: write the closed allocations as their own table,
     replaced on rerun; the source table is left as it is."""
     (nodes,) = _load(spark, tables_dir, "customer_nodes")
@@ -561,7 +561,7 @@ def run_closed_allocations(spark, tables_dir):
     return read_written(spark, path, schema_of("customer_nodes"))
 
 
-def run_avg_reallocation_days(spark, tables_dir):
+def run_avg_reallocation_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`avg_reallocation_days` over the raw tables of ``tables_dir``.
 
     Mean whole days of an allocation; consecutive stays on one node are not merged.
@@ -569,7 +569,7 @@ def run_avg_reallocation_days(spark, tables_dir):
     return avg_reallocation_days(*_load(spark, tables_dir, "customer_nodes"))
 
 
-def run_reallocation_percentiles(spark, tables_dir):
+def run_reallocation_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`reallocation_percentiles` over the raw tables of ``tables_dir``.
 
     Exact continuous median, 80th and 95th percentile of allocation days, over all allocations
@@ -578,7 +578,7 @@ def run_reallocation_percentiles(spark, tables_dir):
     return reallocation_percentiles(*_load(spark, tables_dir, "customer_nodes"))
 
 
-def run_reallocation_percentiles_by_region(spark, tables_dir):
+def run_reallocation_percentiles_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`reallocation_percentiles` (regions=regions) over the raw tables of ``tables_dir``.
 
     Exact continuous median, 80th and 95th percentile of allocation days, over all allocations
@@ -588,7 +588,7 @@ def run_reallocation_percentiles_by_region(spark, tables_dir):
     return reallocation_percentiles(nodes, regions=regions)
 
 
-def run_node_days_by_region_approx(spark, tables_dir):
+def run_node_days_by_region_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`node_days_by_region_approx` over the raw tables of ``tables_dir``.
 
     Approximate duration percentiles per region for dashboards.
@@ -596,7 +596,7 @@ def run_node_days_by_region_approx(spark, tables_dir):
     return node_days_by_region_approx(*_load(spark, tables_dir, "customer_nodes", "regions"))
 
 
-def run_nodes_as_of(spark, tables_dir):
+def run_nodes_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`nodes_as_of` over the raw tables of ``tables_dir``.
 
     Which node and region holds each customer's data on ``as_of``.
@@ -604,7 +604,7 @@ def run_nodes_as_of(spark, tables_dir):
     return nodes_as_of(*_load(spark, tables_dir, "customer_nodes", "regions"))
 
 
-def run_merged_stays(spark, tables_dir):
+def run_merged_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`merged_stays` over the raw tables of ``tables_dir``.
 
     Consecutive allocations of a customer on the same node merged into one stay.
@@ -612,7 +612,7 @@ def run_merged_stays(spark, tables_dir):
     return merged_stays(*_load(spark, tables_dir, "customer_nodes"))
 
 
-def run_txn_summary(spark, tables_dir):
+def run_txn_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`txn_summary` over the raw tables of ``tables_dir``.
 
     Count and total amount per transaction type (the NULL type counts 0).
@@ -620,7 +620,7 @@ def run_txn_summary(spark, tables_dir):
     return txn_summary(*_load(spark, tables_dir, "customer_transactions"))
 
 
-def run_deposit_totals(spark, tables_dir):
+def run_deposit_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`deposit_totals` over the raw tables of ``tables_dir``.
 
     Overall number and amount of deposits.
@@ -628,7 +628,7 @@ def run_deposit_totals(spark, tables_dir):
     return deposit_totals(*_load(spark, tables_dir, "customer_transactions"))
 
 
-def run_deposit_per_customer(spark, tables_dir):
+def run_deposit_per_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`deposit_per_customer` over the raw tables of ``tables_dir``.
 
     Mean deposit count and mean deposited amount per depositing customer.
@@ -636,7 +636,7 @@ def run_deposit_per_customer(spark, tables_dir):
     return deposit_per_customer(*_load(spark, tables_dir, "customer_transactions"))
 
 
-def run_active_customers(spark, tables_dir):
+def run_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`active_customers` over the raw tables of ``tables_dir``.
 
     Per month, customers with more than one deposit and exactly one purchase or exactly one
@@ -645,7 +645,7 @@ def run_active_customers(spark, tables_dir):
     return active_customers(*_load(spark, tables_dir, "customer_transactions"))
 
 
-def run_active_customers_calendar(spark, tables_dir):
+def run_active_customers_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`active_customers` (calendar=True) over the raw tables of ``tables_dir``.
 
     Per month, customers with more than one deposit and exactly one purchase or exactly one
@@ -654,7 +654,7 @@ def run_active_customers_calendar(spark, tables_dir):
     return active_customers(*_load(spark, tables_dir, "customer_transactions"), calendar=True)
 
 
-def run_closing_balance(spark, tables_dir):
+def run_closing_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger job: write the monthly closing-balance table, replacing earlier runs."""
     (txns,) = _load(spark, tables_dir, "customer_transactions")
     path = output_location(spark, tables_dir, "bank_closing_balance")
@@ -662,7 +662,7 @@ def run_closing_balance(spark, tables_dir):
     return read_written(spark, path, CLOSING_BALANCE_SCHEMA)
 
 
-def run_closing_balance_filled(spark, tables_dir):
+def run_closing_balance_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`closing_balance_filled` over the raw tables of ``tables_dir``.
 
     Closing balance for every calendar month from the customer's first active month through the
@@ -671,7 +671,7 @@ def run_closing_balance_filled(spark, tables_dir):
     return closing_balance_filled(*_load(spark, tables_dir, "customer_transactions"))
 
 
-def run_balance_range(spark, tables_dir):
+def run_balance_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`balance_range` over the raw tables of ``tables_dir``.
 
     Lowest, mean and highest month-end balance of each customer, over the filled calendar
@@ -680,7 +680,7 @@ def run_balance_range(spark, tables_dir):
     return balance_range(*_load(spark, tables_dir, "customer_transactions"))
 
 
-def run_daily_balance(spark, tables_dir):
+def run_daily_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`daily_balance` over the raw tables of ``tables_dir``.
 
     Closing balance of each customer at the end of every day with activity.
@@ -688,7 +688,7 @@ def run_daily_balance(spark, tables_dir):
     return daily_balance(*_load(spark, tables_dir, "customer_transactions"))
 
 
-def run_data_allocation(spark, tables_dir):
+def run_data_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`data_allocation` over the raw tables of ``tables_dir``.
 
     Storage to provision per calendar month under two allocation rules.
@@ -696,7 +696,7 @@ def run_data_allocation(spark, tables_dir):
     return data_allocation(*_load(spark, tables_dir, "customer_transactions"))
 
 
-def run_balance_growth(spark, tables_dir):
+def run_balance_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`balance_growth` over the raw tables of ``tables_dir``.
 
     Customers whose second active month (by month number) closes more than ``threshold`` above
@@ -705,7 +705,7 @@ def run_balance_growth(spark, tables_dir):
     return balance_growth(*_load(spark, tables_dir, "customer_transactions"))
 
 
-def run_balance_growth_pct(spark, tables_dir):
+def run_balance_growth_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`balance_growth_pct` over the raw tables of ``tables_dir``.
 
     The same customers as a percentage of all customers in the ledger, 2 places.

@@ -446,7 +446,7 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_weekly_sales(load(spark, tables_dir, "weekly_sales"))
 
 
-def run_clean_weekly_sales(spark, tables_dir):
+def run_clean_weekly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaning job: write the cleaned feed partitioned by calendar year,
     replacing earlier runs, and return the written table."""
     path = output_location(spark, tables_dir, "retail_clean_weekly_sales")
@@ -454,7 +454,7 @@ def run_clean_weekly_sales(spark, tables_dir):
     return read_written(spark, path, CLEAN_SCHEMA)
 
 
-def run_clean_as_specified(spark, tables_dir):
+def run_clean_as_specified(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`clean_as_specified` over the raw tables of ``tables_dir``.
 
     Cleaning as the written specification states it.
@@ -462,7 +462,7 @@ def run_clean_as_specified(spark, tables_dir):
     return clean_as_specified(load(spark, tables_dir, "weekly_sales"))
 
 
-def run_weekday_names(spark, tables_dir):
+def run_weekday_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`weekday_names` over the raw tables of ``tables_dir``.
 
     Weekday name of every cleaned row's week date (not deduplicated).
@@ -470,7 +470,7 @@ def run_weekday_names(spark, tables_dir):
     return weekday_names(_clean(spark, tables_dir))
 
 
-def run_missing_weeks(spark, tables_dir):
+def run_missing_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`missing_weeks` over the raw tables of ``tables_dir``.
 
     Week numbers ``first..last`` that occur in no year of the data.
@@ -478,7 +478,7 @@ def run_missing_weeks(spark, tables_dir):
     return missing_weeks(_clean(spark, tables_dir))
 
 
-def run_yearly_transactions(spark, tables_dir):
+def run_yearly_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`yearly_transactions` over the raw tables of ``tables_dir``.
 
     Total transactions per calendar year.
@@ -486,7 +486,7 @@ def run_yearly_transactions(spark, tables_dir):
     return yearly_transactions(_clean(spark, tables_dir))
 
 
-def run_regional_monthly_sales(spark, tables_dir):
+def run_regional_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`regional_monthly_sales` over the raw tables of ``tables_dir``.
 
     Total sales per region and calendar month.
@@ -494,7 +494,7 @@ def run_regional_monthly_sales(spark, tables_dir):
     return regional_monthly_sales(_clean(spark, tables_dir))
 
 
-def run_platform_counts(spark, tables_dir):
+def run_platform_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`platform_counts` over the raw tables of ``tables_dir``.
 
     Feed rows per platform, or with ``weighted=True`` the sum of transactions.
@@ -502,7 +502,7 @@ def run_platform_counts(spark, tables_dir):
     return platform_counts(_clean(spark, tables_dir))
 
 
-def run_platform_transactions(spark, tables_dir):
+def run_platform_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`platform_counts` (weighted=True) over the raw tables of ``tables_dir``.
 
     Feed rows per platform, or with ``weighted=True`` the sum of transactions.
@@ -510,7 +510,7 @@ def run_platform_transactions(spark, tables_dir):
     return platform_counts(_clean(spark, tables_dir), weighted=True)
 
 
-def run_platform_share(spark, tables_dir):
+def run_platform_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`platform_share` over the raw tables of ``tables_dir``.
 
     Each platform's percentage of the month's sales, in one aggregation.
@@ -518,7 +518,7 @@ def run_platform_share(spark, tables_dir):
     return platform_share(_clean(spark, tables_dir))
 
 
-def run_demographic_share(spark, tables_dir):
+def run_demographic_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`demographic_share` over the raw tables of ``tables_dir``.
 
     Yearly sales per demographic and their percentage.
@@ -526,7 +526,7 @@ def run_demographic_share(spark, tables_dir):
     return demographic_share(_clean(spark, tables_dir))
 
 
-def run_demographic_share_within_year(spark, tables_dir):
+def run_demographic_share_within_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`demographic_share` (within='calendar_year') over the raw tables of ``tables_dir``.
 
     Yearly sales per demographic and their percentage.
@@ -534,7 +534,7 @@ def run_demographic_share_within_year(spark, tables_dir):
     return demographic_share(_clean(spark, tables_dir), within="calendar_year")
 
 
-def run_segment_contribution(spark, tables_dir):
+def run_segment_contribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`segment_contribution` over the raw tables of ``tables_dir``.
 
     Sales per (age band, demographic) of one platform and their share, largest first.
@@ -542,7 +542,7 @@ def run_segment_contribution(spark, tables_dir):
     return segment_contribution(_clean(spark, tables_dir))
 
 
-def run_avg_transaction_size(spark, tables_dir):
+def run_avg_transaction_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`avg_transaction_size` over the raw tables of ``tables_dir``.
 
     Average transaction size per platform and year, two ways.
@@ -550,7 +550,7 @@ def run_avg_transaction_size(spark, tables_dir):
     return avg_transaction_size(_clean(spark, tables_dir))
 
 
-def run_avg_transaction_size_exact(spark, tables_dir):
+def run_avg_transaction_size_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`avg_transaction_size` (truncate=False) over the raw tables of ``tables_dir``.
 
     Average transaction size per platform and year, two ways.
@@ -558,7 +558,7 @@ def run_avg_transaction_size_exact(spark, tables_dir):
     return avg_transaction_size(_clean(spark, tables_dir), truncate=False)
 
 
-def run_weekly_trend(spark, tables_dir):
+def run_weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`weekly_trend` over the raw tables of ``tables_dir``.
 
     Week-over-week sales change per region and segment (age band and demographic).
@@ -566,7 +566,7 @@ def run_weekly_trend(spark, tables_dir):
     return weekly_trend(_clean(spark, tables_dir))
 
 
-def run_impact_4w(spark, tables_dir):
+def run_impact_4w(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`impact` (weeks=4) over the raw tables of ``tables_dir``.
 
     Sales in the ``weeks`` weeks before the change week against the change week and the ``weeks
@@ -575,7 +575,7 @@ def run_impact_4w(spark, tables_dir):
     return impact(_clean(spark, tables_dir), weeks=4)
 
 
-def run_impact_12w(spark, tables_dir):
+def run_impact_12w(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`impact` (weeks=12) over the raw tables of ``tables_dir``.
 
     Sales in the ``weeks`` weeks before the change week against the change week and the ``weeks
@@ -584,7 +584,7 @@ def run_impact_12w(spark, tables_dir):
     return impact(_clean(spark, tables_dir), weeks=12)
 
 
-def run_impact_4w_by_year(spark, tables_dir):
+def run_impact_4w_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`impact` (weeks=4, by_year=True) over the raw tables of ``tables_dir``.
 
     Sales in the ``weeks`` weeks before the change week against the change week and the ``weeks
@@ -593,7 +593,7 @@ def run_impact_4w_by_year(spark, tables_dir):
     return impact(_clean(spark, tables_dir), weeks=4, by_year=True)
 
 
-def run_impact_12w_by_year(spark, tables_dir):
+def run_impact_12w_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`impact` (weeks=12, by_year=True) over the raw tables of ``tables_dir``.
 
     Sales in the ``weeks`` weeks before the change week against the change week and the ``weeks
@@ -602,7 +602,7 @@ def run_impact_12w_by_year(spark, tables_dir):
     return impact(_clean(spark, tables_dir), weeks=12, by_year=True)
 
 
-def run_impact_by_dimension(spark, tables_dir):
+def run_impact_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`impact_by_dimension` over the raw tables of ``tables_dir``.
 
     The before/after comparison of ``year`` broken down by each dimension value.

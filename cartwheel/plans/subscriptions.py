@@ -502,7 +502,7 @@ def _subs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "subscriptions")
 
 
-def run_customer_count(spark, tables_dir):
+def run_customer_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`customer_count` over the raw tables of ``tables_dir``.
 
     Distinct subscription customers ever.
@@ -510,7 +510,7 @@ def run_customer_count(spark, tables_dir):
     return customer_count(_subs(spark, tables_dir))
 
 
-def run_monthly_starts(spark, tables_dir):
+def run_monthly_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`monthly_starts` over the raw tables of ``tables_dir``.
 
     Rows starting ``plan`` per calendar month (years kept apart).
@@ -518,7 +518,7 @@ def run_monthly_starts(spark, tables_dir):
     return monthly_starts(_subs(spark, tables_dir))
 
 
-def run_starts_after(spark, tables_dir):
+def run_starts_after(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`starts_after` over the raw tables of ``tables_dir``.
 
     Plan starts strictly after ``after``, counted by plan name (known codes only).
@@ -526,7 +526,7 @@ def run_starts_after(spark, tables_dir):
     return starts_after(_subs(spark, tables_dir))
 
 
-def run_churn_rate(spark, tables_dir):
+def run_churn_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`churn_rate` over the raw tables of ``tables_dir``.
 
     Churn rows and their percentage of all customers (unrounded, or rounded half away from zero
@@ -535,7 +535,7 @@ def run_churn_rate(spark, tables_dir):
     return churn_rate(_subs(spark, tables_dir))
 
 
-def run_churn_rate_rounded(spark, tables_dir):
+def run_churn_rate_rounded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`churn_rate` (digits=1) over the raw tables of ``tables_dir``.
 
     Churn rows and their percentage of all customers (unrounded, or rounded half away from zero
@@ -544,14 +544,14 @@ def run_churn_rate_rounded(spark, tables_dir):
     return churn_rate(_subs(spark, tables_dir), digits=1)
 
 
-def run_next_plan_table(spark, tables_dir):
+def run_next_plan_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the next-plan table from the raw log; every run replaces it."""
     path = output_location(spark, tables_dir, "subscriptions_next_plan")
     write_table(with_next_plan(_subs(spark, tables_dir)), path)
     return read_written(spark, path, NEXT_PLAN_SCHEMA)
 
 
-def run_trial_churn(spark, tables_dir):
+def run_trial_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`trial_churn` over the raw tables of ``tables_dir``.
 
     Trial rows followed directly by churn, and their share of all customers.
@@ -559,7 +559,7 @@ def run_trial_churn(spark, tables_dir):
     return trial_churn(_subs(spark, tables_dir))
 
 
-def run_trial_churn_rounded(spark, tables_dir):
+def run_trial_churn_rounded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`trial_churn` (digits=0) over the raw tables of ``tables_dir``.
 
     Trial rows followed directly by churn, and their share of all customers.
@@ -567,7 +567,7 @@ def run_trial_churn_rounded(spark, tables_dir):
     return trial_churn(_subs(spark, tables_dir), digits=0)
 
 
-def run_trial_conversion(spark, tables_dir):
+def run_trial_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`trial_conversion` over the raw tables of ``tables_dir``.
 
     Plans taken after the trial, with counts and shares of all customers.
@@ -575,7 +575,7 @@ def run_trial_conversion(spark, tables_dir):
     return trial_conversion(_subs(spark, tables_dir))
 
 
-def run_plan_snapshot(spark, tables_dir):
+def run_plan_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`plan_snapshot` over the raw tables of ``tables_dir``.
 
     Plan mix at ``as_of``: each customer's last row starting on or before it.
@@ -583,7 +583,7 @@ def run_plan_snapshot(spark, tables_dir):
     return plan_snapshot(_subs(spark, tables_dir))
 
 
-def run_plan_snapshot_inclusive(spark, tables_dir):
+def run_plan_snapshot_inclusive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`plan_snapshot` (inclusive=True) over the raw tables of ``tables_dir``.
 
     Plan mix at ``as_of``: each customer's last row starting on or before it.
@@ -591,7 +591,7 @@ def run_plan_snapshot_inclusive(spark, tables_dir):
     return plan_snapshot(_subs(spark, tables_dir), inclusive=True)
 
 
-def run_month_end_plan_mix(spark, tables_dir):
+def run_month_end_plan_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`month_end_plan_mix` over the raw tables of ``tables_dir``.
 
     The plan snapshot at every month end from the earliest to the latest start month.
@@ -599,7 +599,7 @@ def run_month_end_plan_mix(spark, tables_dir):
     return month_end_plan_mix(_subs(spark, tables_dir))
 
 
-def run_plan_durations(spark, tables_dir):
+def run_plan_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`plan_durations` over the raw tables of ``tables_dir``.
 
     How long customers stay on each plan before their next change.
@@ -607,7 +607,7 @@ def run_plan_durations(spark, tables_dir):
     return plan_durations(_subs(spark, tables_dir))
 
 
-def run_events_through(spark, tables_dir):
+def run_events_through(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`events_through` over the raw tables of ``tables_dir``.
 
     Rows (not customers) starting on or before ``as_of``.
@@ -615,7 +615,7 @@ def run_events_through(spark, tables_dir):
     return events_through(_subs(spark, tables_dir))
 
 
-def run_annual_upgrades(spark, tables_dir):
+def run_annual_upgrades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`annual_upgrades` over the raw tables of ``tables_dir``.
 
     Annual-plan rows starting on or before ``through``, with no lower bound.
@@ -623,7 +623,7 @@ def run_annual_upgrades(spark, tables_dir):
     return annual_upgrades(_subs(spark, tables_dir))
 
 
-def run_annual_customers_in_year(spark, tables_dir):
+def run_annual_customers_in_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`annual_customers_in_year` over the raw tables of ``tables_dir``.
 
     Distinct customers with an annual-plan row starting within ``year``.
@@ -631,7 +631,7 @@ def run_annual_customers_in_year(spark, tables_dir):
     return annual_customers_in_year(_subs(spark, tables_dir))
 
 
-def run_days_to_annual(spark, tables_dir):
+def run_days_to_annual(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`days_to_annual` over the raw tables of ``tables_dir``.
 
     Mean days over every (trial row, annual row) pair of a customer, in either order.
@@ -639,7 +639,7 @@ def run_days_to_annual(spark, tables_dir):
     return days_to_annual(_subs(spark, tables_dir))
 
 
-def run_days_to_annual_histogram(spark, tables_dir):
+def run_days_to_annual_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`days_to_annual_histogram` over the raw tables of ``tables_dir``.
 
     The same pairs in half-open ``width``-day buckets, labelled like ``0 - 30 days``.
@@ -647,7 +647,7 @@ def run_days_to_annual_histogram(spark, tables_dir):
     return days_to_annual_histogram(_subs(spark, tables_dir))
 
 
-def run_plan_moves(spark, tables_dir):
+def run_plan_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`plan_moves` over the raw tables of ``tables_dir``.
 
     Every pair of an ``earlier``-plan row and a strictly later ``later``-plan row of one
@@ -656,7 +656,7 @@ def run_plan_moves(spark, tables_dir):
     return plan_moves(_subs(spark, tables_dir))
 
 
-def run_downgrades_in_year(spark, tables_dir):
+def run_downgrades_in_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`downgrades_in_year` over the raw tables of ``tables_dir``.
 
     Customers with an ``earlier``-plan row and a strictly later ``later``-plan row starting
