@@ -25,7 +25,8 @@ def valid_event() -> Column:
             & F.col("page_id").isNotNull() & F.col("event_type").between(1, 5))
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, clean_path: str, quarantine_path: str) -> None:
+def ingest_batch(batch: DataFrame, batch_id: int, clean_path: str, quarantine_path: str,
+                 visit_buckets: int = VISIT_BUCKETS) -> None:
     """Append one delivery of raw events to the clean table, exactly once.
 
     * Invalid rows go unchanged to the quarantine table, in a partition named
@@ -36,6 +37,10 @@ def ingest_batch(batch: DataFrame, batch_id: int, clean_path: str, quarantine_pa
       of a few late rows reads only their buckets of the old days.  Because of
       that anti join a replayed batch, or one whose earlier write was cut
       short, appends only what is missing.  Late rows are never dropped.
+
+    ``visit_buckets`` trades the share of a day a late row makes the batch
+    read (one bucket) against the number of files per day; keep it fixed for
+    the life of a table.
     """
     spark = batch.sparkSession
     batch = batch.persist()
@@ -46,7 +51,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, clean_path: str, quarantine_pa
               .partitionBy(BATCH).parquet(quarantine_path))
         fresh = (batch.where(ok).dropDuplicates(EVENT_COLUMNS)
                       .withColumn(EVENT_DATE, F.to_date("event_time"))
-                      .withColumn(VISIT_BUCKET, F.pmod(F.xxhash64("visit_id"), F.lit(VISIT_BUCKETS)).cast("int")))
+                      .withColumn(VISIT_BUCKET, F.pmod(F.xxhash64("visit_id"), F.lit(visit_buckets)).cast("int")))
         touched = fresh.select(EVENT_DATE, VISIT_BUCKET).distinct().collect()
         if not touched:
             return
@@ -68,11 +73,12 @@ def ingest_batch(batch: DataFrame, batch_id: int, clean_path: str, quarantine_pa
 
 
 def ingest_events(spark: SparkSession, tables_dir: str, clean_path: str, quarantine_path: str,
-                  checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+                  checkpoint: str, max_files_per_trigger: int | None = None,
+                  visit_buckets: int = VISIT_BUCKETS) -> None:
     """Run the ingest stream over every raw event file available now."""
     raw = stream(spark, tables_dir, "web_events", max_files_per_trigger)
     run_until_caught_up(raw, checkpoint,
-                        lambda df, bid: ingest_batch(df, bid, clean_path, quarantine_path))
+                        lambda df, bid: ingest_batch(df, bid, clean_path, quarantine_path, visit_buckets))
 
 
 CLEAN_EVENTS_SQL = """
