@@ -13,6 +13,8 @@ Key columns must not be NULL (filter such rows first).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,73 +52,61 @@ def neighbour(df: DataFrame, key: list[str], bucket: Column, order: list[Column]
                 .drop("_in_bucket", "_across", _BUCKET))
 
 
-def sessionize(df: DataFrame, key: str, time: str, gap_seconds: int,
-               bucket_unit: str = "hour", out: str = "session_start") -> DataFrame:
-    """Add ``out``: the start time of the inactivity-gap session of each row.
+def islands(df: DataFrame, key: list[str], bucket: Column, order: list[Column], fields: list[str],
+            continues: Callable[[Column, Column], Column], out: str = "island") -> DataFrame:
+    """Add ``out``: the sort key (a struct of ``order``) of the first row of
+    each row's island.  Per key and in ``order``, an island starts at the
+    first row and at every row for which ``continues(previous, current)`` is
+    not true; ``previous`` and ``current`` are structs of ``fields``.
 
-    Per ``key`` and in ``time`` order, a session starts at the first row and at
-    every row that comes ``gap_seconds`` or more after the previous row.
-
-    Inside each ``(key, time bucket)`` the gaps and the latest session start are
-    found with ordinary windows.  A per-bucket summary (first time, last time,
-    last start found inside the bucket) then decides whether each bucket's
-    first row opens a session and which earlier start it continues otherwise;
-    the latest earlier start is a running maximum because start times only grow.
+    Inside each ``(key, bucket)`` window the islands are found with ordinary
+    windows.  A per-bucket summary (first row, last row, last island start
+    found inside the bucket) then decides whether each bucket's first row
+    starts an island and which earlier start it continues otherwise; the
+    latest earlier start is a running maximum because sort keys only grow.
+    ``bucket`` must never decrease along ``order``.
     """
-    gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
-    t = F.col(time)
-    within = Window.partitionBy(key, _BUCKET).orderBy(time)
+    payload = F.struct(*[F.col(f) for f in fields])
+    sort_key = F.struct(*[o.alias(f"_k{i}") for i, o in enumerate(order)])
+    within = Window.partitionBy(*key, _BUCKET).orderBy(*order)
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = (df.withColumn(_BUCKET, F.date_trunc(bucket_unit, t))
-              .withColumn("_prev", F.lag(time).over(within))
-              .withColumn("_opens", F.col("_prev") + gap <= t)
-              .withColumn("_inner", F.max(F.when(F.col("_opens"), t)).over(running)))
-
-    across = Window.partitionBy(key).orderBy(_BUCKET)
-    summary = (rows.groupBy(key, _BUCKET)
-                   .agg(F.min(time).alias("_first"), F.max(time).alias("_last"),
-                        F.max(F.when(F.col("_opens"), t)).alias("_last_inner"))
-                   .withColumn("_prev_last", F.lag("_last").over(across))
-                   .withColumn("_first_opens",
-                               F.col("_prev_last").isNull() | (F.col("_prev_last") + gap <= F.col("_first")))
+    rows = (df.withColumn(_BUCKET, bucket)
+              .withColumn("_prev", F.lag(payload).over(within))
+              .withColumn("_opens", F.when(F.col("_prev").isNotNull(),
+                                           ~continues(F.col("_prev"), payload)))
+              .withColumn("_inner", F.max(F.when(F.col("_opens"), sort_key)).over(running)))
+
+    across = Window.partitionBy(*key).orderBy(_BUCKET)
+    edge = F.struct(sort_key.alias("k"), payload.alias("p"))
+    summary = (rows.groupBy(*key, _BUCKET)
+                   .agg(F.min(edge).alias("_first"), F.max(edge).alias("_last"),
+                        F.max(F.when(F.col("_opens"), sort_key)).alias("_last_inner"))
+                   .withColumn("_prev_last", F.lag("_last.p").over(across))
+                   .withColumn("_first_opens", F.col("_prev_last").isNull()
+                               | ~continues(F.col("_prev_last"), F.col("_first.p")))
                    .withColumn("_definite", F.coalesce(
-                       "_last_inner", F.when(F.col("_first_opens"), F.col("_first"))))
+                       "_last_inner", F.when(F.col("_first_opens"), F.col("_first.k"))))
                    .withColumn("_carried", F.max("_definite").over(
                        across.rowsBetween(Window.unboundedPreceding, -1)))
-                   .select(key, _BUCKET, F.when(F.col("_first_opens"), F.col("_first"))
+                   .select(*key, _BUCKET, F.when(F.col("_first_opens"), F.col("_first.k"))
                            .otherwise(F.col("_carried")).alias("_entry")))
-    return (rows.join(summary, on=[key, _BUCKET], how="left")
+    return (rows.join(summary, on=[*key, _BUCKET], how="left")
                 .withColumn(out, F.coalesce("_inner", "_entry"))
                 .drop("_prev", "_opens", "_inner", "_entry", _BUCKET))
 
 
-def carry_forward(df: DataFrame, key: list[str], bucket: Column, order: list[Column],
-                  mark: Column, out: str = "group_key") -> DataFrame:
-    """Add ``out``: for every row, the sort key (a struct of ``order``) of the
-    latest row at or before it, within its key, for which ``mark`` is true.
+def sessionize(df: DataFrame, key: str, time: str, gap_seconds: int,
+               bucket_unit: str = "hour", out: str = "session_start") -> DataFrame:
+    """Add ``out``: the start time of the inactivity-gap session of each row.
 
-    This numbers "islands" of consecutive rows (a new island starts at each
-    marked row) without one window per key: a running maximum inside
-    ``(key, bucket)`` windows plus, for rows before a bucket's first mark, the
-    latest mark of earlier buckets taken from a per-bucket summary.  Sort keys
-    only grow along ``order``, so the latest mark is the largest key.
-    ``bucket`` must never decrease along ``order``.  Rows before the first
-    mark of their key get NULL.
+    Per ``key`` and in ``time`` order, a session starts at the first row and at
+    every row that comes ``gap_seconds`` or more after the previous row.  The
+    sessions are :func:`islands` over hourly (by default) buckets of time.
     """
-    sort_key = F.struct(*[o.alias(f"_k{i}") for i, o in enumerate(order)])
-    within = Window.partitionBy(*key, _BUCKET).orderBy(*order)
-    running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = F.when(mark, sort_key)
-    rows = (df.withColumn(_BUCKET, bucket)
-              .withColumn("_running", F.max(marked).over(running)))
-    across = Window.partitionBy(*key).orderBy(_BUCKET)
-    summary = (df.withColumn(_BUCKET, bucket).groupBy(*key, _BUCKET)
-                 .agg(F.max(marked).alias("_last_mark"))
-                 .select(*key, _BUCKET, F.max("_last_mark").over(
-                     across.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried")))
-    return (rows.join(summary, on=[*key, _BUCKET], how="left")
-                .withColumn(out, F.coalesce("_running", "_carried"))
-                .drop("_running", "_carried", _BUCKET))
+    gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
+    found = islands(df, [key], F.date_trunc(bucket_unit, F.col(time)), [F.col(time)], [time],
+                    lambda prev, cur: prev[time] + gap > cur[time], out="_session")
+    return found.withColumn(out, F.col("_session._k0")).drop("_session")
 
 
 def running_sum(df: DataFrame, key: list[str], bucket: Column, order: list[Column],

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType
 
 from cartwheel.functions import percent_rounded, ratio_sql
-from cartwheel.operators import carry_forward, continuous_percentiles, neighbour
+from cartwheel.operators import continuous_percentiles, islands
 from cartwheel.session import output_location
 from cartwheel.sources import load, read_written, write_table
 from cartwheel.sources.schemas import make_schema, schema_of
@@ -181,16 +181,14 @@ def merged_stays(nodes: DataFrame, cutoff=OPEN_END_CUTOFF) -> DataFrame:
     stay keeps its first start date and the end date of its last allocation;
     ``allocations`` counts the merged rows and ``days`` is end minus start,
     NULL for a stay still open (NULL end, or an end after ``cutoff`` such as
-    the 9999-12-31 sentinel).  Both ordered steps are two-level windows, so a
-    customer with a very long history is spread across month buckets.
+    the 9999-12-31 sentinel).  The stays are :func:`islands` over month
+    buckets, so a customer with a very long history is spread across tasks.
     """
-    bucket = F.trunc("start_date", "month")
-    prev = neighbour(nodes, key=["customer_id"], bucket=bucket, order=_allocation_order(),
-                     fields=["region_id", "node_id"], direction="previous", out="_prev")
-    opens = (F.col("_prev").isNull() | (F.col("_prev.node_id") != F.col("node_id"))
-             | (F.col("_prev.region_id") != F.col("region_id")))
-    grouped = carry_forward(prev, key=["customer_id"], bucket=bucket, order=_allocation_order(),
-                            mark=opens, out="_stay")
+    same_node = lambda prev, cur: ((prev["node_id"] == cur["node_id"])
+                                   & (prev["region_id"] == cur["region_id"]))
+    grouped = islands(nodes, key=["customer_id"], bucket=F.trunc("start_date", "month"),
+                      order=_allocation_order(), fields=["region_id", "node_id"],
+                      continues=same_node, out="_stay")
     last = F.max(F.struct(*[o.alias(f"_k{i}") for i, o in enumerate(_allocation_order())],
                           F.col("end_date").alias("_end")))
     stays = grouped.groupBy("customer_id", "_stay").agg(

@@ -56,21 +56,23 @@ def test_repartitioned_input_gives_same_answer(spark, small):
     assert base == shuffled
 
 
-def test_carry_forward_matches_plain_running_group(spark):
+def test_islands_match_plain_windows_with_a_hot_key(spark):
     import random
+    from pyspark.sql import Window
     from pyspark.sql import functions as F
-    from cartwheel.operators import carry_forward
+    from cartwheel.operators import islands
     rng = random.Random(3)
-    rows = [(k, day, rng.random() < 0.2) for k in ("hot", "x") for day in range(0, 400, rng.choice([1, 2, 3]))]
-    df = spark.createDataFrame(rows, "k string, d int, m boolean")
-    out = carry_forward(df, ["k"], F.floor(F.col("d") / 30), [F.col("d")], F.col("m"), "g")
-    got = {(r.k, r.d): (r.g["_k0"] if r.g else None) for r in out.collect()}
-    for k in ("hot", "x"):
-        last = None
-        for kk, d, m in sorted(r for r in rows if r[0] == k):
-            if m:
-                last = d
-            assert got[(k, d)] == last
+    rows = [("hot" if rng.random() < 0.4 else f"k{rng.randint(1, 9)}", t, rng.choice(["a", "b"]))
+            for t in rng.sample(range(5000), 2500)]
+    df = spark.createDataFrame(rows, "k string, t int, v string")
+    got = islands(df, ["k"], F.floor(F.col("t") / 37), [F.col("t")], ["v"],
+                  lambda prev, cur: prev["v"] == cur["v"], "g")
+    got_starts = {(r.k, r.t): r.g["_k0"] for r in got.collect()}
+    w = Window.partitionBy("k").orderBy("t")
+    plain = (df.withColumn("opens", F.lag("v").over(w).isNull() | (F.lag("v").over(w) != F.col("v")))
+               .withColumn("g", F.max(F.when(F.col("opens"), F.col("t"))).over(
+                   w.rowsBetween(Window.unboundedPreceding, 0))))
+    assert got_starts == {(r.k, r.t): r.g for r in plain.collect()}
 
 
 def test_neighbour_matches_plain_window_with_a_hot_key(spark):
