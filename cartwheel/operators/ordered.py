@@ -1,4 +1,5 @@
-"""Ordered neighbours and sessions without one task per hot key.
+"""Ordered per-key work without one task per hot key: neighbours, islands
+(sessions), running sums.
 
 A plain window ``partitionBy(key).orderBy(t)`` puts every row of a key into a
 single task.  When one customer or cookie holds a large share of the data, that
