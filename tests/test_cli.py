@@ -19,3 +19,9 @@ def test_runs_a_job_into_parquet(spark, small):
     out = tempfile.mkdtemp(prefix="cartwheel-cli-") + "/result"
     main(["run", "plans.bank.run_node_count", small, "--output", out])
     assert spark.read.parquet(out).collect()[0].number_of_nodes > 0
+
+
+def test_every_job_says_what_it_returns():
+    import inspect
+    undocumented = [name for name, fn in runners().items() if len((inspect.getdoc(fn) or "").strip()) < 20]
+    assert undocumented == []
