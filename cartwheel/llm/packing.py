@@ -37,6 +37,8 @@ from cartwheel.llm.tokens import default_tokenizer, encoder, shared_tokenizer
 SEQUENCE_TOKENS = 1024
 SIZE_GROUPS = 64
 LARGE_SHARES = (2, 3, 4)
+# Up to so many tasks, their starting ranks (at most 16 KB each) are sent to every executor.
+BROADCAST_TASKS = 4096
 _RANKS = 1 << 48
 
 
@@ -245,9 +247,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2,
                              "offset": offsets[run]})
 
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    base = per_task.select("length", "task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base"))
-    return (pieces.join(base, ["length", "task"])
-            .withColumn("place", place("length", F.col("base") + F.col("turn")))
+    base = F.struct("length", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base"))
+    bases = (per_task.select("task", base.alias("base")).groupBy("task")
+             .agg(F.map_from_entries(F.collect_list("base")).alias("bases")))
+    if per_task.select("task").distinct().count() <= BROADCAST_TASKS:
+        bases = F.broadcast(bases)
+    return (pieces.join(bases, "task")
+            .withColumn("place", place("length", F.col("bases")[F.col("length")] + F.col("turn")))
             .select("doc_id", "piece", "start", "length", "ids_crc32",
                     "place.sequence_id", "place.offset", "ids"))
 
