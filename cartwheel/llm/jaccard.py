@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from cartwheel.llm.batches import ragged_positions, text_slices
 from cartwheel.llm.components import components
 from cartwheel.llm.staging import staged
+from cartwheel.operators.dimensions import broadcast_if_small
 
 MISS = 1e-12
 BAND_ROWS = 3
@@ -243,9 +244,8 @@ def jaccard_groups(docs: DataFrame, words_each: int = 5, percent: int = 80,
     clusters = components(bands.join(equal, ["band", "value"]).select(F.col("doc_id").alias("a"), "b"))
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    members = staged(_with_shingles(
-        texts.join(clusters.select(F.col("node").alias("doc_id"), F.col("root").alias("region")), "doc_id")
-        .select("region", "doc_id", "text"), words_each))
+    region_of = broadcast_if_small(clusters.select(F.col("node").alias("doc_id"), F.col("root").alias("region")))
+    members = staged(_with_shingles(texts.join(region_of, "doc_id").select("region", "doc_id", "text"), words_each))
     links = components(_join_regions(_divide(members, percent, region_shingles), percent))
 
     of_class = (classes.join(links.withColumnRenamed("node", "doc_id"), "doc_id", "left")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cartwheel.llm import jaccard, mixing, packing, secrets, toxicity
 from cartwheel.llm.staging import staged
 from cartwheel.llm.tokens import default_tokenizer
+from cartwheel.operators.dimensions import broadcast_if_small
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,10 +33,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Rows that share a doc_id are one document.  Rows without a doc_id all stay.
     """
-    groups = jaccard.jaccard_groups(docs.select("doc_id", "text"))
-    first = groups.where("doc_id = component_id").select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null"))
+    groups = staged(jaccard.jaccard_groups(docs.select("doc_id", "text")).where("doc_id is not null"))
+    repeated = groups.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("component_id").alias("first")).where("n > 1")
+    copies = groups.where("doc_id != component_id").select("doc_id").unionAll(repeated.select("doc_id")).distinct()
+    kept = docs.join(broadcast_if_small(copies), "doc_id", "left_anti")
+    again = repeated.where("doc_id = first").select("doc_id")
+    if not again.isEmpty():
+        kept = kept.unionByName(docs.join(broadcast_if_small(again), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return kept.select(docs.columns)
 
 
 def blot_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
