@@ -33,6 +33,8 @@ _OUTSIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|byline|comments?|cookies?|disqus|footer|header|masthead|menu|"
     r"modal|nav\w*|newsletter|notice|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|"
     r"subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+# Elements made for running text.
+_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 _SPACE = re.compile(r"\s+")
 
 SURE, ADJACENT, SIBLING = 20.0, 0.4, 0.3
@@ -52,8 +54,8 @@ class _Blocks(HTMLParser):
     def _end_block(self) -> None:
         text = _SPACE.sub(" ", "".join(self.text)).strip()
         if text:
-            _, node, hidden, outside, inside = self.block_at
-            self.blocks.append({"text": text, "parent": node, "outside": outside, "inside": inside,
+            element, node, hidden, outside, inside = self.block_at
+            self.blocks.append({"text": text, "parent": node, "prose": element in _PROSE, "outside": outside, "inside": inside,
                                 "links": self.linked / max(1, len(text))})
         self.text, self.linked = [], 0
 
@@ -93,8 +95,9 @@ class _Blocks(HTMLParser):
         if top[2]:
             return
         if not self.text or not "".join(self.text).strip():
-            holder = next((x for x in reversed(self.open[:-1]) if x[0] in _BLOCKS), self.open[0])
-            self.block_at = (top[0], holder[1], top[2], top[3], top[4])
+            own = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] in _BLOCKS), 0)
+            holder = next((x for x in reversed(self.open[:own]) if x[0] in _BLOCKS), self.open[0])
+            self.block_at = (self.open[own][0], holder[1], top[2], top[3], top[4])
         self.text.append(data)
         if any(x[0] == "a" for x in self.open[-4:]):
             self.linked += len(data.strip())
@@ -120,7 +123,7 @@ def content_score(block: dict) -> float:
         return SURE
     text = block["text"]
     words = text.count(" ") + 1
-    return (-1.0 + 0.08 * min(words, 40) - 5.0 * block["links"]
+    return (-1.0 + 1.5 * block["prose"] + 0.08 * min(words, 40) - 5.0 * block["links"]
             + 0.8 * (text[-1] in ".!?:\"'”»") - 1.5 * ("©" in text))
 
 
