@@ -74,7 +74,7 @@ def islands(df: DataFrame, key: list[str], bucket: Column, order: list[Column],
     rows = (df.withColumn(_BUCKET, bucket)
               .withColumn("_prev", F.lag(payload).over(within))
               .withColumn("_opens", F.when(F.col("_prev").isNotNull(),
-                                           ~continues(F.col("_prev"), payload)))
+                                           ~F.coalesce(continues(F.col("_prev"), payload), F.lit(False))))
               .withColumn("_inner", F.max(F.when(F.col("_opens"), sort_key)).over(running)))
 
     across = Window.partitionBy(*key).orderBy(_BUCKET)
@@ -84,7 +84,7 @@ def islands(df: DataFrame, key: list[str], bucket: Column, order: list[Column],
                         F.max(F.when(F.col("_opens"), sort_key)).alias("_last_inner"))
                    .withColumn("_prev_last", F.lag("_last.p").over(across))
                    .withColumn("_first_opens", F.col("_prev_last").isNull()
-                               | ~continues(F.col("_prev_last"), F.col("_first.p")))
+                               | ~F.coalesce(continues(F.col("_prev_last"), F.col("_first.p")), F.lit(False)))
                    .withColumn("_definite", F.coalesce(
                        "_last_inner", F.when(F.col("_first_opens"), F.col("_first.k"))))
                    .withColumn("_carried", F.max("_definite").over(

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.sql import SparkSession
 
@@ -53,6 +54,9 @@ def shared_root(spark: SparkSession) -> str:
     """The folder under which jobs write their tables and stream checkpoints."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        master = spark.sparkContext.master
+        if not re.match(r"local(\[|$)", master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines of {master} share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_cartwheel"
         if not spark.sparkContext.getCheckpointDir():
@@ -79,7 +83,8 @@ def checkpoint_location(spark: SparkSession, source_dir: str, name: str) -> str:
     return f"{shared_root(spark)}/streams/{_source_tag(source_dir)}/{name}"
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
@@ -87,11 +92,11 @@ def _file_system(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the cluster's file system (local, HDFS or object store)."""
-    fs, hadoop_path = _file_system(spark, path)
+    fs, hadoop_path = file_system(spark, path)
     return fs.exists(hadoop_path)
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder on the cluster's file system."""
-    fs, hadoop_path = _file_system(spark, path)
+    fs, hadoop_path = file_system(spark, path)
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()

@@ -17,6 +17,7 @@ EVENT_DATE = "event_date"
 VISIT_BUCKET = "visit_bucket"
 VISIT_BUCKETS = 8
 BATCH = "batch_id"
+FILES_PER_BATCH = 256
 
 
 def valid_event() -> Column:
@@ -65,8 +66,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, clean_path: str, quarantine_pa
             for c in same[1:]:
                 cond = cond & c
             fresh = fresh.join(stored, cond, "left_anti")
-        # one writing task per (day, bucket), so a batch adds one file per partition
-        (fresh.repartition(EVENT_DATE, VISIT_BUCKET)
+        # few files per partition, and several writing tasks for a partition that is large
+        (fresh.hint("rebalance", F.col(EVENT_DATE), F.col(VISIT_BUCKET))
               .write.mode("append").partitionBy(EVENT_DATE, VISIT_BUCKET).parquet(clean_path))
     finally:
         batch.unpersist()
@@ -88,18 +89,25 @@ WHERE visit_id IS NOT NULL AND cookie_id IS NOT NULL AND page_id IS NOT NULL AND
 
 
 def read_clean_events(spark: SparkSession, clean_path: str) -> DataFrame:
+    """The clean events; no rows while no valid event has arrived."""
     schema = StructType(list(schema_of("web_events").fields)
                         + [StructField(EVENT_DATE, DateType(), True),
                            StructField(VISIT_BUCKET, IntegerType(), True)])
+    if not path_exists(spark, clean_path):
+        return spark.createDataFrame([], schema).select(*EVENT_COLUMNS)
     return spark.read.schema(schema).parquet(clean_path).select(*EVENT_COLUMNS)
 
 
-def run_events_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the raw event files and return the clean events table."""
+def run_events_ingest(spark: SparkSession, tables_dir: str,
+                      max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+    """Ingest the raw event files and return the clean events table.
+
+    A backlog is worked off in batches of ``max_files_per_trigger`` files.
+    """
     clean = output_location(spark, tables_dir, "click_clean_events")
     quarantine = output_location(spark, tables_dir, "click_quarantined_events")
     ingest_events(spark, tables_dir, clean, quarantine,
-                  checkpoint_location(spark, tables_dir, "click_events_ingest"))
+                  checkpoint_location(spark, tables_dir, "click_events_ingest"), max_files_per_trigger)
     return read_clean_events(spark, clean)
 
 

@@ -11,6 +11,7 @@ from cartwheel.session import output_location
 from cartwheel.sources.schemas import schema_of
 from cartwheel.streaming import accounts as SA
 from cartwheel.streaming import clickstream as SC
+from cartwheel.streaming import keyed
 from cartwheel.streaming import weekly as SW
 from cartwheel.streaming.keyed import read_keyed, upsert_by_key
 from tests.crosscheck import sorted_rows
@@ -149,3 +150,45 @@ def test_visit_moves_to_an_earlier_day_without_leaving_a_copy(spark):
     stats = sorted_rows(SC.run_visit_stats(spark, folder))
     assert stats == [("v1", T(2023, 1, 1, 23, 55), T(2023, 1, 2, 0, 10), 2, 1, 1, 0),
                      ("v2", T(2023, 1, 2, 5), T(2023, 1, 2, 5), 1, 1, 0, 0)]
+
+
+def test_visit_leaves_its_day_empty(spark):
+    folder = fresh_folder()
+    deliver(spark, folder, "web_events", [("v1", "c1", 1, 1, 2, T(2023, 1, 2, 0, 10))])
+    SC.run_visit_stats(spark, folder)
+    deliver(spark, folder, "web_events", [("v1", "c1", 1, 2, 1, T(2023, 1, 1, 23, 55))])
+    assert sorted_rows(SC.run_visit_stats(spark, folder)) == [
+        ("v1", T(2023, 1, 1, 23, 55), T(2023, 1, 2, 0, 10), 2, 1, 1, 0)]
+
+
+def test_stop_before_the_manifest_changes_nothing(spark, monkeypatch):
+    path, schema = f"{fresh_folder()}/keyed", "k bigint, v string"
+    upsert_by_key(spark.createDataFrame([(i, "a") for i in range(50)], schema), path, ["k"], buckets=2)
+    update = spark.createDataFrame([(5, "b")], schema)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(keyed, "_publish", stop)
+        with pytest.raises(RuntimeError):
+            upsert_by_key(update, path, ["k"], buckets=2)
+    assert {r["v"] for r in read_keyed(spark, path, update.schema).collect()} == {"a"}
+    upsert_by_key(update, path, ["k"], buckets=2)
+    table = dict(tuple(r) for r in read_keyed(spark, path, update.schema).collect())
+    assert table == {i: "b" if i == 5 else "a" for i in range(50)}
+
+
+@pytest.mark.parametrize("run,table", [(SC.run_hourly_event_counts, "web_events"), (SC.run_visit_stats, "web_events"),
+                                       (SA.run_balance_upsert, "customer_transactions"),
+                                       (SA.run_current_plan_merge, "subscriptions"), (SC.run_events_ingest, "web_events")])
+def test_empty_input_gives_an_empty_table(spark, run, table):
+    folder = fresh_folder()
+    deliver(spark, folder, table, [])
+    assert run(spark, folder).count() == 0
+
+
+def test_ingest_of_invalid_rows_only(spark):
+    folder = fresh_folder()
+    deliver(spark, folder, "web_events", [(None, "c1", 3, 1, 3, T(2023, 1, 2, 12))])
+    assert SC.run_events_ingest(spark, folder).count() == 0
