@@ -28,7 +28,7 @@ _MARK = "\ue000"
 _CUTS = [(rf"([^{_SPACES}])\n([^{_SPACES}])", f"\\1{_MARK}\n{_MARK}\\2"),
          (r"([\p{L}\p{N}])([!-/:-@\[-`{-~])", rf"\1{_MARK}\2"),
          (" ", f"{_MARK} ")]
-_MAX_WORDS = 2_000_000
+_MAX_WORDS = 500_000
 _JOINED = 50_000
 
 
