@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from math import log2
+from math import inf, log2
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +27,10 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "api")
 
-_CONTEXT = re.compile(r"""(?:\b(?:password|passwd|passphrase|passcode|pwd|secret|token|credentials?|api[_-]?key|"""
-                      r"""private[_-]?key|auth[_-]?key)["']?\s{0,3}[:=]\s{0,3}["']?|\b[a-z][a-z0-9+.-]{1,20}://[^\s:/@]{1,64}:)"""
-                      r"""([^\s"'<>,;@]+)""", re.IGNORECASE | re.ASCII)
+# A value after a credential's name (links are not passwords), or the password in "scheme://user:password@host".
+_CONTEXT = re.compile(r"""(?<![a-z0-9])(?:password|passwd|passphrase|passcode|pwd|secret|token|credentials?|api[_-]?key|"""
+                      r"""private[_-]?key|auth[_-]?key)["']?\s{0,3}[:=]\s{0,3}["']?(?![a-z]{2,10}://)([^\s"'<>,;@]+)"""
+                      r"""|\b[a-z][a-z0-9+.-]{1,20}://[^\s:/@]{1,64}:([^\s/@]+)(?=@)""", re.IGNORECASE | re.ASCII)
 _CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "credential", "key", "://")
 
 # Words that people build passwords from, the most common first.
@@ -43,6 +44,9 @@ _KEYBOARD_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghi
 _LEET = str.maketrans("013457@$", "oleastas")
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?$"
                    r"|(?:0?[1-9]|[12]\d|3[01])[-/.]?(?:0?[1-9]|1[0-2])[-/.]?(?:19|20)?\d\d$")
+# Letters that can be spoken may be any word of a large dictionary.
+_SPOKEN = re.compile(r"(?:[b-df-hj-np-tv-xz]{0,3}+[aeiouy]{1,3}+)++[b-df-hj-np-tv-xz]{0,4}")
+_DICTIONARY_WORDS = 100_000
 _LONGEST_PART = 16
 
 
@@ -50,8 +54,11 @@ def _character_bits(c: str) -> float:
     return log2(10 if c.isdigit() else 26 if c.islower() else 52 if c.isupper() else 33 if c.isascii() else 1000)
 
 
-def guess_bits(value: str, ranks: dict[str, int] | None = None) -> float:
-    """Base-2 logarithm of the guesses for ``value``, by its cheapest segmentation."""
+def guess_bits(value: str, ranks: dict[str, int] | None = None, enough: float = inf) -> float:
+    """Base-2 logarithm of the guesses for ``value``, by its cheapest segmentation.
+
+    Stops early, with a lower bound, once the value is certain to need ``enough``.
+    """
     ranks = _RANKS if ranks is None else ranks
     lower, plain = value.lower(), value.lower().translate(_LEET)
     least = [0.0]
@@ -71,9 +78,13 @@ def guess_bits(value: str, ranks: dict[str, int] | None = None) -> float:
                 cost = log2(366 * 120)
             elif size % 2 == 0 and part[:size // 2] == part[size // 2:]:
                 cost = least[start + size // 2] - least[start] + 1
+            elif _SPOKEN.fullmatch(part):
+                cost = log2(_DICTIONARY_WORDS) + (value[start:end] != part)
             if cost is not None:
                 best = min(best, least[start] + cost + 1)
         least.append(best)
+        if min(least[-_LONGEST_PART:]) >= enough:
+            break
     return least[-1]
 
 
@@ -91,8 +102,9 @@ def find_secrets(text: str, min_bits: float = MIN_GUESS_BITS) -> list[tuple[str,
     if any(word in lower for word in _CONTEXT_WORDS):
         covered = [span[1:] for span in found]
         for m in _CONTEXT.finditer(text):
-            start, end = m.span(1)
-            if not any(a < end and start < b for a, b in covered) and guess_bits(m[1]) >= min_bits:
+            start, end = m.span(m.lastindex)
+            if guess_bits(m[m.lastindex], enough=min_bits) >= min_bits and not any(
+                    a < end and start < b for a, b in covered):
                 found.append(("guess", start, end))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
