@@ -50,6 +50,7 @@ class _Blocks(HTMLParser):
         self.blocks: list[dict] = []
         self.text: list[str] = []
         self.linked = 0
+        self.blank = True
 
     def _end_block(self) -> None:
         text = _SPACE.sub(" ", "".join(self.text)).strip()
@@ -57,7 +58,7 @@ class _Blocks(HTMLParser):
             element, node, hidden, outside, inside = self.block_at
             self.blocks.append({"text": text, "parent": node, "prose": element in _PROSE, "outside": outside, "inside": inside,
                                 "links": self.linked / max(1, len(text))})
-        self.text, self.linked = [], 0
+        self.text, self.linked, self.blank = [], 0, True
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BLOCKS:
@@ -94,10 +95,11 @@ class _Blocks(HTMLParser):
         top = self.open[-1]
         if top[2]:
             return
-        if not self.text or not "".join(self.text).strip():
+        if self.blank:
             own = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] in _BLOCKS), 0)
             holder = next((x for x in reversed(self.open[:own]) if x[0] in _BLOCKS), self.open[0])
             self.block_at = (self.open[own][0], holder[1], top[2], top[3], top[4])
+            self.blank = not data.strip()
         self.text.append(data)
         if any(x[0] == "a" for x in self.open[-4:]):
             self.linked += len(data.strip())
@@ -128,38 +130,44 @@ def content_score(block: dict) -> float:
 
 
 def minimum_cut(source: list[float], sink: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
-    """For each node, whether it stays on the source's side of a minimum cut."""
-    n = len(source)
-    s, t = n, n + 1
-    room: list[dict[int, float]] = [{} for _ in range(n + 2)]
-
-    def add(a: int, b: int, there: float, back: float) -> None:
-        room[a][b] = room[a].get(b, 0.0) + there
-        room[b][a] = room[b].get(a, 0.0) + back
-
-    for i in range(n):
-        add(s, i, source[i], 0.0)
-        add(i, t, sink[i], 0.0)
+    """For each node, whether it stays on the source's side of a minimum cut.
+
+    Each node in turn sends what the source gives it along shortest paths to nodes with
+    room to the sink.  Nodes from which no such path is left are on the source's side;
+    later flows never pass them, so they are not searched again.
+    """
+    give, take, none = list(source), list(sink), 1e-9
+    room: list[dict[int, float]] = [{} for _ in source]
     for a, b, weight in edges:
-        add(a, b, weight, weight)
-    while True:
-        reached, queue = {s: s}, deque([s])
-        while queue and t not in reached:
-            a = queue.popleft()
-            for b, left in room[a].items():
-                if left > 1e-9 and b not in reached:
-                    reached[b] = a
-                    queue.append(b)
-        if t not in reached:
-            return [i in reached for i in range(n)]
-        path, b = [], t
-        while b != s:
-            path.append((reached[b], b))
-            b = reached[b]
-        flow = min(room[a][b] for a, b in path)
-        for a, b in path:
-            room[a][b] -= flow
-            room[b][a] += flow
+        room[a][b] = room[a].get(b, 0.0) + weight
+        room[b][a] = room[b].get(a, 0.0) + weight
+    kept = [False] * len(source)
+    for start in range(len(source)):
+        while give[start] > none and not kept[start]:
+            reached, queue, end = {start: start}, deque([start]), None
+            while queue and end is None:
+                a = queue.popleft()
+                if take[a] > none:
+                    end = a
+                for b, left in room[a].items():
+                    if left > none and b not in reached and not kept[b]:
+                        reached[b] = a
+                        queue.append(b)
+            if end is None:
+                for a in reached:
+                    kept[a] = True
+                break
+            path, b = [], end
+            while b != start:
+                path.append((reached[b], b))
+                b = reached[b]
+            flow = min([give[start], take[end], *(room[a][b] for a, b in path)])
+            give[start] -= flow
+            take[end] -= flow
+            for a, b in path:
+                room[a][b] -= flow
+                room[b][a] += flow
+    return kept
 
 
 def main_text(html: str | None) -> str:
