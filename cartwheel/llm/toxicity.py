@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from cartwheel.llm.batches import ragged_positions
+from cartwheel.llm.batches import ragged_positions, text_slices
 from cartwheel.llm.labelled import held_out, labelled_sample
 
 PER_CLASS = 2000
@@ -206,7 +206,8 @@ def toxicity(model: ToxicityModel, text: Column) -> Column:
 
     @F.arrow_udf(returnType=DoubleType())
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.score(texts), pa.float64())
+        parts = text_slices(pa.record_batch([texts], ["text"]))
+        return pa.array(np.concatenate([[], *(shared.value.score(part.column(0)) for part in parts)]), pa.float64())
 
     return score(text.cast("string"))
 
