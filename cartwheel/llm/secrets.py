@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from math import inf, log2
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
@@ -154,14 +154,18 @@ def redact_documents(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(blot, docs.schema)
 
 
+def _written(spans: Column) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _count(kind: str) -> Column:
+    return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def run_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The secrets of ``documents``: counts by kind, a digest of the pattern finds, all spans."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    written = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     known = F.filter("secrets", lambda s: s["kind"] != "guess")
-    count = {kind: F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long") for kind in KINDS}
-    digest = F.sha2(F.array_join(F.transform(known, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-                    .cast("binary"), 256)
-    return (scan_documents(docs)
-            .select("doc_id", *[count[k].alias(f"n_{k}") for k in KINDS[:3]], digest.alias("base_sha256"),
-                    written.alias("spans"), count["guess"].alias("n_guess")))
+    return (scan_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+            .select("doc_id", *map(_count, KINDS[:3]), F.sha2(_written(known).cast("binary"), 256).alias("base_sha256"),
+                    _written(F.col("secrets")).alias("spans"), _count("guess")))
