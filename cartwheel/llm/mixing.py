@@ -117,10 +117,13 @@ def domain_profile(model: DomainModel, text: Column) -> Column:
     return profile(text.cast("string"))
 
 
+def _unbounded_rate(posteriors: Column, pull: np.ndarray) -> Column:
+    return reduce(Column.__add__, [F.get(posteriors, F.lit(i)) * float(p) for i, p in enumerate(pull)], F.lit(1.0))
+
+
 def rate_of(posteriors: Column, pull: np.ndarray, lowest: float, highest: float) -> Column:
     """A document's rate when its domains are pulled up or down by ``pull``."""
-    total = reduce(Column.__add__, [F.get(posteriors, F.lit(i)) * float(p) for i, p in enumerate(pull)], F.lit(1.0))
-    return F.least(F.greatest(total, F.lit(float(lowest))), F.lit(float(highest)))
+    return F.least(F.greatest(_unbounded_rate(posteriors, pull), F.lit(float(lowest))), F.lit(float(highest)))
 
 
 def fit_rates(profiles: DataFrame, shares: list[float], lowest: float = 0.0, highest: float = 4.0,
@@ -129,7 +132,7 @@ def fit_rates(profiles: DataFrame, shares: list[float], lowest: float = 0.0, hig
 
     ``profiles`` has ``n_words`` and ``posteriors``.  Each step sums the expected tokens of
     every domain at the current rates, projected into [lowest, highest], and how strongly
-    the rates that are still free to move would change them.  The gradient is scaled by
+    the rates that are not held at a bound would change them.  The gradient is scaled by
     the latter and followed as long as the distance to the targets shrinks.
     """
     n = len(shares)
@@ -137,7 +140,8 @@ def fit_rates(profiles: DataFrame, shares: list[float], lowest: float = 0.0, hig
     pull, best, step, tried = np.zeros(n), (np.inf, np.zeros(n)), None, 1.0
     for _ in range(steps):
         rate = rate_of(F.col("posteriors"), pull, lowest, highest)
-        free = ((rate > lowest) & (rate < highest)).cast("double") * F.col("n_words")
+        inside = _unbounded_rate(F.col("posteriors"), pull).between(float(lowest), float(highest))
+        free = inside.cast("double") * F.col("n_words")
         row = profiles.agg(F.sum("n_words"), *[F.sum(rate * F.col("n_words") * x) for x in p],
                            *[F.sum(free * p[i] * p[j]) for i in range(n) for j in range(n)]).first()
         if not row[0]:
