@@ -26,6 +26,8 @@ from cartwheel.llm.staging import staged
 PER_DOMAIN = 2000
 FEATURES = 1024
 STEPS = 12
+# How much the mixture's size counts beside the domains' shares.
+SAME_SIZE = 0.01
 
 # Domains of the label table and the share of tokens that each should have.
 TARGETS = {"good": 0.9, "poor": 0.1}
@@ -128,7 +130,10 @@ def rate_of(posteriors: Column, pull: np.ndarray, lowest: float, highest: float)
 
 def fit_rates(profiles: DataFrame, shares: list[float], lowest: float = 0.0, highest: float = 4.0,
               steps: int = STEPS) -> np.ndarray:
-    """The domains' pulls for which expected tokens are closest to ``shares`` of all tokens.
+    """The domains' pulls for which expected tokens are closest to ``shares`` of the mixture.
+
+    The mixture is to hold as many tokens as the documents do.  Where the bounds keep it from
+    that, as when no document may be dropped, it grows until the shares are right.
 
     ``profiles`` has ``n_words`` and ``posteriors``.  Each step sums the expected tokens of
     every domain at the current rates, projected into [lowest, highest], and how strongly
@@ -147,10 +152,12 @@ def fit_rates(profiles: DataFrame, shares: list[float], lowest: float = 0.0, hig
         if not row[0]:
             return np.zeros(n)
         now, moves = np.array(row[1:n + 1]) / row[0], np.array(row[n + 1:]).reshape(n, n) / row[0]
-        excess = now - np.array(shares)
+        total, each = now.sum(), np.array(shares)
+        excess = np.append(now - each * max(1.0, total), SAME_SIZE * (total - 1))
+        slope = np.vstack([moves - (total > 1) * np.outer(each, moves.sum(axis=0)), SAME_SIZE * moves.sum(axis=0)])
         if excess @ excess < best[0] * 0.9999:
             best, tried = (excess @ excess, pull), 1.0
-            step = np.linalg.solve(moves.T @ moves + 1e-6 * np.eye(n), moves.T @ excess)
+            step = np.linalg.solve(slope.T @ slope + 1e-9 * np.eye(n), slope.T @ excess)
         else:
             tried /= 3
         if best[0] < 1e-10 or tried < 0.01:
