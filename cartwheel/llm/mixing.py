@@ -22,6 +22,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from cartwheel.llm.labelled import labelled_sample
 from cartwheel.llm.staging import staged
+from cartwheel.llm.tokens import default_tokenizer, token_count
 
 PER_DOMAIN = 2000
 FEATURES = 1024
@@ -44,15 +45,17 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     shapes = coded.dictionary
     for pattern, sign in ((r"\p{L}+", "a"), (r"\p{N}+", "0")):
         shapes = pc.replace_substring_regex(shapes, pattern, sign)
-    number = {s: 4 + int.from_bytes(s.encode()[:24], "little") % (FEATURES - 5) for s in set(shapes.to_pylist())}
-    column = np.fromiter(map(number.get, shapes.to_pylist()), np.int64, len(shapes))
+    shapes = shapes.dictionary_encode()
+    column = np.array([4 + int.from_bytes(s.encode()[:24], "little") % (FEATURES - 5)
+                       for s in shapes.dictionary.to_pylist()], np.int64)[np.asarray(shapes.indices)]
     which = np.asarray(coded.indices)
     real = np.asarray(pc.not_equal(coded.dictionary, ""), bool)[which]
     text_of, which = text_of[real], which[real]
     n_words = np.bincount(text_of, minlength=len(texts))
     out = np.bincount(text_of * FEATURES + column[which], minlength=len(texts) * FEATURES).reshape(-1, FEATURES)
     out = np.sqrt(out / np.maximum(n_words, 1)[:, None])
-    different = np.bincount(np.unique(text_of * len(shapes) + which) // max(1, len(shapes)), minlength=len(texts))
+    pairs = np.sort(text_of * len(shapes) + which)
+    different = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] // max(1, len(shapes)), minlength=len(texts))
     out[:, 0] = 1
     out[:, 1] = np.log1p(n_words) / 5
     out[:, 2] = different / np.maximum(n_words, 1)
@@ -135,7 +138,7 @@ def fit_rates(profiles: DataFrame, shares: list[float], lowest: float = 0.0, hig
     The mixture is to hold as many tokens as the documents do.  Where the bounds keep it from
     that, as when no document may be dropped, it grows until the shares are right.
 
-    ``profiles`` has ``n_words`` and ``posteriors``.  Each step sums the expected tokens of
+    ``profiles`` has ``n_tokens`` and ``posteriors``.  Each step sums the expected tokens of
     every domain at the current rates, projected into [lowest, highest], and how strongly
     the rates that are not held at a bound would change them.  The gradient is scaled by
     the latter and followed as long as the distance to the targets shrinks.
@@ -146,8 +149,8 @@ def fit_rates(profiles: DataFrame, shares: list[float], lowest: float = 0.0, hig
     for _ in range(steps):
         rate = rate_of(F.col("posteriors"), pull, lowest, highest)
         inside = _unbounded_rate(F.col("posteriors"), pull).between(float(lowest), float(highest))
-        free = inside.cast("double") * F.col("n_words")
-        row = profiles.agg(F.sum("n_words"), *[F.sum(rate * F.col("n_words") * x) for x in p],
+        free = inside.cast("double") * F.col("n_tokens")
+        row = profiles.agg(F.sum("n_tokens"), *[F.sum(rate * F.col("n_tokens") * x) for x in p],
                            *[F.sum(free * p[i] * p[j]) for i in range(n) for j in range(n)]).first()
         if not row[0]:
             return np.zeros(n)
@@ -179,7 +182,7 @@ def times_used(rate: Column, doc_id: Column) -> Column:
 
 
 def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float], lowest: float = 0.0,
-                  highest: float = 4.0) -> DataFrame:
+                  highest: float = 4.0, tokenizer: str | None = None) -> DataFrame:
     """The documents, each repeated as its rate says; all columns stay as they are.
 
     ``labels`` has ``doc_id`` and ``domain``.  With ``lowest`` at 1 or more, no document is
@@ -187,7 +190,9 @@ def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
     are treated like any other document; an empty table stays empty.
     """
     model = fit_domains(docs, labels, list(targets))
-    slim = staged(docs.select(domain_profile(model, F.col("text")).alias("p")).select("p.*"))
+    slim = staged(docs.select(domain_profile(model, F.col("text")).alias("p"),
+                              token_count(F.col("text"), tokenizer or default_tokenizer()).alias("n_tokens"))
+                  .select("n_tokens", "p.posteriors"))
     pull = fit_rates(slim, list(targets.values()), lowest, highest)
     profile = domain_profile(model, F.col("text"))
     times = times_used(rate_of(profile["posteriors"], pull, lowest, highest), F.col("doc_id"))
@@ -196,18 +201,22 @@ def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
 
 
 def document_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float], lowest: float = 0.0,
-                   highest: float = 4.0) -> DataFrame:
-    """Every document's ``n_words``, domain ``posteriors``, ``rate`` and how often it is used (``times``)."""
+                   highest: float = 4.0, tokenizer: str | None = None) -> DataFrame:
+    """Every document's size, domain ``posteriors``, ``rate`` and how often it is used (``times``).
+
+    The size is given in words (``n_words``) and in tokens (``n_tokens``), which the targets are about.
+    """
     model = fit_domains(docs, labels, list(targets))
-    profiles = staged(docs.select(F.col("doc_id").cast("long"), domain_profile(model, F.col("text")).alias("p"))
-                      .select("doc_id", "p.*"))
+    profiles = staged(docs.select(F.col("doc_id").cast("long"), domain_profile(model, F.col("text")).alias("p"),
+                                  token_count(F.col("text"), tokenizer or default_tokenizer()).alias("n_tokens"))
+                      .select("doc_id", "p.*", "n_tokens"))
     pull = fit_rates(profiles, list(targets.values()), lowest, highest)
     return (profiles.withColumn("rate", rate_of(F.col("posteriors"), pull, lowest, highest))
             .withColumn("times", times_used(F.col("rate"), F.col("doc_id"))))
 
 
 def run_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rates for ``documents`` that give good text 90 percent of all words and poor text the rest."""
+    """Rates for ``documents`` that give good text 90 percent of all tokens and poor text the rest."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     return document_rates(docs, labelled_domains(labels), TARGETS)

@@ -18,7 +18,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -66,22 +67,35 @@ class Encoder:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text as int32; a null text has none."""
         texts = pc.fill_null(texts, "")
-        whole = self._needs_whole(texts)
-        marked = pc.if_else(pa.array(whole), "", texts)
-        for place, cut in _CUTS:
-            marked = pc.replace_substring_regex(marked, place, cut)
-        words = pc.split_pattern(marked, _MARK)
-        distinct = words.flatten().dictionary_encode()
-        slot = self._slots(distinct.dictionary)[np.asarray(distinct.indices)]
+        whole, slot, per_text = self._known_words(texts)
         sizes = self.sizes[slot]
         ends = np.cumsum(sizes)
         ids = self.ids[np.repeat(self.starts[slot] - (ends - sizes), sizes) + np.arange(sizes.sum())]
-        per_text = np.cumsum(np.asarray(pc.list_value_length(words)))
         out = np.split(ids, ends[per_text - 1][:-1]) if len(texts) else []
         for i in np.flatnonzero(whole):
             out[i] = self._whole([texts[int(i)].as_py()])[0]
         return out
 
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """How many ids each text has."""
+        texts = pc.fill_null(texts, "")
+        whole, slot, per_text = self._known_words(texts)
+        out = np.diff(np.cumsum(self.sizes[slot])[per_text - 1], prepend=0) if len(texts) else np.zeros(0, np.int64)
+        for i in np.flatnonzero(whole):
+            out[i] = len(self._whole([texts[int(i)].as_py()])[0])
+        return out
+
+    def _known_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which texts must be encoded whole, the places of the others' words, and where each text's words end."""
+        whole = self._needs_whole(texts)
+        marked = pc.if_else(pa.array(whole), "", texts)
+        for place, cut in _CUTS:
+            marked = pc.replace_substring_regex(marked, place, cut)
+        words = pc.split_pattern(marked, _MARK)
+        distinct = words.flatten().dictionary_encode()
+        slot = self._slots(distinct.dictionary)[np.asarray(distinct.indices)]
+        return whole, slot, np.cumsum(np.asarray(pc.list_value_length(words)))
+
     def _needs_whole(self, texts: pa.Array) -> np.ndarray:
         if not self.by_word:
             return np.ones(len(texts), bool)
@@ -141,3 +155,15 @@ def encoder(definition: str) -> Encoder:
     if key not in _encoders:
         _encoders[key] = Encoder(definition)
     return _encoders[key]
+
+
+def token_count(text: Column, tokenizer: str) -> Column:
+    """How many tokens a text has; none in a null text."""
+    shared = shared_tokenizer(SparkSession.active(), tokenizer)
+
+    @F.arrow_udf(returnType="long")
+    def count(texts: pa.Array) -> pa.Array:
+        counts = [encoder(shared.value).count(texts[i:i + 1000]) for i in range(0, len(texts), 1000)]
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *counts]), pa.int64())
+
+    return count(text.cast("string"))
