@@ -26,18 +26,24 @@ summary table tbody td tfoot th thead tr ul""".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text a page does not show as text.
 _HIDDEN = frozenset("head script style noscript template svg math iframe object canvas title textarea button".split())
-# Elements that hold navigation, notices or forms.
-_OUTSIDE = frozenset("nav footer aside form menu dialog select".split())
-# Words in class, id and role that mark such parts.
+# Elements that hold navigation or notices.
+_OUTSIDE = frozenset("nav footer aside menu dialog select".split())
+# Words in class, id and role that mark such parts, or a layout that has them somewhere.
 _OUTSIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|byline|comments?|cookies?|disqus|footer|header|masthead|menu|"
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|byline|comments?|cookies?|disqus|footer|menu|"
     r"modal|nav\w*|newsletter|notice|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|"
     r"subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+# Outside an article, these mark the page's header.
+_HEADER_NAMES = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.IGNORECASE)
 # Elements made for running text.
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 _SPACE = re.compile(r"\s+")
 
 SURE, ADJACENT, SIBLING = 20.0, 0.4, 0.3
+# What standing in an article is worth, and what a marked element costs that holds little of the page's text.
+ARTICLE, MARKED = 9.0, 30.0
+# A word of an article counts as so many others when the page's text is shared out among marked elements.
+ARTICLE_WORD = 20.0
 
 
 class _Blocks(HTMLParser):
@@ -45,7 +51,8 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, int, int, int]] = [("", 0, 0, 0, 0)]
+        self.open: list[tuple[str, int, int, int, int, int, int]] = [("", 0, 0, 0, 0, 0, 0)]
+        self.marks: dict[int, int] = {}
         self.count = 0
         self.blocks: list[dict] = []
         self.text: list[str] = []
@@ -55,8 +62,9 @@ class _Blocks(HTMLParser):
     def _end_block(self) -> None:
         text = _SPACE.sub(" ", "".join(self.text)).strip()
         if text:
-            element, node, hidden, outside, inside = self.block_at
+            element, node, outside, inside, mark, plain = self.block_at
             self.blocks.append({"text": text, "parent": node, "prose": element in _PROSE, "outside": outside, "inside": inside,
+                                "mark": mark, "plain": plain, "heading": element[1:].isdigit(),
                                 "links": self.linked / max(1, len(text))})
         self.text, self.linked, self.blank = [], 0, True
 
@@ -71,12 +79,18 @@ class _Blocks(HTMLParser):
             return
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         is_hidden = tag in _HIDDEN or any(k == "hidden" or (k, v) == ("aria-hidden", "true") for k, v in attrs)
-        _, _, hidden, outside, inside = self.open[-1]
+        _, _, hidden, outside, inside, mark, plain = self.open[-1]
         page_header = tag == "header" and not inside
-        marked = tag in _OUTSIDE or page_header or bool(names and tag != "body" and _OUTSIDE_NAMES.search(names))
+        article = tag in ("article", "main") or "main" in names.split()
         self.count += 1
-        self.open.append((tag, self.count, hidden or is_hidden, outside or marked,
-                          inside or tag in ("article", "main") or "main" in names.split()))
+        if tag == "form" or names and tag != "body" and (
+                _OUTSIDE_NAMES.search(names) or not (inside or article) and _HEADER_NAMES.search(names)):
+            self.marks[self.count] = mark
+            mark, plain = self.count, False
+        elif article:
+            plain = True
+        self.open.append((tag, self.count, hidden or is_hidden, outside or tag in _OUTSIDE or page_header,
+                          inside or article, mark, plain))
 
     def _close(self, tag: str, stop: frozenset = frozenset()) -> None:
         for i in range(len(self.open) - 1, 0, -1):
@@ -98,7 +112,7 @@ class _Blocks(HTMLParser):
         if self.blank:
             own = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] in _BLOCKS), 0)
             holder = next((x for x in reversed(self.open[:own]) if x[0] in _BLOCKS), self.open[0])
-            self.block_at = (self.open[own][0], holder[1], top[2], top[3], top[4])
+            self.block_at = (self.open[own][0], holder[1], *top[3:])
             self.blank = not data.strip()
         self.text.append(data)
         if any(x[0] == "a" for x in self.open[-4:]):
@@ -109,11 +123,34 @@ class _Blocks(HTMLParser):
         self._end_block()
 
 
+def _marker_costs(blocks: list[dict], marks: dict[int, int]) -> dict[int, float]:
+    """What each marked element costs the blocks in it; ``marks`` has the marked element around each.
+
+    A sidebar or a list of comments is a part of the page.  An element that holds nearly
+    all of the page's text is its layout, whatever its name, and costs next to nothing.
+    """
+    held, total = dict.fromkeys(marks, 0.0), 0.0
+    for block in blocks:
+        if not block["outside"] and not block["heading"]:
+            words = (block["text"].count(" ") + 1) * max(0.0, 1 - block["links"]) * (ARTICLE_WORD if block["plain"] else 1)
+            total += words
+            if block["mark"]:
+                held[block["mark"]] += words
+    for mark in sorted(marks, reverse=True):
+        if marks[mark]:
+            held[marks[mark]] += held[mark]
+    return {mark: MARKED * (total - own) ** 2 / ((total - own) ** 2 + own ** 2) if own else MARKED
+            for mark, own in held.items()}
+
+
 def page_blocks(html: str) -> list[dict]:
     """The visible text blocks of a page in order; markup errors are tolerated."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
+    costs = _marker_costs(parser.blocks, parser.marks)
+    for block in parser.blocks:
+        block["marked"] = costs.get(block["mark"], 0.0)
     return parser.blocks
 
 
@@ -121,12 +158,12 @@ def content_score(block: dict) -> float:
     """How much more a block looks like content than like boilerplate, as log odds."""
     if block["outside"]:
         return -SURE
-    if block["inside"]:
+    if block["inside"] and not block["mark"]:
         return SURE
     text = block["text"]
     words = text.count(" ") + 1
     return (-1.0 + 1.5 * block["prose"] + 0.08 * min(words, 40) - 5.0 * block["links"]
-            + 0.8 * (text[-1] in ".!?:\"'”»") - 1.5 * ("©" in text))
+            + 0.8 * (text[-1] in ".!?:\"'”»") - 1.5 * ("©" in text) + ARTICLE * bool(block["inside"]) - block["marked"])
 
 
 def minimum_cut(source: list[float], sink: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
