@@ -4,12 +4,15 @@ Three patterns find assigned secrets, cloud access keys and long hexadecimal run
 Beyond them, every value that stands where a credential would ("pwd: ...", the
 password part of a URL, ...) is rated by how many guesses an attacker needs.  A
 dynamic programme finds the cheapest way to put the value together from common
-words, dates, repeats, keyboard walks and arbitrary characters.
+words, dates, repeats, keyboard walks, letters that often follow each other and
+arbitrary characters.
 """
 
 from __future__ import annotations
 
+import pkgutil
 import re
+from collections import Counter
 from collections.abc import Iterator
 from math import inf, log2
 
@@ -44,10 +47,20 @@ _KEYBOARD_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghi
 _LEET = str.maketrans("013457@$", "oleastas")
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?$"
                    r"|(?:0?[1-9]|[12]\d|3[01])[-/.]?(?:0?[1-9]|1[0-2])[-/.]?(?:19|20)?\d\d$")
-# Letters that can be spoken may be any word of a large dictionary.
-_SPOKEN = re.compile(r"(?:[b-df-hj-np-tv-xz]{0,3}+[aeiouy]{1,3}+)++[b-df-hj-np-tv-xz]{0,4}")
-_DICTIONARY_WORDS = 100_000
 _LONGEST_PART = 16
+_LETTERS = "abcdefghijklmnopqrstuvwxyz"
+# English words, the most common first.
+_DICTIONARY = pkgutil.get_data("cartwheel.llm", "words.txt").decode().split()
+
+
+def _pair_bits(words: list[str]) -> dict[str, float]:
+    """Bits for guessing the second letter of each pair of letters when the first is known."""
+    pairs = Counter(a + b for word in words for a, b in zip(word, word[1:]))
+    after = {a: sum(pairs[a + b] + 1 for b in _LETTERS) for a in _LETTERS}
+    return {a + b: log2(after[a] / (pairs[a + b] + 1)) for a in _LETTERS for b in _LETTERS}
+
+
+_PAIR_BITS = _pair_bits(_DICTIONARY)
 
 
 def _character_bits(c: str) -> float:
@@ -61,9 +74,11 @@ def guess_bits(value: str, ranks: dict[str, int] | None = None, enough: float =
     """
     ranks = _RANKS if ranks is None else ranks
     lower, plain = value.lower(), value.lower().translate(_LEET)
-    least = [0.0]
+    least, spelled = [0.0], [0.0, 0.0]
     for end in range(1, len(value) + 1):
         best = least[end - 1] + _character_bits(value[end - 1])
+        if end > 1:
+            spelled.append(spelled[-1] + _PAIR_BITS.get(lower[end - 2:end], 0.0))
         for start in range(max(0, end - _LONGEST_PART), end - 2):
             part, size = lower[start:end], end - start
             cost = None
@@ -78,8 +93,9 @@ def guess_bits(value: str, ranks: dict[str, int] | None = None, enough: float =
                 cost = log2(366 * 120)
             elif size % 2 == 0 and part[:size // 2] == part[size // 2:]:
                 cost = least[start + size // 2] - least[start] + 1
-            elif _SPOKEN.fullmatch(part):
-                cost = log2(_DICTIONARY_WORDS) + (value[start:end] != part)
+            elif part.isascii() and part.isalpha():
+                capitals = 0 if value[start:end] == part else 1 if value[start + 1:end] == part[1:] else size
+                cost = log2(len(_LETTERS)) + spelled[end] - spelled[start + 1] + capitals
             if cost is not None:
                 best = min(best, least[start] + cost + 1)
         least.append(best)
@@ -88,7 +104,7 @@ def guess_bits(value: str, ranks: dict[str, int] | None = None, enough: float =
     return least[-1]
 
 
-_RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
+_RANKS = {word: rank for rank, word in enumerate(dict.fromkeys(COMMON_WORDS + _DICTIONARY), 1)}
 
 
 def find_secrets(text: str, min_bits: float = MIN_GUESS_BITS) -> list[tuple[str, int, int]]:
