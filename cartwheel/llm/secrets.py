@@ -30,10 +30,13 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "api")
 
-# A value after a credential's name (links are not passwords), or the password in "scheme://user:password@host".
+# A value after a credential's name (links are not passwords), up to its closing quote or white space,
+# or the password in "scheme://user:password@host".
 _CONTEXT = re.compile(r"""(?<![a-z0-9])(?:password|passwd|passphrase|passcode|pwd|secret|token|credentials?|api[_-]?key|"""
-                      r"""private[_-]?key|auth[_-]?key)["']?\s{0,3}[:=]\s{0,3}["']?(?![a-z]{2,10}://)([^\s"'<>,;@]+)"""
-                      r"""|\b[a-z][a-z0-9+.-]{1,20}://[^\s:/@]{1,64}:([^\s/@]+)(?=@)""", re.IGNORECASE | re.ASCII)
+                      r"""private[_-]?key|auth[_-]?key)["']?\s{0,3}[:=]\s{0,3}(?!["']?[a-z]{2,10}://)"""
+                      r"""(?:(["'])((?:\\.|(?!\1)[^\\\n])*)\1|["']?(\S+))"""
+                      r"""|\b[a-z][a-z0-9+.-]{1,20}://[^\s:/@]{1,64}:([^\s/]+)(?=@)""", re.IGNORECASE | re.ASCII)
+_CLOSING = ".,;:)]}>\"'"
 _CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "credential", "key", "://")
 
 # Words that people build passwords from, the most common first.
@@ -119,8 +122,9 @@ def find_secrets(text: str, min_bits: float = MIN_GUESS_BITS) -> list[tuple[str,
         covered = [span[1:] for span in found]
         for m in _CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
+            last = start + len(m[m.lastindex].rstrip(_CLOSING))
             if guess_bits(m[m.lastindex], enough=min_bits) >= min_bits and not any(
-                    a < end and start < b for a, b in covered):
+                    a <= start and last <= b for a, b in covered):
                 found.append(("guess", start, end))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
