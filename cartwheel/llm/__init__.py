@@ -2,5 +2,6 @@
 
 Each module holds one operation over a table of documents, pages or vectors:
 near-duplicate joins, token files, sequence packing, sharding, text extraction,
-mixing, secret and toxicity scans, and nearest-neighbour and exact top-k search.
+mixing, secret and toxicity scans, fingerprints, collocations, whitening, and
+nearest-neighbour and exact top-k search.
 """
