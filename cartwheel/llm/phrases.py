@@ -5,7 +5,7 @@ Counting every run of words as text would shuffle several times the corpus.  Ins
 1. Each run of words is a 64-bit Rabin-Karp fingerprint, cut from prefix polynomials for a
    whole batch of texts at once.  Tasks count fingerprints and the shuffle adds them up.
    A phrase can only be frequent if all shorter phrases in it are, so words are counted
-   first, then pairs of frequent words, then longer runs of frequent pairs.
+   first, then pairs of frequent words, then runs of three made of frequent pairs, and so on.
 2. A last pass goes back to the texts.  Runs with a frequent fingerprint are grouped, the
    first occurrence of a group is its pointer into the text, and every other occurrence
    is compared with the words found there.  Two phrases that share a fingerprint part
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.llm.batches import text_slices
+from cartwheel.llm.batches import ragged_positions, text_slices
 from cartwheel.llm.rolling import Words, run_hashes, same_bytes, scrambled, split_words
 from cartwheel.llm.staging import staged
 
@@ -92,28 +92,26 @@ def _prints(words: Words, marks: np.ndarray, at: np.ndarray, size: int) -> np.nd
     return scrambled(run_hashes(words.hashes, at, at + size) ^ (marks[words.text_of[at]] + np.uint64(size)))
 
 
-def _runs(words: Words, marks: np.ndarray, size: int, shorter: FrequentTable | None, known: int) -> tuple:
-    """Where runs of ``size`` words begin, and their fingerprints, if all runs of ``known`` words in them are frequent."""
+def _runs(words: Words, marks: np.ndarray, size: int, shorter: FrequentTable | None) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of ``size`` words begin that hold only frequent runs of one word less, and their fingerprints."""
     at = np.flatnonzero(words.left >= size)
     if shorter is not None:
-        inner = np.flatnonzero(words.left >= known)
-        good = np.zeros(len(words.left) + size, bool)
-        good[inner] = shorter.holds(_prints(words, marks, inner, known))
-        for i in range(size - known + 1):
-            at = at[good[at + i]]
+        inner = np.flatnonzero(words.left >= size - 1)
+        good = np.zeros(len(words.left), bool)
+        good[inner] = shorter.holds(_prints(words, marks, inner, size - 1))
+        at = at[good[at] & good[at + 1]]
     return at, _prints(words, marks, at, size)
 
 
-def _count_prints(texts: DataFrame, sizes: range, shorter: FrequentTable | None, known: int) -> DataFrame:
-    """``print`` and ``n`` for the runs of the given sizes that occur at least ``LEAST`` times."""
+def _frequent_prints(texts: DataFrame, size: int, shorter: FrequentTable | None) -> DataFrame:
+    """The fingerprints (``print``) of runs of ``size`` words that occur at least ``LEAST`` times."""
     shared = texts.sparkSession.sparkContext.broadcast(shorter)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in text_slices(batch):
                 words, marks = split_words(some.column("text"), GAPS, STOPS), _language_marks(some.column("lang"))
-                found = np.concatenate([_runs(words, marks, size, shared.value, known)[1] for size in sizes])
-                found, times = np.unique(found, return_counts=True)
+                found, times = np.unique(_runs(words, marks, size, shared.value)[1], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["print", "n"])
 
     return (texts.mapInArrow(count, "print long, n long").groupBy("print").agg(F.sum("n").alias("n"))
@@ -137,7 +135,19 @@ def _spelled(hashes: np.ndarray, same: Callable[[np.ndarray, np.ndarray], np.nda
     return numbers, np.concatenate(firsts)
 
 
-def _read_phrases(texts: DataFrame, tables: list[FrequentTable], longest: int) -> DataFrame:
+def _phrase_texts(words: Words, firsts: np.ndarray, size: int) -> pa.Array:
+    """The runs of ``size`` words that begin at ``firsts`` as text, one blank between words."""
+    each = (firsts[:, None] + np.arange(size)).ravel()
+    blank = np.tile(np.arange(size) < size - 1, len(firsts))
+    sizes = words.ends[each] - words.starts[each] + blank
+    ends = np.cumsum(sizes)
+    text = words.data[np.minimum(ragged_positions(words.starts[each], sizes), len(words.data) - 1)]
+    text[ends[blank] - 1] = ord(" ")
+    offsets = np.append(0, ends[size - 1::size]).astype(np.int32)
+    return pa.StringArray.from_buffers(len(firsts), pa.py_buffer(offsets), pa.py_buffer(text))
+
+
+def _read_phrases(texts: DataFrame, tables: list[FrequentTable]) -> DataFrame:
     """``lang``, ``size``, ``phrase`` and ``n`` of frequent phrases; size 0 counts all words of a language."""
     shared = texts.sparkSession.sparkContext.broadcast(tables)
 
@@ -150,11 +160,9 @@ def _read_phrases(texts: DataFrame, tables: list[FrequentTable], longest: int) -
                 coded = langs.dictionary_encode()
                 lang_of = np.asarray(coded.indices)[words.text_of]
                 in_lang = np.bincount(lang_of, minlength=len(coded.dictionary))
-                out = {"lang": [np.arange(len(in_lang))], "size": [np.zeros(len(in_lang), np.int32)],
-                       "phrase": [""] * len(in_lang), "n": [in_lang]}
-                for size in range(1, longest + 1):
-                    table, shorter = (shared.value[min(n, len(shared.value)) - 1] for n in (size, max(1, size - 1)))
-                    at, prints = _runs(words, marks, size, shorter if size > 1 else None, size - 1)
+                out = [(np.arange(len(in_lang)), np.zeros(len(in_lang)), pa.array([""] * len(in_lang)), in_lang)]
+                for size, table in enumerate(shared.value, 1):
+                    at, prints = _runs(words, marks, size, shared.value[size - 2] if size > 1 else None)
                     frequent = table.holds(prints)
                     at, prints = at[frequent], prints[frequent]
 
@@ -165,16 +173,12 @@ def _read_phrases(texts: DataFrame, tables: list[FrequentTable], longest: int) -
                         return agree
 
                     numbers, firsts = _spelled(prints, same)
-                    out["lang"].append(lang_of[at[firsts]])
-                    out["size"].append(np.full(len(firsts), size, np.int32))
-                    out["n"].append(np.bincount(numbers, minlength=len(firsts)))
-                    text, begins, ends = words.data.tobytes(), words.starts.tolist(), words.ends.tolist()
-                    out["phrase"] += [b" ".join([text[begins[i]:ends[i]] for i in range(first, first + size)]).decode()
-                                      for first in at[firsts].tolist()]
+                    out.append((lang_of[at[firsts]], np.full(len(firsts), size), _phrase_texts(words, at[firsts], size),
+                                np.bincount(numbers, minlength=len(firsts))))
+                lang, size, phrase, n = zip(*out)
                 yield pa.RecordBatch.from_arrays(
-                    [coded.dictionary.take(pa.array(np.concatenate(out["lang"]))), pa.array(np.concatenate(out["size"])),
-                     pa.array(out["phrase"], pa.string()), pa.array(np.concatenate(out["n"]).astype(np.int64))],
-                    ["lang", "size", "phrase", "n"])
+                    [coded.dictionary.take(pa.array(np.concatenate(lang))), pa.array(np.concatenate(size).astype(np.int32)),
+                     pa.concat_arrays(phrase), pa.array(np.concatenate(n).astype(np.int64))], ["lang", "size", "phrase", "n"])
 
     return (texts.mapInArrow(read, "lang string, size int, phrase string, n long")
             .groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
@@ -201,10 +205,9 @@ def collocations(docs: DataFrame, top: int = TOP) -> DataFrame:
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     tables: list[FrequentTable] = []
-    for sizes in (range(1, 2), range(2, 3), range(3, LONGEST + 1)):
-        prints = staged(_count_prints(texts, sizes, tables[-1] if tables else None, sizes[0] - 1))
-        tables.append(frequent_table(prints))
-    found = staged(_read_phrases(texts, tables, LONGEST))
+    for size in range(1, LONGEST + 1):
+        tables.append(frequent_table(staged(_frequent_prints(texts, size, tables[-1] if tables else None))))
+    found = staged(_read_phrases(texts, tables))
     phrases = found.where("size > 0").select("lang", "size", "phrase", "n")
 
     candidates = phrases.where("size > 1").withColumnRenamed("n", "a")
