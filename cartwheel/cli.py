@@ -15,7 +15,8 @@ import importlib
 import inspect
 
 MODULES = ["plans.loyalty", "plans.subscriptions", "plans.bank", "plans.retail",
-           "plans.clickstream", "streaming.clickstream", "streaming.accounts", "streaming.weekly"]
+           "plans.clickstream", "plans.shoppers", "plans.billing", "plans.audit",
+           "streaming.clickstream", "streaming.accounts", "streaming.weekly"]
 
 
 def runners() -> dict[str, object]:

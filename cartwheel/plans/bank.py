@@ -431,6 +431,29 @@ FROM (SELECT customer_id, txn_date,
 """
 
 
+def overdraft_periods(txns: DataFrame) -> DataFrame:
+    """Every unbroken run of days on which a customer's balance was below 0.
+
+    ``end_date`` is the run's last day, NULL while the account is still overdrawn after the
+    customer's last transaction; ``lowest_balance`` is the deepest the balance got at the
+    end of a day.  Days without transactions keep the balance, and the order within a
+    day does not matter.
+
+    All steps work on one row per active day of a customer and on the same partitioning.
+    """
+    by_day = Window.partitionBy("customer_id").orderBy("txn_date")
+    below = F.col("balance") < 0
+    starts = below & ~F.coalesce(F.lag(below).over(by_day), F.lit(False))
+    days = (daily_balance(txns).withColumn("_starts", starts)
+            .withColumn("_run", F.count_if("_starts").over(
+                by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .withColumn("_next", F.lead("txn_date").over(by_day)).where(below))
+    last = F.max(F.struct("txn_date", "_next"))["_next"]
+    return (days.groupBy("customer_id", "_run")
+                .agg(F.min("txn_date").alias("start_date"), F.date_sub(last, 1).alias("end_date"),
+                     F.min("balance").alias("lowest_balance")).drop("_run"))
+
+
 def data_allocation(txns: DataFrame) -> DataFrame:
     """Storage to provision per calendar month under two allocation rules.
 
@@ -709,3 +732,8 @@ def run_balance_growth_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
     The same customers as a percentage of all customers in the ledger, 2 places.
     """
     return balance_growth_pct(*_load(spark, tables_dir, "customer_transactions"))
+
+
+def run_overdraft_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each customer's account was overdrawn, and how deep."""
+    return overdraft_periods(load(spark, tables_dir, "customer_transactions"))

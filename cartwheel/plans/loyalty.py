@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType
 
-from cartwheel.operators import asof_edge, expand_counts, top_k
+from cartwheel.operators import asof_edge, expand_counts, running_sum, top_k
 from cartwheel.session import output_location
 from cartwheel.sources import load, read_written, write_table
 from cartwheel.sources.schemas import make_schema
@@ -329,6 +329,52 @@ FROM ledger
 """
 
 
+# ---------------------------------------------------------------- customer scores
+
+SCORES = 5
+
+
+def _score_limits(customers: DataFrame, measures: dict[str, Column]) -> DataFrame:
+    """One row with, per measure, the values from which the scores 2 to 5 are given.
+
+    Customers are counted per distinct value first.  The counts are summed up in value
+    order in two steps, within narrow ranges of values and over the ranges, so neither
+    customers nor values are ever sorted in one task.
+    """
+    value = F.explode(F.array(*[F.struct(F.lit(name).alias("measure"), m.cast("long").alias("value"))
+                                for name, m in measures.items()])).alias("_m")
+    counted = (customers.select(value).groupBy("_m.measure", "_m.value").agg(F.count(F.lit(1)).alias("_n"))
+                        .withColumn("_range", F.signum("value") * F.floor(F.log2(F.abs("value") + 1) * 64)))
+    ranked = running_sum(counted, ["measure"], F.col("_range"), [F.col("value")], F.col("_n"), "_up_to")
+    total = customers.select(F.count(F.lit(1))).scalar()
+    smaller = (F.col("_up_to") - F.col("_n")) * SCORES
+    return ranked.agg(*[F.min(F.when((F.col("measure") == name) & (smaller >= total * k), F.col("value")))
+                        .alias(f"{name}_{k}") for name in measures for k in range(1, SCORES)])
+
+
+def customer_scores(sales: DataFrame, menu: DataFrame) -> DataFrame:
+    """Every customer's last order, visit days and spend, each scored from 1 to 5.
+
+    The score is 1 plus the number of whole fifths of all customers with a strictly
+    smaller value, so the best fifth gets 5 and equal values get equal scores.  A customer
+    without any order date counts as the least recent.  Rows of unknown or unpriced
+    products add nothing to the spend; repeated rows add up.
+    """
+    days = (sales.join(_menu(menu, "price"), "product_id", "left")
+                 .groupBy("customer_id", "order_date").agg(F.sum("price").alias("_spend")))
+    customers = days.groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order_date"), F.count("order_date").alias("visit_days"),
+        F.coalesce(F.sum("_spend"), F.lit(0)).alias("total_spend"))
+    since = F.datediff("last_order_date", F.lit("0001-01-01").cast("date"))
+    measures = {"recency": F.coalesce(since, F.lit(-1)), "frequency": F.col("visit_days"), "spend": F.col("total_spend")}
+    limits = _score_limits(customers, measures).select(F.struct("*")).scalar()
+    scores = []
+    for name, measure in measures.items():
+        reached = [(measure >= limits[f"{name}_{k}"]).cast("int") for k in range(1, SCORES)]
+        scores.append(sum((F.coalesce(r, F.lit(0)) for r in reached), F.lit(1)).alias(f"{name}_score"))
+    return customers.select("customer_id", "last_order_date", "visit_days", "total_spend", *scores)
+
+
 # ---------------------------------------------------------------- runners
 
 def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -439,3 +485,8 @@ def run_membership_ledger_load(spark: SparkSession, tables_dir: str) -> DataFram
     path = output_location(spark, tables_dir, "loyalty_membership_ledger")
     write_table(membership_ledger(sales, members, menu), path)
     return read_written(spark, path, LEDGER_SCHEMA)
+
+
+def run_customer_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores from 1 to 5 for every customer's recency, frequency and spend."""
+    return customer_scores(*[load(spark, tables_dir, name) for name in ("meal_sales", "menu")])

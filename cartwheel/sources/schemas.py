@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve raw tables.
+"""Declared schemas of the thirteen raw tables.
 
 Tables are always read under these schemas, never inferred, so a file written
 with a wider or narrower type fails loudly instead of silently changing the
@@ -27,6 +27,7 @@ SCHEMAS: dict[str, StructType] = {
     # subscriptions
     "subscriptions": make_schema(("customer_id", LongType()), ("plan_id", IntegerType()),
                              ("start_date", DateType())),
+    "plans": make_schema(("plan_id", LongType()), ("plan_name", StringType()), ("price_cents", LongType())),
     # bank
     "regions": make_schema(("region_id", IntegerType()), ("region_name", StringType())),
     "customer_nodes": make_schema(("customer_id", LongType()), ("region_id", IntegerType()),

@@ -165,3 +165,41 @@ def test_last_balance_equals_signed_total(spark, odd):
                    .withColumn("_rn", F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("txn_month"))))
                    .where("_rn = 1").collect())
     assert all(r.balance == (totals[r.customer_id] or 0) for r in filled_last)
+
+
+def overdrafts(rows) -> list[tuple]:
+    """Walk over every single day of every customer."""
+    moves = {}
+    for customer, day, kind, amount in rows:
+        days = moves.setdefault(customer, {})
+        days[day] = days.get(day, 0) + (amount or 0) * (1 if kind == "deposit" else -1)
+    out = []
+    for customer, days in moves.items():
+        balance, start, low, day = 0, None, 0, min(days)
+        while day <= max(days):
+            balance += days.get(day, 0)
+            if balance < 0:
+                start, low = start or day, min(low, balance)
+            elif start:
+                out.append((customer, start, day - dt.timedelta(days=1), low))
+                start, low = None, 0
+            day += dt.timedelta(days=1)
+        if start:
+            out.append((customer, start, None, low))
+    return sorted(out, key=lambda r: r[:2])
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_overdrafts_of_the_tables(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    rows = [tuple(r) for r in load(spark, tables, "customer_transactions").collect()]
+    assert sorted_rows(B.run_overdraft_periods(spark, tables)) == overdrafts(rows) != []
+
+
+def test_overdrafts_close_reopen_and_stay_open(spark):
+    rows = [(1, D(2020, 1, 1), "purchase", 50), (1, D(2020, 1, 1), "purchase", 50), (1, D(2020, 1, 5), "withdrawal", 1),
+            (1, D(2020, 1, 9), "deposit", 101), (1, D(2020, 1, 10), None, 3), (1, D(2020, 1, 10), "deposit", None),
+            (2, D(2020, 1, 1), "purchase", 5), (2, D(2020, 1, 1), "deposit", 5), (3, D(2020, 12, 31), "purchase", 1),
+            (3, D(2021, 1, 1), "deposit", 1)]
+    assert sorted_rows(B.overdraft_periods(txns(spark, rows))) == [
+        (1, D(2020, 1, 1), D(2020, 1, 8), -101), (1, D(2020, 1, 10), None, -3), (3, D(2020, 12, 31), D(2020, 12, 31), -1)]

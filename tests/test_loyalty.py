@@ -141,3 +141,36 @@ def test_ledger_rerun_replaces(spark, small):
     second = L.run_membership_ledger_load(spark, small).count()
     assert first == second == load(spark, small, "meal_sales").join(
         load(spark, small, "members"), "customer_id", "left").count()
+
+
+def scored(sales, menu) -> list[tuple]:
+    prices, customers = {p: price or 0 for p, _, price in menu}, {}
+    for customer, day, product in sales:
+        days, spend = customers.setdefault(customer, [set(), 0])
+        days.add(day)
+        customers[customer][1] = spend + prices.get(product, 0)
+    rows = [(c, max(d - {None}, default=None), len(d - {None}), spend) for c, (d, spend) in customers.items()]
+
+    def score(i, row):
+        smaller = sum((r[i] or D.min) < (row[i] or D.min) if i == 1 else r[i] < row[i] for r in rows)
+        return 1 + 5 * smaller // len(rows)
+
+    return sorted((*row, *(score(i, row) for i in (1, 2, 3))) for row in rows)
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_scores_of_the_tables(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    sales, menu = ([tuple(r) for r in load(spark, tables, name).collect()] for name in ("meal_sales", "menu"))
+    found = sorted(tuple(r) for r in L.run_customer_scores(spark, tables).collect())
+    assert found == scored(sales, menu)
+    assert {r[-1] for r in found} == {1, 2, 3, 4, 5}
+
+
+def test_scores_of_ties_and_missing_dates(spark, example):
+    _, _, menu = example
+    sales = [("a", None, 9), ("b", D(2021, 1, 1), 1), ("c", D(2021, 1, 1), 1), ("d", D(2021, 1, 2), 2), ("D", D(2021, 1, 2), 2)]
+    found = sorted(tuple(r) for r in L.customer_scores(spark.createDataFrame(sales, schema_of("meal_sales")), menu).collect())
+    assert found == [("D", D(2021, 1, 2), 1, 15, 4, 2, 4), ("a", None, 0, 0, 1, 1, 1), ("b", D(2021, 1, 1), 1, 10, 2, 2, 2),
+                     ("c", D(2021, 1, 1), 1, 10, 2, 2, 2), ("d", D(2021, 1, 2), 1, 15, 4, 2, 4)]
+    assert L.customer_scores(spark.createDataFrame([], schema_of("meal_sales")), menu).count() == 0
