@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm.batches import text_slices
-from cartwheel.llm.staging import staged, work_folder
+from cartwheel.sources.staging import staged, work_folder
 from cartwheel.llm.tokens import default_tokenizer, encoder, shared_tokenizer
 
 BLOCK_IDS = 1 << 16

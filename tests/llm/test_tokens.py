@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from cartwheel.llm.packing import pack_documents, plan_sequences
 from cartwheel.llm.sharding import _curve_steps, shard_documents
-from cartwheel.llm.staging import work_folder
+from cartwheel.sources.staging import work_folder
 from cartwheel.llm.token_files import pack, read_token_files, unpack, write_token_files
 from cartwheel.llm.tokens import default_tokenizer
 from tests.llm.conftest import TEXTS
