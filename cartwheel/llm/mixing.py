@@ -11,6 +11,7 @@ whole search is one number per domain, and each step is one sum over the table.
 
 from __future__ import annotations
 
+import zlib
 from functools import reduce
 
 import numpy as np
@@ -20,9 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
+from cartwheel.llm.batches import text_slices
 from cartwheel.llm.labelled import labelled_sample
+from cartwheel.llm.rolling import spelled_out, split_words
+from cartwheel.llm.token_counts import token_counter
+from cartwheel.llm.tokens import default_tokenizer, shared_tokenizer
 from cartwheel.sources.staging import staged
-from cartwheel.llm.tokens import default_tokenizer, token_count
 
 PER_DOMAIN = 2000
 FEATURES = 1024
@@ -39,23 +43,19 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     A shape keeps a word's punctuation and writes ``a`` for letters and ``0`` for digits.
     """
-    words = pc.split_pattern_regex(pc.fill_null(texts, ""), r"[\s\p{Z}]+")
-    text_of = np.repeat(np.arange(len(texts)), np.asarray(pc.list_value_length(words)))
-    coded = words.flatten().dictionary_encode()
-    shapes = coded.dictionary
+    words = split_words(texts)
+    distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+    shapes = spelled_out(words.data, words.starts[first], words.ends[first])
     for pattern, sign in ((r"\p{L}+", "a"), (r"\p{N}+", "0")):
         shapes = pc.replace_substring_regex(shapes, pattern, sign)
     shapes = shapes.dictionary_encode()
-    column = np.array([4 + int.from_bytes(s.encode()[:24], "little") % (FEATURES - 5)
-                       for s in shapes.dictionary.to_pylist()], np.int64)[np.asarray(shapes.indices)]
-    which = np.asarray(coded.indices)
-    real = np.asarray(pc.not_equal(coded.dictionary, ""), bool)[which]
-    text_of, which = text_of[real], which[real]
-    n_words = np.bincount(text_of, minlength=len(texts))
-    out = np.bincount(text_of * FEATURES + column[which], minlength=len(texts) * FEATURES).reshape(-1, FEATURES)
+    column = np.array([4 + zlib.crc32(s.encode()) % (FEATURES - 4) for s in shapes.dictionary.to_pylist()],
+                      np.int64)[np.asarray(shapes.indices)]
+    n_words = np.bincount(words.text_of, minlength=len(texts))
+    out = np.bincount(words.text_of * FEATURES + column[which], minlength=len(texts) * FEATURES).reshape(-1, FEATURES)
     out = np.sqrt(out / np.maximum(n_words, 1)[:, None])
-    pairs = np.sort(text_of * len(shapes) + which)
-    different = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] // max(1, len(shapes)), minlength=len(texts))
+    pairs = np.sort(words.text_of * len(distinct) + which)
+    different = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] // max(1, len(distinct)), minlength=len(texts))
     out[:, 0] = 1
     out[:, 1] = np.log1p(n_words) / 5
     out[:, 2] = different / np.maximum(n_words, 1)
@@ -102,22 +102,26 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str], per_doma
     return model
 
 
-def domain_profile(model: DomainModel, text: Column) -> Column:
-    """A text's ``n_words`` and ``posteriors`` (one number per domain)."""
-    shared = SparkSession.active().sparkContext.broadcast(model)
+def domain_profile(model: DomainModel, text: Column, tokenizer: str) -> Column:
+    """A text's ``n_words``, ``n_tokens`` and ``posteriors`` (one number per domain)."""
+    spark = SparkSession.active()
+    shared, definition = spark.sparkContext.broadcast(model), shared_tokenizer(spark, tokenizer)
 
-    @F.arrow_udf(returnType=StructType().add("n_words", LongType()).add("posteriors", ArrayType(DoubleType())))
+    @F.arrow_udf(returnType=StructType().add("n_words", LongType()).add("n_tokens", LongType())
+                 .add("posteriors", ArrayType(DoubleType())))
     def profile(texts: pa.Array) -> pa.Array:
-        words, chances = [np.zeros(0, np.int64)], [np.zeros((0, len(shared.value.domains)))]
-        for i in range(0, len(texts), 1000):
-            features, n_words = _features(texts[i:i + 1000])
+        counter = token_counter(definition.value)
+        words, tokens, chances = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros((0, len(shared.value.domains)))]
+        for rows in text_slices(pa.RecordBatch.from_arrays([texts], ["text"])):
+            features, n_words = _features(rows.column(0))
             words.append(n_words)
+            tokens.append(counter.count(rows.column(0)))
             chances.append(shared.value.posteriors(features))
         flat = np.concatenate(chances)
         ends = np.arange(0, flat.size + 1, max(1, flat.shape[1]), dtype=np.int32)
         return pa.StructArray.from_arrays(
-            [pa.array(np.concatenate(words), pa.int64()),
-             pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.ravel()))], ["n_words", "posteriors"])
+            [pa.array(np.concatenate(words), pa.int64()), pa.array(np.concatenate(tokens), pa.int64()),
+             pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.ravel()))], ["n_words", "n_tokens", "posteriors"])
 
     return profile(text.cast("string"))
 
@@ -190,14 +194,12 @@ def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
     are treated like any other document; an empty table stays empty.
     """
     model = fit_domains(docs, labels, list(targets))
-    slim = staged(docs.select(domain_profile(model, F.col("text")).alias("p"),
-                              token_count(F.col("text"), tokenizer or default_tokenizer()).alias("n_tokens"))
-                  .select("n_tokens", "p.posteriors"))
-    pull = fit_rates(slim, list(targets.values()), lowest, highest)
-    profile = domain_profile(model, F.col("text"))
-    times = times_used(rate_of(profile["posteriors"], pull, lowest, highest), F.col("doc_id"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    return docs.select(F.explode(F.array_repeat(row, times)).alias("row")).select("row.*")
+    profiles = staged(docs.select(row.alias("row"), domain_profile(model, F.col("text"), tokenizer or default_tokenizer())
+                                  .alias("p")).select("row", "p.n_tokens", "p.posteriors"))
+    pull = fit_rates(profiles, list(targets.values()), lowest, highest)
+    times = times_used(rate_of(F.col("posteriors"), pull, lowest, highest), F.col("row.doc_id"))
+    return profiles.select(F.explode(F.array_repeat("row", times)).alias("row")).select("row.*")
 
 
 def document_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float], lowest: float = 0.0,
@@ -205,11 +207,14 @@ def document_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float]
     """Every document's size, domain ``posteriors``, ``rate`` and how often it is used (``times``).
 
     The size is given in words (``n_words``) and in tokens (``n_tokens``), which the targets are about.
+    Null and empty texts have size 0.  Repeated rows, and rows without a doc_id, are documents
+    like any other.  An empty table gives no rows; columns other than ``doc_id`` and ``text``
+    are not read.
     """
     model = fit_domains(docs, labels, list(targets))
-    profiles = staged(docs.select(F.col("doc_id").cast("long"), domain_profile(model, F.col("text")).alias("p"),
-                                  token_count(F.col("text"), tokenizer or default_tokenizer()).alias("n_tokens"))
-                      .select("doc_id", "p.*", "n_tokens"))
+    profile = domain_profile(model, F.col("text"), tokenizer or default_tokenizer())
+    profiles = staged(docs.select(F.col("doc_id").cast("long"), profile.alias("p"))
+                      .select("doc_id", "p.n_words", "p.posteriors", "p.n_tokens"))
     pull = fit_rates(profiles, list(targets.values()), lowest, highest)
     return (profiles.withColumn("rate", rate_of(F.col("posteriors"), pull, lowest, highest))
             .withColumn("times", times_used(F.col("rate"), F.col("doc_id"))))

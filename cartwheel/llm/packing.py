@@ -216,6 +216,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int,
                      pa.array(out["turn"], pa.int64()), pa.array(out["ids_crc32"], pa.int64()),
                      pa.array(out["ids"], pa.binary())],
                     ["doc_id", "piece", "start", "length", "task", "turn", "ids_crc32", "ids"])
+        pa.default_memory_pool().release_unused()
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .mapInArrow(cut, "doc_id long, piece int, start long, length long, task int, turn long,"

@@ -52,6 +52,32 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return scrambled((prefix[ends] - prefix[starts]) * down[starts])
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of the bytes data[starts[i]:ends[i]] for words in order, some megabytes at a time."""
+    hashes, first = np.zeros(len(starts), np.uint64), 0
+    while first < len(starts):
+        last = max(first + 1, int(np.searchsorted(ends, starts[first] + _HASHED_BYTES)))
+        low, high = starts[first], ends[last - 1]
+        hashes[first:last] = run_hashes(_BYTE_VALUES[data[low:high]], starts[first:last] - low, ends[first:last] - low)
+        first = last
+    return hashes
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' bytes in a row, and where each text begins (and the last one ends); null counts as empty."""
+    texts = pc.fill_null(texts.cast(pa.string()), "")
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def spelled_out(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes data[starts[i]:ends[i]] as an array of texts."""
+    sizes = ends - starts
+    offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[ragged_positions(starts, sizes)]))
+
+
 @dataclass
 class Words:
     """The words of a batch of texts, in order.
@@ -74,12 +100,8 @@ def split_words(texts: pa.Array, gaps: bytes = WHITE_SPACE, stops: bytes = b"")
 
     A stop also ends a piece, as does the end of a text.  Null texts have no words.
     """
-    texts = pc.fill_null(texts.cast(pa.string()), "")
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
-    data = _LOWER[np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]]]
-    offsets = offsets - offsets[0]
-
+    data, offsets = text_bytes(texts)
+    data = _LOWER[data]
     inner = np.ones(256, bool)
     inner[list(gaps + stops)] = False
     in_word = np.zeros(len(data) + 2, bool)
@@ -91,13 +113,6 @@ def split_words(texts: pa.Array, gaps: bytes = WHITE_SPACE, stops: bytes = b"")
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
     text_of = np.searchsorted(offsets, starts, "right") - 1
 
-    hashes, first = np.zeros(len(starts), np.uint64), 0
-    while first < len(starts):
-        last = max(first + 1, int(np.searchsorted(ends, starts[first] + _HASHED_BYTES)))
-        low, high = starts[first], ends[last - 1]
-        hashes[first:last] = run_hashes(_BYTE_VALUES[data[low:high]], starts[first:last] - low, ends[first:last] - low)
-        first = last
-
     piece = text_of
     if stops:
         stop = np.zeros(256, bool)
@@ -105,7 +120,7 @@ def split_words(texts: pa.Array, gaps: bytes = WHITE_SPACE, stops: bytes = b"")
         piece = text_of + np.searchsorted(np.flatnonzero(stop[data]), starts)
     closing = np.append(np.flatnonzero(np.diff(piece)), len(piece) - 1) if len(piece) else np.zeros(0, np.int64)
     left = np.repeat(closing, np.diff(closing, prepend=-1)) - np.arange(len(piece)) + 1
-    return Words(data, starts, ends, text_of, hashes, left)
+    return Words(data, starts, ends, text_of, word_hashes(data, starts, ends), left)
 
 
 def same_bytes(words: Words, some: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -35,8 +35,10 @@ _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "api")
 _CONTEXT = re.compile(r"""(?<![a-z0-9])(?:password|passwd|passphrase|passcode|pwd|secret|token|credentials?|api[_-]?key|"""
                       r"""private[_-]?key|auth[_-]?key)["']?\s{0,3}[:=]\s{0,3}(?!["']?[a-z]{2,10}://)"""
                       r"""(?:(["'])((?:\\.|(?!\1)[^\\\n])*)\1|["']?(\S+))"""
-                      r"""|\b[a-z][a-z0-9+.-]{1,20}://[^\s:/@]{1,64}:([^\s/]+)(?=@)""", re.IGNORECASE | re.ASCII)
+                      r"""|\b[a-z][a-z0-9+.-]{1,20}://[^\s:/@]+:([^\s/]+)(?=@)""", re.IGNORECASE | re.ASCII)
 _CLOSING = ".,;:)]}>\"'"
+# Code that looks a value up, such as os.environ["DB_PASSWORD"] or config.get('token').
+_LOOKUP = re.compile(r"""[a-z_][\w.]*(?:\[["'][^"'\]]*["']\]|\((?:["'][^"')]*["'])?\)[\w.]*)+[,;)]*""", re.IGNORECASE | re.ASCII)
 _CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "credential", "key", "://")
 
 # Words that people build passwords from, the most common first.
@@ -107,7 +109,9 @@ def guess_bits(value: str, ranks: dict[str, int] | None = None, enough: float =
     return least[-1]
 
 
-_RANKS = {word: rank for rank, word in enumerate(dict.fromkeys(COMMON_WORDS + _DICTIONARY), 1)}
+# Of the dictionary's shortest entries many are parts of words, which random values hold by chance.
+_RANKS = {word: rank for rank, word in enumerate(
+    dict.fromkeys(COMMON_WORDS + [word for word in _DICTIONARY if len(word) > 3]), 1)}
 
 
 def find_secrets(text: str, min_bits: float = MIN_GUESS_BITS) -> list[tuple[str, int, int]]:
@@ -123,6 +127,8 @@ def find_secrets(text: str, min_bits: float = MIN_GUESS_BITS) -> list[tuple[str,
         for m in _CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
             last = start + len(m[m.lastindex].rstrip(_CLOSING))
+            if _LOOKUP.fullmatch(m[m.lastindex]):
+                continue
             if guess_bits(m[m.lastindex], enough=min_bits) >= min_bits and not any(
                     a <= start and last <= b for a, b in covered):
                 found.append(("guess", start, end))

@@ -18,8 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -57,7 +56,7 @@ class Encoder:
                         and cut.get("type") == "ByteLevel" and not cut.get("add_prefix_space")
                         and cut.get("use_regex", True))
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.newline = self._whole(["\n"])[0][0]
+        self.newline = self.encode_whole(["\n"])[0][0]
         self._forget()
 
     @property
@@ -73,16 +72,7 @@ class Encoder:
         ids = self.ids[np.repeat(self.starts[slot] - (ends - sizes), sizes) + np.arange(sizes.sum())]
         out = np.split(ids, ends[per_text - 1][:-1]) if len(texts) else []
         for i in np.flatnonzero(whole):
-            out[i] = self._whole([texts[int(i)].as_py()])[0]
-        return out
-
-    def count(self, texts: pa.Array) -> np.ndarray:
-        """How many ids each text has."""
-        texts = pc.fill_null(texts, "")
-        whole, slot, per_text = self._known_words(texts)
-        out = np.diff(np.cumsum(self.sizes[slot])[per_text - 1], prepend=0) if len(texts) else np.zeros(0, np.int64)
-        for i in np.flatnonzero(whole):
-            out[i] = len(self._whole([texts[int(i)].as_py()])[0])
+            out[i] = self.encode_whole([texts[int(i)].as_py()])[0]
         return out
 
     def _known_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,7 +94,7 @@ class Encoder:
             odd = pc.or_(odd, pc.match_substring(texts, mark))
         return odd.to_numpy(zero_copy_only=False)
 
-    def _whole(self, texts: list[str]) -> list[np.ndarray]:
+    def encode_whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.int32)
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -131,11 +121,11 @@ class Encoder:
         order, sizes, ids = [np.flatnonzero(plain), np.flatnonzero(~plain)], [], []
         for i in range(0, len(order[0]), _JOINED):
             some = words.take(pa.array(order[0][i:i + _JOINED])).to_pylist()
-            line = self._whole(["\n".join([*some, ""])])[0]
+            line = self.encode_whole(["\n".join([*some, ""])])[0]
             is_end = line == self.newline
             sizes.append(np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
             ids.append(line[~is_end])
-        rest = self._whole(words.take(pa.array(order[1])).to_pylist())
+        rest = self.encode_whole(words.take(pa.array(order[1])).to_pylist())
         sizes.append(np.fromiter(map(len, rest), np.int64, len(rest)))
         new = np.concatenate(sizes)
         starts = len(self.ids) + np.cumsum(new) - new
@@ -155,15 +145,3 @@ def encoder(definition: str) -> Encoder:
     if key not in _encoders:
         _encoders[key] = Encoder(definition)
     return _encoders[key]
-
-
-def token_count(text: Column, tokenizer: str) -> Column:
-    """How many tokens a text has; none in a null text."""
-    shared = shared_tokenizer(SparkSession.active(), tokenizer)
-
-    @F.arrow_udf(returnType="long")
-    def count(texts: pa.Array) -> pa.Array:
-        counts = [encoder(shared.value).count(texts[i:i + 1000]) for i in range(0, len(texts), 1000)]
-        return pa.array(np.concatenate([np.zeros(0, np.int64), *counts]), pa.int64())
-
-    return count(text.cast("string"))

@@ -40,8 +40,9 @@ def search_blocks(candidates: DataFrame, queries: DataFrame, k: int, score_type:
     one group, whose size does not depend on the size of the tables.  ``search`` gets ids
     and vectors of the candidates and of the queries, and returns query ids, candidate
     ids and scores of at least each query's best ``k`` in that block.  Only vectors of
-    equal length are compared.
+    equal length are compared.  A vec_id that occurs in several queries asks once.
     """
+    queries = queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     n_blocks = max(1, -(-candidates.count() // BLOCK_VECTORS))
     n_sets = max(1, -(-queries.count() // BLOCK_QUERIES))
 

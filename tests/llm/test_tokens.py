@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -14,7 +15,8 @@ from cartwheel.llm.packing import pack_documents, plan_sequences
 from cartwheel.llm.sharding import _curve_steps, shard_documents
 from cartwheel.sources.staging import work_folder
 from cartwheel.llm.token_files import pack, read_token_files, unpack, write_token_files
-from cartwheel.llm.tokens import default_tokenizer
+from cartwheel.llm.token_counts import TokenCounter
+from cartwheel.llm.tokens import Encoder, default_tokenizer
 from tests.llm.conftest import TEXTS
 
 
@@ -43,6 +45,20 @@ def test_token_files_hold_every_text_in_order(spark, odd_docs, no_docs):
     assert read_token_files(write_token_files(no_docs, default_tokenizer(), work_folder(spark))).count() == 0
 
 
+def test_token_counts_are_those_of_the_tokenizer():
+    rng = random.Random(6)
+    parts = ["word", "Word", "it's", "3.14", "é", "caf\u00e9.", "\u6587\u5b57", "-", "--", "(a)", "\n", "\n\n", " ", " ", " ", "  ", "\t", "\r\n",
+             "\u00a0", "\u3000", "<|endoftext|>", "\U0001f600", "x\u0301", "\x1f", "_", "\u2019s"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(30))) for _ in range(3000)] + [None, "", " ", "\n", "a\n"]
+    with open(default_tokenizer(), encoding="utf-8") as file:
+        definition = file.read()
+    whole, counter = Tokenizer.from_str(definition), TokenCounter(Encoder(definition))
+    expected = [len(whole.encode(text or "", add_special_tokens=False).ids) for text in texts]
+    for some in (texts, texts[::-1]):
+        found = counter.count(pa.array(some)).tolist()
+        assert [t for t, n, m in zip(texts, found if some is texts else found[::-1], expected) if n != m] == []
+
+
 def test_packed_sequences_hold_every_token_once(odd_docs, no_docs):
     rows = pack_documents(odd_docs, default_tokenizer(), end_id=2, capacity=1024).collect()
     texts, sequences = defaultdict(list), defaultdict(list)

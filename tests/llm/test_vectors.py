@@ -59,3 +59,10 @@ def test_few_and_no_candidates(spark, table):
     few = table.where("vec_id < 3")
     assert nearest_neighbours(few, few, 5).count() == top_products(few, few, 5).count() == 6
     assert nearest_neighbours(few.limit(0), few, 5).count() == top_products(few, few.limit(0), 5).count() == 0
+
+
+def test_repeated_queries_ask_once(table):
+    twice = table.where("vec_id in (0, 700)").unionAll(table.where("vec_id = 700"))
+    for search in (nearest_neighbours, top_products):
+        found = search(table, twice, 5).where("query_id = 700").collect()
+        assert len({r["vec_id"] for r in found}) == len(found) == 5
