@@ -24,10 +24,9 @@ from collections.abc import Iterator
 from heapq import heappop, heappush
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm.batches import text_slices
@@ -39,7 +38,6 @@ SIZE_GROUPS = 64
 LARGE_SHARES = (2, 3, 4)
 # Up to so many tasks, their starting ranks (at most 16 KB each) are sent to every executor.
 BROADCAST_TASKS = 4096
-_RANKS = 1 << 48
 
 
 class Plan:
@@ -216,13 +214,27 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int,
                      pa.array(out["turn"], pa.int64()), pa.array(out["ids_crc32"], pa.int64()),
                      pa.array(out["ids"], pa.binary())],
                     ["doc_id", "piece", "start", "length", "task", "turn", "ids_crc32", "ids"])
+
+    def cut_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from cut(batches)
+        # The worker process stays for later tasks, but its buffers need not.
         pa.default_memory_pool().release_unused()
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(cut, "doc_id long, piece int, start long, length long, task int, turn long,"
+            .mapInArrow(cut_and_release, "doc_id long, piece int, start long, length long, task int, turn long,"
                              " ids_crc32 long, ids binary"))
 
 
+def _last_run(runs: Column, rank: Column, most: int) -> Column:
+    """The place of the last of at most ``most`` runs that begins at or before ``rank``, by binary search."""
+    def narrow(at: Column, step: Column) -> Column:
+        further = F.get(runs, at + step)["rank"]
+        return F.when(further <= rank, at + step).otherwise(at)
+
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(most.bit_length()))])
+    return F.aggregate(steps, F.lit(0), narrow)
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2,
                    capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Encode all documents and pack them into as few sequences of ``capacity`` tokens as possible.
@@ -238,14 +250,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2,
     counts = np.zeros(capacity + 1, np.int64)
     for length, count in per_task.groupBy("length").agg(F.sum("count")).collect():
         counts[length] = count
-    runs = np.array(sorted(plan_sequences(counts, capacity).runs), np.int64).reshape(-1, 4)
-    keys, ranks, sequences, offsets = runs[:, 0] * _RANKS + runs[:, 1], *runs[:, 1:].T
-
-    @F.pandas_udf("sequence_id long, offset long")
-    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        run = np.searchsorted(keys, length.to_numpy() * _RANKS + rank.to_numpy(), "right") - 1
-        return pd.DataFrame({"sequence_id": sequences[run] + rank.to_numpy() - ranks[run],
-                             "offset": offsets[run]})
+    runs = defaultdict(list)
+    for length, *run in sorted(plan_sequences(counts, capacity).runs):
+        runs[length].append(run)
+    most = max(map(len, runs.values()), default=1)
+    # One row for each length that occurs, so never more than ``capacity``.
+    runs = F.broadcast(docs.sparkSession.createDataFrame(
+        list(runs.items()), "length long, runs array<struct<rank: long, sequence: long, offset: long>>"))
 
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     base = F.struct("length", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base"))
@@ -253,10 +264,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2,
              .agg(F.map_from_entries(F.collect_list("base")).alias("bases")))
     if per_task.select("task").distinct().count() <= BROADCAST_TASKS:
         bases = F.broadcast(bases)
-    return (pieces.join(bases, "task")
-            .withColumn("place", place("length", F.col("bases")[F.col("length")] + F.col("turn")))
+    return (pieces.join(bases, "task").join(runs, "length")
+            .withColumn("rank", F.col("bases")[F.col("length")] + F.col("turn"))
+            .withColumn("run", F.get("runs", _last_run(F.col("runs"), F.col("rank"), most)))
             .select("doc_id", "piece", "start", "length", "ids_crc32",
-                    "place.sequence_id", "place.offset", "ids"))
+                    (F.col("run.sequence") + F.col("rank") - F.col("run.rank")).alias("sequence_id"),
+                    F.col("run.offset").alias("offset"), "ids"))
 
 
 def run_packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
