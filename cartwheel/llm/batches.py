@@ -13,13 +13,18 @@ SLICE_BYTES = 3 << 20
 
 def text_slices(batch: pa.RecordBatch, column: str = "text",
                 max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about ``max_bytes`` of text each (one row at least)."""
+    """Cut a batch into runs of rows with about ``max_bytes`` of text each (one row at least).
+
+    Behind the last run, memory that Arrow holds in reserve goes back to the system: worker
+    processes stay alive between jobs, and several of them share a machine.
+    """
     size = pc.fill_null(pc.binary_length(batch.column(column)), 0)
     group = np.cumsum(np.asarray(size, dtype=np.int64)) // max_bytes
     cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
     for start, end in zip(cuts, cuts[1:]):
         if end > start:
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def ragged_positions(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
