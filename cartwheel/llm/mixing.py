@@ -85,7 +85,8 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str], per_doma
     weights = np.zeros((FEATURES, len(domains)))
     if not counts or not len(sample):
         return DomainModel(domains, weights)
-    x, _ = _features(sample["text"].combine_chunks())
+    texts = pa.record_batch([sample["text"].combine_chunks()], ["text"])
+    x = np.vstack([_features(rows.column(0))[0] for rows in text_slices(texts)])
     y = np.array([[label == d for d in domains] for label in sample["label"].to_pylist()], float)
     here = y.mean(axis=0)
     there = np.array([counts.get(d, 0) for d in domains]) / sum(counts.values())
