@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType
 
 from cartwheel.functions import percent_rounded, rounded_units
 from cartwheel.plans.subscriptions import BASIC_MONTHLY, CHURN, PRO_ANNUAL, PRO_MONTHLY, TRIAL
@@ -28,6 +28,9 @@ PAYMENT_MONTHS = {BASIC_MONTHLY: 1, PRO_MONTHLY: 1, PRO_ANNUAL: 12}
 PAYMENTS_SCHEMA = make_schema(("customer_id", LongType()), ("payment_date", DateType()),
                               ("plan_id", IntegerType()), ("amount_cents", LongType()))
 
+CHURN_RISK_SCHEMA = make_schema(("customer_id", LongType()), ("plan_id", IntegerType()),
+                                ("churn_probability", DoubleType()))
+
 
 def _last_plan() -> Column:
     """Aggregate: start date and plan of the last row; of equal dates the largest plan, NULL above all."""
@@ -167,6 +170,57 @@ def trial_retention(subs: DataFrame) -> DataFrame:
                            percent_rounded(F.col("retained"), F.col("trial_customers"), 1).alias("retention_pct")))
 
 
+def churn_risk(subs: DataFrame, as_of: dt.date = dt.date(2020, 12, 31), horizon: int = 90) -> DataFrame:
+    """The chance that each current customer churns within ``horizon`` days after ``as_of``.
+
+    Past customers are looked at on one day in 30 over two years, the last one ``horizon`` days
+    before ``as_of``.  The share that churned afterwards is learned per plan and per week since
+    the plan began, up to half a year; weeks with few cases lean on their plan, and plans with
+    few on all customers.  Rows after ``as_of`` are not read.
+    """
+    step, steps, weeks, lean = 30, 24, 26, 50.0
+    by_day = Window.partitionBy("customer_id").orderBy("start_date")
+    later = by_day.rowsBetween(1, Window.unboundedFollowing)
+    last_look = F.lit(as_of - dt.timedelta(days=horizon))
+    daily = (subs.where(F.col("start_date") <= F.lit(as_of)).groupBy("customer_id", "start_date")
+                 .agg(_last_plan()["plan_id"].alias("plan_id"), F.max(F.col("plan_id") == CHURN).alias("_churns")))
+    states = (daily.withColumn("_until", F.lead("start_date").over(by_day))
+                   .withColumn("_churn", F.min(F.when(F.col("_churns"), F.col("start_date"))).over(later))
+                   .where(F.col("plan_id").isin(TRIAL, BASIC_MONTHLY, PRO_MONTHLY, PRO_ANNUAL)))
+
+    def week(day: Column) -> Column:
+        return F.least(F.floor(F.datediff(day, "start_date") / 7), F.lit(weeks)).cast("int").alias("_week")
+
+    # Looks are numbered backwards from the last one; a state is seen from its start to the day before its end.
+    newest = F.greatest(F.lit(0), F.coalesce(F.floor(F.datediff(last_look, "_until") / step) + 1, F.lit(0))).cast("int")
+    oldest = F.least(F.floor(F.datediff(last_look, "start_date") / step), F.lit(steps)).cast("int")
+    looks = (states.where(newest <= oldest).withColumn("_look", F.explode(F.sequence(newest, oldest)))
+                   .withColumn("_day", F.date_sub(last_look, F.col("_look") * step)))
+    churned = F.coalesce(F.datediff("_churn", "_day") <= horizon, F.lit(False)).cast("int")
+    current = states.where(F.col("_until").isNull()).select("customer_id", "plan_id", week(F.lit(as_of)))
+    # Current customers add no cases, only the weeks that need an answer.
+    cases = (looks.select("plan_id", week(F.col("_day")), F.lit(1).alias("_n"), churned.alias("_lost"))
+                  .unionAll(current.select("plan_id", "_week", F.lit(0), F.lit(0))))
+    counts = cases.groupBy("plan_id", "_week").agg(F.sum("_n").alias("_n"), F.sum("_lost").alias("_lost"))
+
+    def share(over, prior: Column, weight: float) -> Column:
+        return (F.sum("_lost").over(over) + prior * weight) / (F.sum("_n").over(over) + weight)
+
+    overall = share(Window.partitionBy(), F.lit(0.5), 2.0)
+    of_plan = share(Window.partitionBy("plan_id"), overall, lean)
+    rates = counts.select("plan_id", "_week", share(Window.partitionBy("plan_id", "_week"), of_plan, lean)
+                          .alias("churn_probability"))
+    return (current.join(F.broadcast(rates), ["plan_id", "_week"])     # four plans of at most 27 weeks
+                   .select(*CHURN_RISK_SCHEMA.fieldNames()))
+
+
+def run_churn_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scoring job: write every current customer's risk of churning, replacing earlier runs."""
+    path = output_location(spark, tables_dir, "subs_churn_risk")
+    write_table(churn_risk(*load_all(spark, tables_dir, "subscriptions")), path)
+    return read_written(spark, path, CHURN_RISK_SCHEMA)
+
+
 def run_payments(spark: SparkSession, tables_dir: str, year: int = 2020) -> DataFrame:
     """The billing job: write all payments of a year, replacing earlier runs."""
     path = output_location(spark, tables_dir, f"subs_payments_{dt.date(year, 1, 1):%Y}")

@@ -142,3 +142,32 @@ def test_retention_of_returning_and_early_churners(spark):
     found = sorted_rows(billing.trial_retention(table))
     assert found == retention(subs)
     assert found[:2] == [(D(2020, 1, 1), 1, 3, 1, 33.3), (D(2020, 1, 1), 2, 3, 2, 66.7)]
+
+
+def test_churn_risk_ranks_and_counts_those_who_churn(spark, data_root):
+    tables, as_of = f"{data_root}/sf0.1", D(2020, 12, 31)
+    scores = {c: p for c, _, p in rows_of_df(billing.run_churn_risk(spark, tables))}
+    churned = {c for c, plan, day in rows_of(spark, tables, "subscriptions") if plan == 4 and 0 < (day - as_of).days <= 90}
+    gone, stayed = [p for c, p in scores.items() if c in churned], [p for c, p in scores.items() if c not in churned]
+    assert abs(sum(scores.values()) - len(gone)) < 0.015 * len(scores)
+    assert sum((g > s) + (g == s) / 2 for g in gone for s in stayed) > 0.6 * len(gone) * len(stayed)
+
+
+def test_churn_risk_of_odd_customers_and_later_rows(spark, odd):
+    subs = load(spark, odd, "subscriptions")
+    current = {}
+    for customer, days in histories([r for r in rows_of(spark, odd, "subscriptions") if r[2] <= D(2020, 12, 31)]).items():
+        if days[-1][1] in (0, 1, 2, 3):
+            current[customer] = days[-1][1]
+    found = rows_of_df(billing.churn_risk(subs))
+    assert {c: plan for c, plan, _ in found} == current and len(found) == len(current)
+    assert all(0 <= p <= 1 for _, _, p in found)
+    # neither later nor repeated rows change a score
+    early = subs.where("start_date <= '2020-12-31'")
+    assert sorted(rows_of_df(billing.churn_risk(early.unionAll(early)))) == sorted(found)
+    alone = spark.createDataFrame([(1, 0, D(2020, 12, 31)), (2, 4, D(2020, 5, 1)), (3, None, D(2020, 5, 1))], subs.schema)
+    assert rows_of_df(billing.churn_risk(alone)) == [(1, 0, 0.5)]
+
+
+def rows_of_df(df) -> list[tuple]:
+    return [tuple(r) for r in df.collect()]

@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from cartwheel.plans import bank, billing, clickstream, loyalty, retail, shoppers, subscriptions
+from cartwheel.plans import accounts, audience, bank, billing, clickstream, loyalty, retail, shoppers, subscriptions
 
 
 def plan_text(df) -> str:
@@ -17,11 +17,12 @@ def plan_text(df) -> str:
     return out.getvalue()
 
 
-RUNNERS = [getattr(module, name) for module in (loyalty, subscriptions, billing, bank, retail, clickstream, shoppers)
+RUNNERS = [getattr(module, name) for module in (loyalty, subscriptions, billing, bank, accounts, retail, clickstream, shoppers, audience)
            for name in dir(module) if name.startswith("run_")
            and name not in ("run_membership_ledger_load", "run_next_plan_table", "run_closed_allocations",
                             "run_closing_balance", "run_clean_weekly_sales", "run_campaign_visits",
-                            "run_payments", "run_user_identities")]
+                            "run_payments", "run_user_identities", "run_churn_risk",
+                            "run_monthly_interest", "run_unusual_transactions", "run_robot_traffic")]
 
 
 @pytest.mark.parametrize("run", RUNNERS, ids=[r.__module__.split(".")[-1] + "." + r.__name__ for r in RUNNERS])

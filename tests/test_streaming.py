@@ -10,11 +10,12 @@ import pytest
 from cartwheel.session import output_location
 from cartwheel.sources.schemas import schema_of
 from cartwheel.streaming import accounts as SA
+from cartwheel.streaming import carts
 from cartwheel.streaming import clickstream as SC
 from cartwheel.streaming import keyed
 from cartwheel.streaming import weekly as SW
 from cartwheel.streaming.keyed import read_keyed, upsert_by_key
-from tests.crosscheck import sorted_rows
+from tests.crosscheck import assert_matches_sql, sorted_rows
 
 T, D = dt.datetime, dt.date
 
@@ -192,3 +193,29 @@ def test_ingest_of_invalid_rows_only(spark):
     folder = fresh_folder()
     deliver(spark, folder, "web_events", [(None, "c1", 3, 1, 3, T(2023, 1, 2, 12))])
     assert SC.run_events_ingest(spark, folder).count() == 0
+
+
+def test_abandoned_carts_match_sql(spark, odd):
+    assert assert_matches_sql(carts.run_abandoned_carts(spark, odd), carts.ABANDONED_CARTS_SQL, odd) > 100
+
+
+def test_late_events_take_carts_out_again(spark):
+    folder = fresh_folder()
+    noon = T(2023, 1, 2, 12)
+    later = lambda minutes: noon + dt.timedelta(minutes=minutes)
+    spark.createDataFrame([(1, "c1", None), (2, "c1", None), (2, "c2", None), (1, "c1", noon)], schema_of("users")) \
+         .write.parquet(f"{folder}/users.parquet")
+    spark.createDataFrame([(3, "Tea", "Tea", 1), (4, "Bun", "Bakery", 2), (12, "Checkout", None, None)],
+                          schema_of("page_hierarchy")).write.parquet(f"{folder}/page_hierarchy.parquet")
+    deliver(spark, folder, "web_events",
+            [("v1", "c1", 4, 2, 2, later(1)), ("v1", None, 3, 2, 3, later(2)), ("v1", "c1", 4, 2, 9, later(2)),
+             ("v2", "c2", 3, 2, 1, noon), ("v3", "c2", 12, 2, 1, noon), ("v4", "unknown", 3, 2, 1, noon),
+             ("v5", "c2", 3, 2, 1, later(3)), (None, "c9", 1, 1, 1, later(62))])
+    v1 = [(1, "v1", later(2), "Bun, Tea"), (2, "v1", later(2), "Bun, Tea")]
+    v2 = [(2, "v2", noon, "Tea")]
+    assert sorted_rows(carts.run_abandoned_carts(spark, folder)) == v1 + v2
+    # v2 was bought after all; v1 had added tea first; time has gone on for v5
+    deliver(spark, folder, "web_events", [("v2", None, None, 3, 2, noon), ("v1", "c1", 3, 2, 1, noon), (None, None, 1, 1, 1, later(63))])
+    swapped = [(user, visit, at, "Tea, Bun") for user, visit, at, _ in v1]
+    for _ in range(2):
+        assert sorted_rows(carts.run_abandoned_carts(spark, folder)) == swapped[:1] + swapped[1:] + [(2, "v5", later(3), "Tea")]
