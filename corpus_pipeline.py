@@ -31,15 +31,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group with a Jaccard similarity of 0.8 over five-word shingles.
 
-    Rows that share a doc_id are one document.  Rows without a doc_id all stay.
+    Where rows with different texts share a doc_id, each text is a document of its own, and
+    stays only if no document with a doc_id to itself resembles it.  Rows without a doc_id
+    all stay.
     """
-    groups = staged(jaccard.jaccard_groups(docs.select("doc_id", "text")).where("doc_id is not null"))
-    repeated = groups.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("component_id").alias("first")).where("n > 1")
-    copies = groups.where("doc_id != component_id").select("doc_id").unionAll(repeated.select("doc_id")).distinct()
-    kept = docs.join(broadcast_if_small(copies), "doc_id", "left_anti")
-    again = repeated.where("doc_id = first").select("doc_id")
-    if not again.isEmpty():
-        kept = kept.unionByName(docs.join(broadcast_if_small(again), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    number = F.col("doc_id").cast("long")
+    shared = staged(docs.where("doc_id is not null").groupBy(number.alias("_row")).count().where("count > 1").select("_row"))
+    rows = docs.withColumn("_row", number)
+    if not shared.isEmpty():
+        # Numbers from 2**62 on: the smallest of a group stays, so these give way to all others.
+        own = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
+        mark = broadcast_if_small(shared.withColumn("_shared", F.lit(True)))
+        rows = rows.join(mark, "_row", "left").withColumn("_row", F.when(F.col("_shared"), own).otherwise(F.col("_row")))
+    groups = jaccard.jaccard_groups(rows.where("_row is not null").select(F.col("_row").alias("doc_id"), "text"))
+    copies = staged(groups.where("doc_id != component_id").select(F.col("doc_id").alias("_row")).distinct())
+    kept = rows.join(broadcast_if_small(copies), "_row", "left_anti")
+    if not shared.isEmpty():
+        kept = (kept.where(F.col("_shared").isNull())
+                    .unionByName(kept.where("_shared").dropDuplicates(["_row"])))
     return kept.select(docs.columns)
 
 
