@@ -13,6 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartwheel.operators import running_sum
+from cartwheel.sources.staging import staged
+
 BITS = 3
 SHARDS = 24
 ROWS_PER_BUCKET = 1_000_000
@@ -68,9 +71,26 @@ def hilbert_index(dimensions: list[Column], bits: int = BITS) -> Column:
     return F.aggregate(digits, start, follow, lambda state: state["index"])
 
 
-def _prefix_number(text: Column) -> Column:
-    """The first seven bytes of a text as a number that sorts like the text."""
-    return F.conv(F.rpad(F.hex(F.substring(text.cast("binary"), 1, 7)), 14, "0"), 16, 10).cast("double")
+def _name_limits(docs: DataFrame, column: str, parts: int) -> list[bytes]:
+    """Names at which the column, in byte order, is cut into ``parts`` ranges of about equally many rows.
+
+    Names are counted first.  They are then sorted over many tasks, each of which adds up its
+    own range, so neither a very common name nor very many names meet in one task.
+    """
+    names = (docs.select(F.col(column).cast("string").cast("binary").alias("name")).where("name is not null")
+                 .groupBy("name").agg(F.count("*").alias("n")))
+    ordered = staged(names.repartitionByRange("name").withColumn("range", F.spark_partition_id()))
+    upto = running_sum(ordered, [], F.col("range"), [F.col("name")], F.col("n"), "upto")
+    total = ordered.select(F.sum("n")).scalar()
+    level = F.floor((F.col("upto") - F.col("n")) * parts / total)
+    return sorted(bytes(r["name"]) for r in upto.groupBy(level.alias("level")).agg(F.min("name").alias("name")).collect())
+
+
+def _level(docs: DataFrame, column: str, parts: int) -> Column:
+    """The range that a row's name falls into, from 0; a null is in the first one."""
+    limits = _name_limits(docs, column, parts)[1:]
+    name = F.col(column).cast("string").cast("binary")
+    return sum((F.coalesce((name >= F.lit(limit)).cast("int"), F.lit(0)) for limit in limits), F.lit(0))
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS, bits: int = BITS) -> DataFrame:
@@ -90,19 +110,18 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, bits: int = BITS) ->
     measured = docs.select(
         F.col("doc_id").cast("long"), (F.octet_length(text) + 8).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.coalesce(_prefix_number(F.col("lang")), F.lit(-1.0)).alias("d0"),
-        F.coalesce(_prefix_number(F.col("source")), F.lit(-1.0)).alias("d1"),
+        *[_level(docs, column, 1 << bits).alias(f"d{i}") for i, column in enumerate(["lang", "source"])],
         (F.octet_length(text) + 8).cast("double").alias("d2"),
         F.coalesce(F.col("doc_id").cast("double"), F.lit(-1.0)).alias("d3"))
-    names = ["d0", "d1", "d2", "d3"]
+    numbers = ["d2", "d3"]
     cuts = [i / (1 << bits) for i in range(1, 1 << bits)]
     found = measured.agg(F.count("*").alias("n"),
-                         *[F.percentile_approx(c, cuts, 1000).alias(c) for c in names]).first()
+                         *[F.percentile_approx(c, cuts, 1000).alias(c) for c in numbers]).first()
     total = found["n"]
     buckets = max(1, total // ROWS_PER_BUCKET)
 
-    ranges = [sum((F.col(c) > limit).cast("int") for limit in sorted(set(found[c] or [0.0])))
-              for c in names]
+    ranges = [F.col("d0"), F.col("d1"), *[
+        sum((F.col(c) > limit).cast("int") for limit in sorted(set(found[c] or [0.0]))) for c in numbers]]
     placed = measured.select(
         "doc_id", "size", "text_crc32", hilbert_index(ranges, bits).alias("cell"),
         F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(buckets)).alias("bucket"))

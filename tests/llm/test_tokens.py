@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cartwheel.llm.packing import pack_documents, plan_sequences
-from cartwheel.llm.sharding import _curve_steps, shard_documents
+from cartwheel.llm.sharding import _curve_steps, _name_limits, shard_documents
 from cartwheel.sources.staging import work_folder
 from cartwheel.llm.token_files import pack, read_token_files, unpack, write_token_files
 from cartwheel.llm.token_counts import TokenCounter
@@ -114,3 +114,15 @@ def test_shards_are_even_and_prunable(spark, odd_docs, no_docs):
     odd = shard_documents(odd_docs, shards=4).collect()
     assert sorted(r["size"] for r in odd) == sorted(len((t or "").encode()) + 8 for _, t in TEXTS)
     assert shard_documents(no_docs).count() == 0
+
+
+def test_long_names_are_cut_into_even_ranges(spark):
+    """Names that differ only at their end, one with a third of all rows."""
+    names = ["https://example.org/crawl/" + (f"{i % 97:02}" if i % 3 else "50") for i in range(3000)] + [None] * 5
+    docs = spark.createDataFrame([(n,) for n in names], "source string").repartition(7)
+    known, limits, seen = sorted(n.encode() for n in names if n), {}, 0
+    for name in sorted(set(known)):
+        limits.setdefault(seen * 8 // len(known), name)
+        seen += known.count(name)
+    assert _name_limits(docs, "source", 8) == sorted(limits.values()) and 5 <= len(limits) <= 8
+    assert _name_limits(docs.limit(0), "source", 8) == []
