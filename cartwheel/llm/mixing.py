@@ -31,6 +31,8 @@ from cartwheel.sources.staging import staged
 PER_DOMAIN = 2000
 FEATURES = 1024
 STEPS = 12
+# Text measured at a time while the model is fitted on the driver.
+_FIT_BYTES = 1 << 19
 # How much the mixture's size counts beside the domains' shares.
 SAME_SIZE = 0.01
 
@@ -85,15 +87,19 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str], per_doma
     weights = np.zeros((FEATURES, len(domains)))
     if not counts or not len(sample):
         return DomainModel(domains, weights)
-    texts = pa.record_batch([sample["text"].combine_chunks()], ["text"])
-    x = np.vstack([_features(rows.column(0))[0] for rows in text_slices(texts)])
     y = np.array([[label == d for d in domains] for label in sample["label"].to_pylist()], float)
+    x, done = np.zeros((len(y), FEATURES)), 0
+    for rows in text_slices(pa.record_batch([sample["text"].combine_chunks()], ["text"]), max_bytes=_FIT_BYTES):
+        x[done:done + rows.num_rows] = _features(rows.column(0))[0]
+        done += rows.num_rows
+    del sample
     here = y.mean(axis=0)
     there = np.array([counts.get(d, 0) for d in domains]) / sum(counts.values())
     importance = (y @ np.where(here > 0, there / np.maximum(here, 1e-12), 0))[:, None] / len(y)
     weights[0] = np.log(np.maximum(there, 1e-9))
     model, ahead = DomainModel(domains, weights), weights
-    rate = 2 / np.linalg.norm(x.T @ (importance * x), 2)
+    curve = sum(x[i:i + 500].T @ (importance[i:i + 500] * x[i:i + 500]) for i in range(0, len(x), 500))
+    rate = 2 / np.linalg.norm(curve, 2)
     for i in range(300):
         model.weights = ahead
         slope = x.T @ (importance * (model.posteriors(x) - y)) + 1e-5 * ahead

@@ -39,6 +39,8 @@ _PATTERNS = [
     r"!{3,}",
 ]
 _BEGINNINGS = range(4, 8)
+# Texts that the label model looks at together; it runs on the driver, whose memory is small.
+_BLOCK = 500
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
@@ -117,6 +119,15 @@ def find_terms(texts: pa.Array, toxic: np.ndarray, max_terms: int = MAX_TERMS) -
     return [term for _, term in sorted(scored)[:max_terms]]
 
 
+def _rest_products(votes: np.ndarray, chance: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """Products of all voters' deviations from their expected votes, summed over the texts in blocks."""
+    total = np.zeros((votes.shape[1],) * 2)
+    for i in range(0, len(votes), _BLOCK):
+        rest = votes[i:i + _BLOCK] - clean - np.outer(chance[i:i + _BLOCK], toxic - clean)
+        total += rest.T @ rest
+    return total
+
+
 def label_model(votes: np.ndarray, human: np.ndarray, prior: float, trust: float = 0.98,
                 rounds: int = 15) -> np.ndarray:
     """The probability that each text is toxic, from all votes.
@@ -134,9 +145,9 @@ def label_model(votes: np.ndarray, human: np.ndarray, prior: float, trust: float
         rates = []
         for weight in (chance, 1 - chance):
             rates.append((weight @ votes + 0.05) / (weight.sum() + 1))
-        rest = votes - np.outer(chance, rates[0]) - np.outer(1 - chance, rates[1])
-        spread = np.sqrt((rest ** 2).mean(axis=0)) + 1e-6
-        together = np.clip((rest.T @ rest) / len(votes) / np.outer(spread, spread), 0, 1)
+        together = _rest_products(votes, chance, *rates) / len(votes)
+        spread = np.sqrt(np.diag(together)) + 1e-6
+        together = np.clip(together / np.outer(spread, spread), 0, 1)
         share = 1 / np.maximum(1, together.sum(axis=0))
         said = np.log(rates[0] / rates[1]) * share
         silent = np.log((1 - rates[0]) / (1 - rates[1])) * share
@@ -145,22 +156,26 @@ def label_model(votes: np.ndarray, human: np.ndarray, prior: float, trust: float
     return chance
 
 
+def _summed(votes: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    """The texts' amounts summed for every voter, and over all texts."""
+    return np.append(votes.T @ amounts, amounts.sum())
+
+
 def fit_linear(votes: np.ndarray, target: np.ndarray, weight: np.ndarray, penalty: float = 0.02,
                steps: int = 400) -> tuple[np.ndarray, float]:
     """Logistic regression on probabilities (Nesterov's accelerated gradient)."""
-    x = np.hstack([votes, np.ones((len(votes), 1))])
     weight = weight / weight.sum()
     ridge = np.append(np.full(votes.shape[1], penalty / len(votes)), 0)
-    size = np.ones(x.shape[1])
+    size = np.ones(votes.shape[1] + 1)
     for _ in range(20):
-        size = x.T @ (weight * (x @ size))
+        size = _summed(votes, weight * (votes @ size[:-1] + size[-1]))
         largest = np.linalg.norm(size)
         size = size / max(largest, 1e-12)
     rate = 4 / max(largest, 1e-6)
-    w = ahead = np.zeros(x.shape[1])
+    w = ahead = np.zeros(votes.shape[1] + 1)
     for i in range(steps):
-        wrong = weight * (1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30))) - target)
-        new = ahead - rate * (x.T @ wrong + ridge * ahead)
+        wrong = weight * (1 / (1 + np.exp(-np.clip(votes @ ahead[:-1] + ahead[-1], -30, 30))) - target)
+        new = ahead - rate * (_summed(votes, wrong) + ridge * ahead)
         ahead, w = new + i / (i + 3) * (new - w), new
     return w[:-1], float(w[-1])
 
