@@ -9,8 +9,8 @@ from cartwheel.operators.asof import asof_edge
 from cartwheel.operators.dimensions import broadcast_if_small, expand_counts
 from cartwheel.operators.ranking import top_k
 from cartwheel.operators.ranges import join_ranges
-from cartwheel.operators.ordered import islands, neighbour, running_sum, sessionize
+from cartwheel.operators.ordered import islands, neighbour, running_sum, session_summary
 from cartwheel.operators.percentiles import continuous_percentiles
 
 __all__ = ["asof_edge", "broadcast_if_small", "expand_counts", "top_k", "join_ranges",
-           "islands", "neighbour", "running_sum", "sessionize", "continuous_percentiles"]
+           "islands", "neighbour", "running_sum", "session_summary", "continuous_percentiles"]

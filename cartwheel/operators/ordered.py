@@ -96,18 +96,38 @@ def islands(df: DataFrame, key: list[str], bucket: Column, order: list[Column],
                 .drop("_prev", "_opens", "_inner", "_entry", _BUCKET))
 
 
-def sessionize(df: DataFrame, key: str, time: str, gap_seconds: int,
-               bucket_unit: str = "hour", out: str = "session_start") -> DataFrame:
-    """Add ``out``: the start time of the inactivity-gap session of each row.
-
-    Per ``key`` and in ``time`` order, a session starts at the first row and at
-    every row that comes ``gap_seconds`` or more after the previous row.  The
-    sessions are :func:`islands` over hourly (by default) buckets of time.
+def _slot(time: Column, seconds: int) -> Column:
+    """Number of the stretch of ``seconds`` that a time lies in, by the clock it shows."""
+    clock = (F.datediff(F.to_date(time), F.lit("1970-01-01").cast("date")).cast("long") * 86400
+             + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time))
+    return F.floor(clock / seconds)
+
+
+def session_summary(df: DataFrame, key: str, time: str, counted: str, gap_seconds: int) -> DataFrame:
+    """One row per inactivity-gap session: ``session_start``, ``session_end``, its number of rows
+    (``events``) and of different non-NULL values of ``counted`` (``distinct_values``).
+
+    Per ``key`` and in ``time`` order, a session starts at the first row and at every row
+    that comes ``gap_seconds`` or more after the previous row.  Rows less than a gap apart
+    share a session, so the rows of one time slot as long as the gap always do.  They are
+    summed up before anything is shuffled, and only one row per key and slot is put in order:
+    a very busy key costs no more there than one that is seen once per slot.
     """
-    gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
-    found = islands(df, [key], F.date_trunc(bucket_unit, F.col(time)), [F.col(time)], [time],
-                    lambda prev, cur: prev[time] + gap > cur[time], out="_session")
-    return found.withColumn(out, F.col("_session._k0")).drop("_session")
+    parts = (df.withColumn(_BUCKET, _slot(F.col(time), gap_seconds)).groupBy(key, _BUCKET, counted)
+               .agg(F.min(time).alias("_first"), F.max(time).alias("_last"), F.count(F.lit(1)).alias("_rows")))
+    ordered = Window.partitionBy(key).orderBy(_BUCKET)
+    pause = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
+    # Both uses of ``parts`` ask for all its columns, and a left join adds no filter to one of
+    # them, so Spark reads and shuffles the events once.
+    slots = (parts.groupBy(key, _BUCKET).agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"),
+                                             F.sum("_rows").alias("_rows")).where("_rows > 0")
+                  .withColumn("_before", F.lag("_last").over(ordered))
+                  .withColumn("_opens", F.col("_before").isNull() | (F.col("_before") + pause <= F.col("_first")))
+                  .select(key, _BUCKET, F.sum(F.col("_opens").cast("long")).over(ordered).alias("_session")))
+    return (parts.join(slots, [key, _BUCKET], "left").groupBy(key, "_session")
+                 .agg(F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
+                      F.sum("_rows").alias("events"), F.count_distinct(counted).alias("distinct_values"))
+                 .drop("_session"))
 
 
 def running_sum(df: DataFrame, key: list[str], bucket: Column, order: list[Column],

@@ -123,3 +123,10 @@ def test_ordered_work_is_shuffled_by_key_and_time_bucket(spark, small, run):
     import re
     keyed = re.findall(r"hashpartitioning\(([^)]*)\)", plan_text(run(spark, small)))
     assert any("_ordered_bucket" in k for k in keyed), keyed
+
+
+def test_sessions_read_the_events_once(spark, small):
+    sessions = clickstream.run_cookie_sessions(spark, small)
+    sessions.collect()
+    final = sessions._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("FileScan") == 1
