@@ -70,21 +70,29 @@ def robots(events: DataFrame, limit: int = 300) -> DataFrame:
     ``peak_events`` is the largest number of events in any 24 hours, ``events`` the number of
     all.  Repeated deliveries count once.
 
-    Cookies with few rows are set aside by a plain count.  The others are split by day: each
-    day is searched together with the next one, which holds the rest of the 24 hours, so
-    no task sees more than two days of a cookie.
+    Cookies with few rows are set aside by a plain count.  The others are split by day, so no
+    task sees more than two days of a cookie.  Within a day a running total goes up at each
+    event and down again 24 hours after those of the day before; all of these are in it
+    when the day begins.  Its highest value is the fullest span that ends on that day.
     """
     known = events.where(F.col("cookie_id").isNotNull())
     busy = known.groupBy("cookie_id").count().where(F.col("count") > limit).select("cookie_id")
     times = (known.join(broadcast_if_small(busy), "cookie_id", "left_semi").distinct()
                   .groupBy("cookie_id", "event_time").agg(F.count("*").alias("_n")))
-    day = F.to_date("event_time")
-    span = F.expr("""sum(_n) over (partition by cookie_id, _day order by event_time
-                     range between current row and interval '23:59:59.999999' hour to second following)""")
-    own = F.col("_day") == day
-    return (times.withColumn("_day", F.explode(F.array(day, F.date_sub(day, 1)))).withColumn("_span", span)
-                 .groupBy("cookie_id")
-                 .agg(F.max(F.when(own, F.col("_span"))).alias("peak_events"), F.sum(F.when(own, F.col("_n"))).alias("events"))
+    day, none = F.to_date("event_time"), F.lit(0).cast("long")
+
+    def change(day, at, by, carried):
+        return F.struct(day.alias("_day"), at.alias("_at"), by.alias("_change"), carried.alias("_carried"))
+
+    begins = change(day, F.col("event_time"), F.col("_n"), none)
+    ends = change(F.date_add(day, 1), F.col("event_time") + F.expr("INTERVAL 24 HOURS"), -F.col("_n"), F.col("_n"))
+    so_far = F.sum("_change").over(Window.partitionBy("cookie_id", "_day").orderBy("_at"))
+    own = F.col("_change") > 0
+    return (times.select("cookie_id", F.inline(F.array(begins, ends))).withColumn("_so_far", so_far)
+                 .groupBy("cookie_id", "_day")
+                 .agg((F.max(F.when(own, F.col("_so_far"))) + F.sum("_carried")).alias("_peak"),
+                      F.sum(F.when(own, F.col("_change"))).alias("_n"))
+                 .groupBy("cookie_id").agg(F.max("_peak").alias("peak_events"), F.sum("_n").alias("events"))
                  .where(F.col("peak_events") > limit))
 
 

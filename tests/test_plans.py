@@ -130,3 +130,10 @@ def test_sessions_read_the_events_once(spark, small):
     sessions.collect()
     final = sessions._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert final.count("FileScan") == 1
+
+
+def test_robots_are_found_with_running_totals(spark, small):
+    """A frame that moves at both ends is summed anew for every event of a busy day."""
+    from cartwheel.sources import load
+    text = plan_text(audience.robots(load(spark, small, "web_events")))
+    assert "unboundedpreceding$(), currentrow$()" in text and "currentrow$(), INTERVAL" not in text
