@@ -137,3 +137,8 @@ def test_robots_are_found_with_running_totals(spark, small):
     from cartwheel.sources import load
     text = plan_text(audience.robots(load(spark, small, "web_events")))
     assert "unboundedpreceding$(), currentrow$()" in text and "currentrow$(), INTERVAL" not in text
+
+
+def test_approximate_visits_are_joined_once_each(spark, small):
+    """The join with the known cookies gets visits: all events of a busy cookie would be one task's."""
+    assert "Keys [3]: [cookie_id#" in plan_text(clickstream.run_monthly_visits_approx(spark, small))
