@@ -142,3 +142,10 @@ def test_robots_are_found_with_running_totals(spark, small):
 def test_approximate_visits_are_joined_once_each(spark, small):
     """The join with the known cookies gets visits: all events of a busy cookie would be one task's."""
     assert "Keys [3]: [cookie_id#" in plan_text(clickstream.run_monthly_visits_approx(spark, small))
+
+
+@pytest.mark.parametrize("run", [clickstream.run_category_funnel])
+def test_funnels_sort_cart_adds_and_purchases_only(spark, small, run):
+    scans = plan_text(run(spark, small)).split("Scan parquet")
+    by_visit = [scan for scan in scans if "ReadSchema: struct<visit_id" in scan]
+    assert by_visit and all("In(event_type, [2,3])" in scan for scan in by_visit)
