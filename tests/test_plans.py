@@ -144,7 +144,8 @@ def test_approximate_visits_are_joined_once_each(spark, small):
     assert "Keys [3]: [cookie_id#" in plan_text(clickstream.run_monthly_visits_approx(spark, small))
 
 
-@pytest.mark.parametrize("run", [clickstream.run_category_funnel, clickstream.run_category_funnel_repeat_adds])
+@pytest.mark.parametrize("run", [clickstream.run_category_funnel, clickstream.run_category_funnel_repeat_adds,
+                                 clickstream.run_product_funnel])
 def test_funnels_sort_cart_adds_and_purchases_only(spark, small, run):
     scans = plan_text(run(spark, small)).split("Scan parquet")
     by_visit = [scan for scan in scans if "ReadSchema: struct<visit_id" in scan]
