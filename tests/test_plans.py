@@ -145,7 +145,7 @@ def test_approximate_visits_are_joined_once_each(spark, small):
 
 
 @pytest.mark.parametrize("run", [clickstream.run_category_funnel, clickstream.run_category_funnel_repeat_adds,
-                                 clickstream.run_product_funnel])
+                                 clickstream.run_product_funnel, clickstream.run_product_funnel_repeat_adds])
 def test_funnels_sort_cart_adds_and_purchases_only(spark, small, run):
     scans = plan_text(run(spark, small)).split("Scan parquet")
     by_visit = [scan for scan in scans if "ReadSchema: struct<visit_id" in scan]
