@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
@@ -18,6 +20,8 @@ VISIT_BUCKET = "visit_bucket"
 VISIT_BUCKETS = 8
 BATCH = "batch_id"
 FILES_PER_BATCH = 256
+ROWS_PER_FILE = 1_000_000
+ROWS_PER_TASK = 250_000
 
 
 def valid_event() -> Column:
@@ -32,45 +36,59 @@ def ingest_batch(batch: DataFrame, batch_id: int, clean_path: str, quarantine_pa
 
     * Invalid rows go unchanged to the quarantine table, in a partition named
       by the batch id that a replay overwrites.
-    * Valid rows are de-duplicated within the batch and against the clean
-      rows already stored in the same (event date, visit bucket) partitions,
-      then appended.  Equal rows share a visit id and so a bucket, and a batch
-      of a few late rows reads only their buckets of the old days.  Because of
-      that anti join a replayed batch, or one whose earlier write was cut
-      short, appends only what is missing.  Late rows are never dropped.
+    * Valid rows are grouped together with the clean rows already stored in the
+      same (event date, visit bucket) partitions, and those seen for the first
+      time are appended.  Equal rows share a visit id and so a bucket, and a batch
+      of a few late rows reads only their buckets of the old days.  So a
+      replayed batch, or one whose earlier write was cut short, appends only
+      what is missing.  Late rows are never dropped.
+
+    Rows are shuffled once, by the partition they are stored in; a large partition
+    is cut into slices of about ``ROWS_PER_FILE`` rows, one file each.
 
     ``visit_buckets`` trades the share of a day a late row makes the batch
     read (one bucket) against the number of files per day; keep it fixed for
     the life of a table.
     """
     spark = batch.sparkSession
-    batch = batch.persist()
-    try:
-        ok = F.coalesce(valid_event(), F.lit(False))
-        (batch.where(~ok).withColumn(BATCH, F.lit(batch_id))
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(BATCH).parquet(quarantine_path))
-        fresh = (batch.where(ok).dropDuplicates(EVENT_COLUMNS)
-                      .withColumn(EVENT_DATE, F.to_date("event_time"))
-                      .withColumn(VISIT_BUCKET, F.pmod(F.xxhash64("visit_id"), F.lit(visit_buckets)).cast("int")))
-        touched = fresh.select(EVENT_DATE, VISIT_BUCKET).distinct().collect()
-        if not touched:
-            return
-        if path_exists(spark, clean_path):
-            dates = sorted({r[0] for r in touched})
-            buckets = sorted({r[1] for r in touched})
-            stored = (spark.read.schema(fresh.schema).parquet(clean_path)
-                           .where(F.col(EVENT_DATE).isin(dates) & F.col(VISIT_BUCKET).isin(buckets)))
-            same = [fresh[c].eqNullSafe(stored[c]) for c in EVENT_COLUMNS + [EVENT_DATE, VISIT_BUCKET]]
-            cond = same[0]
-            for c in same[1:]:
-                cond = cond & c
-            fresh = fresh.join(stored, cond, "left_anti")
-        # few files per partition, and several writing tasks for a partition that is large
-        (fresh.hint("rebalance", F.col(EVENT_DATE), F.col(VISIT_BUCKET))
-              .write.mode("append").partitionBy(EVENT_DATE, VISIT_BUCKET).parquet(clean_path))
-    finally:
-        batch.unpersist()
+    ok = F.coalesce(valid_event(), F.lit(False))
+    (batch.where(~ok).withColumn(BATCH, F.lit(batch_id))
+          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .partitionBy(BATCH).parquet(quarantine_path))
+    place = [EVENT_DATE, VISIT_BUCKET]
+    rows = (batch.where(ok).withColumn(EVENT_DATE, F.to_date("event_time"))
+                 .withColumn(VISIT_BUCKET, F.pmod(F.xxhash64("visit_id"), F.lit(visit_buckets)).cast("int")))
+    touched = rows.groupBy(*place).agg(F.count(F.lit(1)).alias("rows")).collect()
+    if not touched:
+        return
+    counts = [r["rows"] for r in touched]
+    stored = None
+    if path_exists(spark, clean_path):
+        dates = sorted({r[0] for r in touched if r[0] is not None})
+        buckets = sorted({r[1] for r in touched})
+        stored = (spark.read.schema(rows.schema).parquet(clean_path)
+                       .where((F.col(EVENT_DATE).isin(dates) | F.col(EVENT_DATE).isNull())
+                              & F.col(VISIT_BUCKET).isin(buckets)))
+        counts += [r["count"] for r in stored.groupBy(*place).count().collect()]
+    fresh = unseen_events(rows, stored, slices=math.ceil(max(counts) / ROWS_PER_FILE),
+                          tasks=math.ceil(sum(counts) / ROWS_PER_TASK))
+    fresh.write.mode("append").partitionBy(*place).parquet(clean_path)
+
+
+def unseen_events(rows: DataFrame, stored: DataFrame | None, slices: int, tasks: int) -> DataFrame:
+    """Each different row of ``rows`` that is not in ``stored``, once.
+
+    Both are shuffled once, by date, visit bucket and slice, which is also how the result is
+    written: no date and bucket gets more than ``slices`` files.
+    """
+    known = rows.withColumn("_stored", F.lit(False))
+    if stored is not None:
+        known = known.unionByName(stored.withColumn("_stored", F.lit(True)))
+    place = [EVENT_DATE, VISIT_BUCKET, "_slice"]
+    return (known.withColumn("_slice", F.pmod(F.xxhash64("cookie_id", "visit_id"), F.lit(slices)))
+                 .repartition(tasks, *place)
+                 .groupBy(*EVENT_COLUMNS, *place).agg(F.max("_stored").alias("_stored"))
+                 .where(~F.col("_stored")).drop("_slice", "_stored"))
 
 
 def ingest_events(spark: SparkSession, tables_dir: str, clean_path: str, quarantine_path: str,

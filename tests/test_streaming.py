@@ -16,6 +16,7 @@ from cartwheel.streaming import keyed
 from cartwheel.streaming import weekly as SW
 from cartwheel.streaming.keyed import read_keyed, upsert_by_key
 from tests.crosscheck import assert_matches_sql, sorted_rows
+from tests.test_plans import plan_text
 
 T, D = dt.datetime, dt.date
 
@@ -61,6 +62,17 @@ def test_ingest_batch_replay_is_idempotent(spark):
     assert spark.read.parquet(quarantine).count() == 1
 
 
+def test_new_events_are_shuffled_once(spark):
+    row = ("v1", "c1", 1, 1, 1, T(2023, 1, 2, 10), D(2023, 1, 2), 3)
+    other = ("v2", *row[1:])
+    schema = "visit_id string, cookie_id string, page_id int, event_type int, sequence_number int, " \
+             "event_time timestamp_ntz, event_date date, visit_bucket int"
+    for stored, expected in ((None, [row, other]), (spark.createDataFrame([row], schema), [other])):
+        fresh = SC.unseen_events(spark.createDataFrame([row, row, other], schema), stored, slices=3, tasks=5)
+        assert plan_text(fresh).split("\n\n")[0].count("Exchange") == 1
+        assert sorted_rows(fresh) == expected
+
+
 def test_balances_across_deliveries_and_replay(spark):
     folder = fresh_folder()
     deliver(spark, folder, "customer_transactions",
