@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, StringType, TimestampNTZType
 
@@ -15,32 +15,32 @@ from cartwheel.streaming.keyed import maintain_keyed, read_keyed
 WAIT = "1 HOUR"
 
 CART_PARTS_SCHEMA = make_schema(
-    ("part", StringType()), ("visit_id", StringType()), ("cookie_id", StringType()), ("page_id", IntegerType()),
-    ("first_add", IntegerType()), ("bought", BooleanType()), ("first_event_time", TimestampNTZType()),
-    ("last_event_time", TimestampNTZType()))
+    ("visit_id", StringType()), ("cookie_id", StringType()), ("page_id", IntegerType()), ("day", DateType()),
+    ("first_add", IntegerType()), ("bought", BooleanType()), ("last_event_time", TimestampNTZType()))
+CART_PARTS_KEY = ["visit_id", "cookie_id", "page_id", "day"]
 
 ABANDONED_CARTS_SCHEMA = make_schema(("user_id", LongType()), ("visit_id", StringType()),
                                      ("last_event_time", TimestampNTZType()), ("cart_products", StringType()))
 
 
 def cart_parts(events: DataFrame) -> DataFrame:
-    """What has to be known of each visit, in one row per cookie and page added to the cart.
+    """What has to be known of each visit, in one row per day, cookie and page added to the cart.
 
-    All values are minima and maxima, so repeated and late rows are welcome.  ``part`` names
-    the row and is never NULL.  Events without a visit are kept as one row a day; they
-    only tell how far the event log has come.
+    All values are minima and maxima, so repeated and late rows are welcome.  Events
+    without a visit are kept as one row a day; they only tell how far the event log has come.
     """
     named = F.col("visit_id").isNotNull()
     add = named & (F.col("event_type") == CART_ADD)
-    part = F.to_json(F.struct("visit_id", F.when(named, F.col("cookie_id")).alias("cookie_id"),
-                              F.when(add, F.col("page_id")).alias("page_id"),
-                              F.when(~named, F.to_date("event_time")).alias("day")))
-    return (events.groupBy(part.alias("part"))
-                  .agg(F.max("visit_id").alias("visit_id"), F.max("cookie_id").alias("cookie_id"),
-                       F.max(F.when(add, F.col("page_id"))).alias("page_id"),
-                       F.min(F.when(add, F.col("sequence_number"))).alias("first_add"),
-                       F.max(F.col("event_type") == PURCHASE).alias("bought"),
-                       F.min("event_time").alias("first_event_time"), F.max("event_time").alias("last_event_time")))
+    return (events.select("visit_id", F.when(named, F.col("cookie_id")).alias("cookie_id"),
+                          F.when(add, F.col("page_id")).alias("page_id"), F.to_date("event_time").alias("day"),
+                          F.when(add, F.col("sequence_number")).alias("first_add"),
+                          (F.col("event_type") == PURCHASE).alias("bought"), F.col("event_time").alias("last_event_time"))
+                  .groupBy(*CART_PARTS_KEY).agg(*_merged_parts()))
+
+
+def _merged_parts() -> list[Column]:
+    return [F.min("first_add").alias("first_add"), F.max("bought").alias("bought"),
+            F.max("last_event_time").alias("last_event_time")]
 
 
 def abandoned_carts(parts: DataFrame, users: DataFrame, pages: DataFrame, wait: str = WAIT) -> DataFrame:
@@ -91,15 +91,14 @@ WHERE last_event_time <= (SELECT MAX(event_time) FROM web_events) - INTERVAL 1 H
 def run_abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reminder job: follow the event stream, then write the carts abandoned by now.
 
-    What is known of each visit is kept current by the stream, by the day of its first event,
-    so a batch rewrites recent days only and a restart goes on where the last run stopped.
-    A late purchase or event takes its cart out of the next table.
+    What is known of each visit is kept current by the stream, by the day of its events, so a
+    batch rewrites the days it has events for and a restart goes on where the last run
+    stopped.  A late purchase or event takes its cart out of the next table.
     """
-    parts = output_location(spark, tables_dir, "click_cart_parts")
-    first_day = F.to_date("first_event_time")
-    maintain_keyed(spark, cart_parts(stream(spark, tables_dir, "web_events")), ["part"], parts,
-                   checkpoint_location(spark, tables_dir, "click_cart_parts"), partition=first_day,
-                   reach=F.sequence(first_day, F.to_date("last_event_time")))
+    parts = output_location(spark, tables_dir, "click_cart_days")
+    maintain_keyed(spark, stream(spark, tables_dir, "web_events"), CART_PARTS_KEY, parts,
+                   checkpoint_location(spark, tables_dir, "click_cart_days"), partition=F.col("day"),
+                   summary=cart_parts, combine=_merged_parts())
     path = output_location(spark, tables_dir, "click_abandoned_carts")
     write_table(abandoned_carts(read_keyed(spark, parts, CART_PARTS_SCHEMA, partition_type=DateType()),
                                 *load_all(spark, tables_dir, "users", "page_hierarchy")), path)

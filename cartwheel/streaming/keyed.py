@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +80,7 @@ def _read(spark: SparkSession, path: str, schema: StructType, current: dict[str,
 
 def upsert_by_key(batch: DataFrame, path: str, keys: list[str],
                   buckets: int = DEFAULT_BUCKETS, partition: Column | None = None,
-                  reach: Column | None = None) -> None:
+                  reach: Column | None = None, combine: list[Column] | None = None) -> None:
     """Replace the stored rows of every key present in ``batch`` (keys unique in the batch).
 
     ``partition`` places each row; it defaults to a hash bucket of the key.
@@ -87,6 +88,10 @@ def upsert_by_key(batch: DataFrame, path: str, keys: list[str],
     row may be stored (default: its own partition).  A partition computed
     from values that move in one direction, such as the day of a visit's
     first event, uses it to find and drop the version it replaces.
+
+    With ``combine``, aggregates such as minima and maxima of the other columns, a row is
+    merged with the stored row of its key instead of replacing it.  ``partition``
+    must then depend on the key alone.
     """
     spark = batch.sparkSession
     part = partition if partition is not None else _bucket(keys, buckets)
@@ -103,7 +108,10 @@ def upsert_by_key(batch: DataFrame, path: str, keys: list[str],
         fresh = incoming.drop("_reach")
         number, current = _manifest(spark, path)
         stored = _read(spark, path, fresh.schema, {n: v for n, v in current.items() if n in touched})
-        merged = stored.join(fresh.select(*keys), keys, "left_anti").unionByName(fresh)
+        if combine is None:
+            merged = stored.join(fresh.select(*keys), keys, "left_anti").unionByName(fresh)
+        else:
+            merged = stored.unionByName(fresh).groupBy(*keys, BUCKET).agg(*combine)
         version = uuid.uuid4().hex
         folder = f"{path}/data/{VERSION}={version}"
         merged.hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(folder)
@@ -122,8 +130,15 @@ def read_keyed(spark: SparkSession, path: str, schema: StructType,
 
 def maintain_keyed(spark: SparkSession, updates: DataFrame, keys: list[str], table: str,
                    checkpoint: str, partition: Column | None = None,
-                   reach: Column | None = None) -> None:
-    """Run a streaming aggregation in update mode and upsert its changed rows by key."""
-    run_until_caught_up(updates, checkpoint,
-                        lambda df, _: upsert_by_key(df, table, keys, partition=partition, reach=reach),
-                        output_mode="update")
+                   reach: Column | None = None, summary: Callable[[DataFrame], DataFrame] | None = None,
+                   combine: list[Column] | None = None) -> None:
+    """Run a streaming aggregation in update mode and upsert its changed rows by key.
+
+    Values that can be merged, such as minima and maxima, need no streaming state beside the
+    table.  ``updates`` are then the plain rows, ``summary`` makes those of a batch into one
+    row per key, and ``combine`` merges these with the stored ones (see :func:`upsert_by_key`).
+    """
+    def upsert(batch: DataFrame, _: int) -> None:
+        upsert_by_key(summary(batch) if summary else batch, table, keys, partition=partition, reach=reach, combine=combine)
+
+    run_until_caught_up(updates, checkpoint, upsert, output_mode="append" if summary else "update")

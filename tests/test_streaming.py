@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
 
-from cartwheel.session import output_location
+from cartwheel.session import checkpoint_location, output_location
 from cartwheel.sources.schemas import schema_of
 from cartwheel.streaming import accounts as SA
 from cartwheel.streaming import carts
@@ -211,6 +212,14 @@ def test_abandoned_carts_match_sql(spark, odd):
     assert assert_matches_sql(carts.run_abandoned_carts(spark, odd), carts.ABANDONED_CARTS_SQL, odd) > 100
 
 
+def test_carts_are_kept_in_their_table_only(spark, small):
+    """The stream itself remembers no visits: its progress folder holds no state."""
+    carts.run_abandoned_carts(spark, small)
+    progress = os.path.dirname(checkpoint_location(spark, small, "any"))
+    kept = [name for name in os.listdir(progress) if name.startswith("click_cart")]
+    assert kept and not any(os.path.exists(f"{progress}/{name}/state") for name in kept)
+
+
 def test_late_events_take_carts_out_again(spark):
     folder = fresh_folder()
     noon = T(2023, 1, 2, 12)
